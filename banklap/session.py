@@ -56,3 +56,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per Spark context).
+
+    Python stages (HTML reduction, model scoring) unpickle functions from this
+    package on the executors, so the package is zipped and added with
+    ``addPyFile``; Spark distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import io
+    import pathlib
+    import zipfile
+
+    pkg = pathlib.Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in pkg.rglob("*.py"):
+            z.write(f, f.relative_to(pkg.parent).as_posix())
+    target = work_path(spark, "pyfiles")
+    jvm_path = sc._jvm.org.apache.hadoop.fs.Path(target + "/banklap.zip")
+    fs = jvm_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(jvm_path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target + "/banklap.zip")
+    _SHIPPED.add(id(sc))
