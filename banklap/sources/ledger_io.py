@@ -17,3 +17,26 @@ def ledger_between(ledger: DataFrame, from_date, to_date) -> DataFrame:
     return ledger.filter(
         (F.col("race_date") >= F.lit(from_date).cast("date")) & (F.col("race_date") <= F.lit(to_date).cast("date"))
     )
+
+
+def append_tickets_once(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Append tickets to the ledger at ``path`` so each ticket key is stored once.
+
+    The batch is deduplicated on (race_id, bet_type, combo, rule_id) and
+    anti-joined with what is stored; appending the same batch again adds
+    nothing. Returns a read of the stored ledger.
+    """
+    from banklap.sources import fs
+
+    fresh = batch.dropDuplicates(LEDGER_KEY)
+    if fs.exists(spark, path):
+        stored = spark.read.parquet(path).select(*LEDGER_KEY)
+        fresh = fresh.join(stored, LEDGER_KEY, "left_anti")
+    fresh.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_settled_ledger(spark: SparkSession, settled: DataFrame, path: str) -> DataFrame:
+    """Store a settled ledger as a new table at ``path`` and return a read of it."""
+    settled.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
