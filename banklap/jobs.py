@@ -362,3 +362,228 @@ def ingest_race_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     races, _, _ = ingest(RaceViews(spark, tables_dir).t.web_pages)
     return races
+
+
+# --- history storage ---------------------------------------------------------------------------
+
+def upsert_race_history(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Upsert the race log into a history table (newest ingest per race, run date held back)."""
+    from banklap.session import work_path
+    from banklap.sources.history_io import upsert_history_table
+
+    race_log = RaceViews(spark, tables_dir).t.race_log
+    return upsert_history_table(spark, race_log, work_path(spark, "history"), run_date).select(*H.RACE_COLUMNS)
+
+
+def publish_history(spark: SparkSession, tables_dir: str, min_rows: int = 1) -> DataFrame:
+    """Publish current history as a new version unless it has fewer than ``min_rows`` races."""
+    from banklap.session import work_path
+    from banklap.sources.history_io import publish_history as publish
+
+    races = H.current_races(RaceViews(spark, tables_dir).t.race_log)
+    return publish(spark, races, work_path(spark, "published"), min_rows)
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split stored rider rows into a written quarantine table (returned) and clean rows."""
+    from banklap.session import work_path
+
+    bad, _clean = H.quarantine_riders(RaceViews(spark, tables_dir).t.rider_entries)
+    path = work_path(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_history_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write current history as the 212-column wide CSV and return what was written."""
+    from banklap.session import work_path
+    from banklap.sources.history_io import to_wide, write_history_csv
+
+    v = RaceViews(spark, tables_dir)
+    races = R.enrich_races(v.races, v.t.venues, v.t.banks).join(v.car_counts, "race_id", "left").withColumn(
+        "car_count", F.coalesce(F.col("car_count"), F.lit(0))
+    )
+    path = work_path(spark, "history-csv")
+    wide = to_wide(races, v.riders)
+    write_history_csv(wide, path)
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    return raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
+
+
+def read_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export current history to the wide CSV, read it back as typed tables, return the rider table."""
+    from banklap.session import work_path
+    from banklap.sources.history_io import read_history_csv as read_csv
+    from banklap.sources.history_io import to_wide, write_history_csv
+
+    v = RaceViews(spark, tables_dir)
+    races = R.enrich_races(v.races, v.t.venues, v.t.banks).join(v.car_counts, "race_id", "left").withColumn(
+        "car_count", F.coalesce(F.col("car_count"), F.lit(0))
+    )
+    path = work_path(spark, "history-csv")
+    write_history_csv(to_wide(races, v.riders), path)
+    _races, riders = read_csv(spark, path)
+    return riders
+
+
+# --- features, scoring and the daily run ------------------------------------------------------------
+
+def _features(spark: SparkSession, tables_dir: str, from_date=None):
+    from banklap.plans.features import build_features as build
+
+    t = RaceViews(spark, tables_dir).t
+    return build(t.race_log, t.rider_entries, t.forecasts, t.venues, t.banks, from_date=from_date)
+
+
+def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table of history united with the ingested page cards, cut to the card dates."""
+    from banklap.plans.features import build_features as build
+    from banklap.plans.ingest import ingest_race_pages as ingest
+
+    t = RaceViews(spark, tables_dir).t
+    races, riders, _ = ingest(t.web_pages)
+    return build(
+        t.race_log, t.rider_entries, t.forecasts, t.venues, t.banks, cards=(races, riders),
+        scoring_dates=races.select("race_date"),
+    ).riders
+
+
+def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds-model inputs of every candidate ticket of eligible history races (stand-in placing models)."""
+    from banklap.operators import scoring as M
+    from banklap.plans.recommend import PAIR_RIDER_COLUMNS, eligible_feature_races, pair_features as pairs, score_riders
+
+    feats = _features(spark, tables_dir, DEFAULT_FROM_DATE).riders
+    races = eligible_feature_races(feats)
+    scored = score_riders(feats, races, M.standin_slot_models())
+    riders = feats.select("race_id", "car_num", *[c for c in PAIR_RIDER_COLUMNS if c not in ("p_first", "p_second")])
+    out = pairs(riders.join(scored, ["race_id", "car_num"]), races)
+    keep = ["race_id", "bet_type", "car_a", "car_b", "family", "route"]
+    return out.select(*keep, *M.V15_PAIR_FEATURES)
+
+
+def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race matrix in a model's feature order: per-slot score, class code, leg code and line data."""
+    from banklap.operators import scoring as M
+
+    feats = _features(spark, tables_dir).riders
+    per_rider = ["score", "class_code", "leg_code", "area_code", "line_group", "avg_3furlong", "series_prev_rank"]
+    features = ["bank_length", "distance", "weather_code"] + [f"c{n}_{c}" for n in M.SLOTS for c in per_rider]
+    cats = ["weather_code"] + [f"c{n}_{c}" for n in M.SLOTS for c in ("class_code", "leg_code", "area_code")]
+    races = feats.groupBy("race_id").agg(*[F.first(c).alias(c) for c in ("bank_length", "distance", "weather_code")])
+    wide = M.wide_riders(feats, per_rider).join(races, "race_id")
+    return M.model_matrix(wide, features, cats)
+
+
+def score_entrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placing probabilities per rider of every modelled race from per-slot (stand-in) models."""
+    from banklap.operators import scoring as M
+    from banklap.plans.recommend import eligible_feature_races, score_riders
+
+    feats = _features(spark, tables_dir).riders
+    races = eligible_feature_races(feats, gate=False)
+    return score_riders(feats, races, M.standin_slot_models()).join(races.select("race_id", "family"), "race_id")
+
+
+def score_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-odds of every candidate from the route's (stand-in) regressor; failed pairs skipped."""
+    from banklap.operators import scoring as M
+
+    pairs = pair_features(spark, tables_dir)
+    return M.score_odds(pairs, M.standin_odds_models()).select(
+        "race_id", "bet_type", "car_a", "car_b", "route", "Ticket_True_Prob", "log_odds"
+    )
+
+
+def recommend_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows chosen through the model path for every day of history (stand-in models)."""
+    from banklap.plans.recommend import recommend
+
+    feats = _features(spark, tables_dir, DEFAULT_FROM_DATE).riders
+    return recommend(feats, RaceViews(spark, tables_dir).t.bet_rules).ledger
+
+
+def daily_race_run(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """The whole daily run; returns the per-day report (tickets, highest EV, message)."""
+    from banklap.plans.daily import daily_run
+    from banklap.session import work_path
+
+    v = RaceViews(spark, tables_dir)
+    return daily_run(spark, v.t, work_path(spark, "daily"), run_date).report
+
+
+# --- ledger storage ---------------------------------------------------------------------------------
+
+def append_tickets_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the ledger's tickets to an empty ledger twice; each ticket is stored once."""
+    from banklap.session import work_path
+    from banklap.sources.ledger_io import append_tickets_once as append
+
+    batch = RaceViews(spark, tables_dir).t.ledger
+    path = work_path(spark, "ledger")
+    append(spark, batch, path)
+    stored = append(spark, batch, path)
+    return stored.select("race_id", "bet_type", "combo", "rule_id", "race_date", "probability", "pred_odds", "ev", "stake")
+
+
+# --- streaming ---------------------------------------------------------------------------------------
+
+def ingest_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the race log into history and settle the ledger per batch; returns history."""
+    from banklap.session import work_path
+    from banklap.sources.tables import table_path
+    from banklap.streaming import ingest_results
+
+    root = work_path(spark, "results-stream")
+    t = RaceViews(spark, tables_dir).t
+    ingest_results(spark, table_path(tables_dir, "race_log"), f"{root}/history", f"{root}/checkpoint",
+                   ledger=t.ledger, settled_path=f"{root}/settled")
+    return spark.read.parquet(f"{root}/history").select(
+        "race_id", "race_date", "ingest_seq", "win_combo_2tan", "win_combo_2fuku", "payout_2tan_yen", "payout_2fuku_yen"
+    )
+
+
+def settled_from_stream(spark: SparkSession, ledger: DataFrame, settled_path: str) -> DataFrame:
+    """Every distinct ticket with the settlement the stream stored for it (open when none)."""
+    from banklap.streaming import read_settled
+
+    tickets = S.distinct_tickets(ledger).drop(*S.SETTLEMENT_COLUMNS)
+    state = read_settled(spark, settled_path)
+    if state is None:
+        return S.settle(tickets, spark.createDataFrame([], "race_id string, win_combo_2tan string, win_combo_2fuku string, payout_2tan_yen bigint, payout_2fuku_yen bigint"))
+    return tickets.join(state.select(*S.TICKET_KEY, *S.SETTLEMENT_COLUMNS), S.TICKET_KEY, "left")
+
+
+def ledger_settle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle ledger tickets as race rows stream in; corrections re-settle."""
+    from banklap.session import work_path
+    from banklap.sources.tables import table_path
+    from banklap.streaming import ingest_results
+
+    root = work_path(spark, "settle-stream")
+    ledger = RaceViews(spark, tables_dir).t.ledger
+    ingest_results(spark, table_path(tables_dir, "race_log"), f"{root}/history", f"{root}/checkpoint",
+                   ledger=ledger, settled_path=f"{root}/settled")
+    return settled_from_stream(spark, ledger, f"{root}/settled").select(
+        "race_id", "rule_id", "combo", "is_hit", "payout", "net_profit"
+    )
+
+
+def race_discovery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discover races as index pages stream in."""
+    from banklap.session import work_path
+    from banklap.sources.tables import table_path
+    from banklap.streaming import discover_races_stream
+
+    root = work_path(spark, "discovery-stream")
+    return discover_races_stream(spark, table_path(tables_dir, "web_pages"), f"{root}/index", f"{root}/checkpoint")
+
+
+def forecast_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest forecast per venue and day as fetches stream in, flattened by hour."""
+    from banklap.session import work_path
+    from banklap.sources.tables import table_path
+    from banklap.streaming import latest_forecasts_stream
+
+    root = work_path(spark, "forecast-stream")
+    return latest_forecasts_stream(spark, table_path(tables_dir, "forecasts"), f"{root}/latest", f"{root}/checkpoint")

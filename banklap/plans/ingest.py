@@ -70,6 +70,8 @@ def assemble_races(pages: PageSet) -> tuple[DataFrame, DataFrame]:
         .join(payouts, "race_code", "left")
         .join(counts, "race_code", "left")
     )
+    # A race is ingested when its last page was fetched; ingest_seq counts
+    # 10-nanosecond steps since the epoch, the unit of the stored history.
     ingested_at = F.greatest(F.col("_card_at"), F.coalesce(F.col("_result_at"), F.col("_card_at")))
     race = race.select(
         "race_code",
@@ -84,7 +86,7 @@ def assemble_races(pages: PageSet) -> tuple[DataFrame, DataFrame]:
         F.coalesce("wind_speed", F.lit(0.0)).alias("wind_speed"),
         F.coalesce("win_combo_2tan", F.lit("-")).alias("win_combo_2tan"),
         F.coalesce("win_combo_2fuku", F.lit("-")).alias("win_combo_2fuku"),
-        F.unix_micros(ingested_at).alias("ingest_seq"),
+        (F.unix_micros(ingested_at) * F.lit(100)).alias("ingest_seq"),
         ingested_at.alias("ingested_at"),
         F.coalesce("car_count", F.lit(0)).alias("car_count"),
         F.col("_result_at").isNotNull().alias("has_result"),

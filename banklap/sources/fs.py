@@ -29,3 +29,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote earlier in the same run (staging only)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
