@@ -287,10 +287,10 @@ def read_ledger_dates(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FR
 
 # --- page extraction ---------------------------------------------------------------------
 
-def _pages(spark: SparkSession, tables_dir: str):
+def _pages(spark: SparkSession, tables_dir: str, kinds=("index", "card", "result")):
     from banklap.plans.ingest import PageSet
 
-    return PageSet.from_web_pages(RaceViews(spark, tables_dir).t.web_pages)
+    return PageSet.from_web_pages(RaceViews(spark, tables_dir).t.web_pages, kinds)
 
 
 def archived_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,57 +303,57 @@ def archived_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discover_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import discover_races as discover
 
-    return discover(_pages(spark, tables_dir).index)
+    return discover(_pages(spark, tables_dir, ("index",)).index)
 
 
 def extract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_headers as headers
 
-    return headers(_pages(spark, tables_dir).cards).drop("url", "race_date")
+    return headers(_pages(spark, tables_dir, ("card",)).cards).drop("url", "race_date")
 
 
 def extract_formations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_formations as formations
 
-    return formations(_pages(spark, tables_dir).cards)
+    return formations(_pages(spark, tables_dir, ("card",)).cards)
 
 
 def extract_entrants(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_entrants as entrants
 
-    return entrants(_pages(spark, tables_dir).cards)
+    return entrants(_pages(spark, tables_dir, ("card",)).cards)
 
 
 def extract_recent_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_entrants as entrants
     from banklap.operators.extract import extract_recent_times as times
 
-    cards = _pages(spark, tables_dir).cards
+    cards = _pages(spark, tables_dir, ("card",)).cards
     return times(cards, entrants(cards))
 
 
 def extract_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_conditions as conditions
 
-    return conditions(_pages(spark, tables_dir).results)
+    return conditions(_pages(spark, tables_dir, ("result",)).results)
 
 
 def extract_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_payouts as payouts
 
-    return payouts(_pages(spark, tables_dir).results)
+    return payouts(_pages(spark, tables_dir, ("result",)).results)
 
 
 def extract_finish_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import extract_finish_order as finish
 
-    return finish(_pages(spark, tables_dir).results)
+    return finish(_pages(spark, tables_dir, ("result",)).results)
 
 
 def assemble_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.plans.ingest import assemble_races as assemble
 
-    races, _ = assemble(_pages(spark, tables_dir))
+    races, _ = assemble(_pages(spark, tables_dir, ("card", "result")))
     return races.select("race_code", "race_id", "car_count", "has_result")
 
 

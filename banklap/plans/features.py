@@ -30,6 +30,7 @@ from banklap.operators import history as H
 from banklap.operators import races as R
 from banklap.operators import riders as RD
 from banklap.operators import weather as W
+from banklap.session import materialize
 
 RACE_FEATURES = [
     "race_id", "race_date", "place_code", "place_name", "race_num", "start_time", "round", "race_type", "segment",
@@ -94,8 +95,8 @@ def build_features(
     a same-day earlier start, as a card scored before racing would see it.
     """
     race_rows, rider_rows = unite_logs(race_log, rider_entries, cards)
-    races = H.current_races(race_rows)
-    riders = H.current_riders(race_rows, rider_rows, races)
+    races = materialize(H.current_races(race_rows))
+    riders = materialize(H.current_riders(race_rows, rider_rows, races))
     race_cols = race_features(races, forecasts, venues, banks).select(*RACE_FEATURES)
 
     # Per-race windows while riders are partitioned by race_id.
@@ -110,7 +111,7 @@ def build_features(
     with_prev = RD.series_form(RD.previous_start(per_race), mask_same_day=mask_same_day)
 
     if dictionary is None:
-        dictionary = RD.fit_category_dictionary(riders)
+        dictionary = materialize(RD.fit_category_dictionary(riders))
     encoded, dictionary = RD.encode_categories(with_prev, dictionary=bounded_broadcast(dictionary))
 
     cut = encoded
@@ -120,4 +121,4 @@ def build_features(
         cut = cut.join(scoring_dates.select("race_date").distinct(), "race_date", "left_semi")
     cols = [c for c in RACE_FEATURES if c != "race_id"] + [c for c in RIDER_FEATURES if c != "car_num"]
     out = cut.select("race_id", "car_num", *cols, *DERIVED_FEATURES).withColumn("family", C.family("segment"))
-    return Features(out, dictionary)
+    return Features(materialize(out), dictionary)

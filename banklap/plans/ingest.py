@@ -1,7 +1,7 @@
 """Page ingest: archived responses to race and rider rows in the history schema.
 
 One pass parses every usable page (see :mod:`banklap.sources.html_reduce`);
-the reduced pages are persisted because headers, formations, entrants, times,
+the reduced pages are checkpointed because headers, formations, entrants, times,
 conditions, payouts and finish order all read them. Cards and results are
 joined by race code, races get their race_id, and riders missing a finish row
 get rank '0'. Pages that cannot be used go to a rejects table with a reason.
@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from banklap.functions.partitions import parallelism, spread
 from banklap.operators import extract as X
+from banklap.operators.history import keep_latest
 from banklap.operators.history import RACE_COLUMNS, RIDER_COLUMNS
+from banklap.session import materialize
 from banklap.sources.html_reduce import reduce_pages
 
 
@@ -27,10 +29,22 @@ class PageSet:
     reduced: DataFrame
 
     @classmethod
-    def from_web_pages(cls, web_pages: DataFrame) -> "PageSet":
-        usable = X.usable_pages(web_pages)
-        reduced = reduce_pages(usable, ["url", "race_date", "fetched_at", "kind_from_url"])
-        return cls(reduced.persist(StorageLevel.MEMORY_AND_DISK))
+    def from_web_pages(cls, web_pages: DataFrame, kinds=("index", "card", "result")) -> "PageSet":
+        """Parse successful fetches where they are scanned, then keep the newest per URL.
+
+        Parsing before the per-URL dedupe means the shuffle moves the small
+        reduced structures rather than raw HTML; the few older fetches parsed
+        in vain cost less than shuffling every page body. The reduced pages
+        are hash-partitioned by URL with an explicit partition count, so
+        adaptive execution does not fold the extraction rules into one task.
+        ``kinds`` limits parsing to the page kinds a job reads.
+        """
+        ok = web_pages.filter(F.col("status") == 200).withColumn("kind_from_url", X.kind_from_url("url"))
+        ok = ok.filter(F.col("kind_from_url").isin(*kinds))
+        parsed = reduce_pages(spread(ok), ["url", "race_date", "fetched_at", "kind_from_url"])
+        clustered = parsed.repartition(parallelism(parsed), "url")
+        reduced = keep_latest(clustered, ["url"], [F.col("fetched_at").desc()])
+        return cls(materialize(reduced))
 
     @property
     def cards(self) -> DataFrame:
@@ -115,7 +129,7 @@ def ingest_race_pages(web_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     Rejects: failed fetches ('status'), card pages without a title
     ('no_title') or without rider rows ('no_riders').
     """
-    pages = PageSet.from_web_pages(web_pages)
+    pages = PageSet.from_web_pages(web_pages, ("card", "result"))
     races, riders = assemble_races(pages)
     failed = web_pages.filter(F.col("status") != 200).select(
         "url", "race_date", "fetched_at", F.lit("status").alias("reason")

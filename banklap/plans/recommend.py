@@ -7,15 +7,15 @@ verdicts, daily summary and messages.
 
 Riders are scored once per race and then paired (a race has at most nine
 riders, so at most 72 ordered pairs): the self-join on race_id has a bounded
-fan-out. The candidate table is persisted once because selection, the
-summary and the verdicts all read it.
+fan-out. The scored riders and the candidate table are checkpointed: both
+come out of Python stages, and selection, the summary and the verdicts all
+read the candidates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from banklap.functions.joins import bounded_broadcast
 from banklap.operators import reports as P
 from banklap.operators import scoring as M
 from banklap.operators import tickets as T
+from banklap.session import materialize
 
 PAIR_RIDER_COLUMNS = [
     "p_first", "p_second", "score", "avg_3furlong", "kimari_nige", "kimari_sashi", "is_leader", "line_group",
@@ -166,11 +167,12 @@ def recommend(
     slot_models = slot_models or M.standin_slot_models()
     odds_models = odds_models or M.standin_odds_models()
     races = eligible_feature_races(features, gate)
-    scored = score_riders(features, races, slot_models)
+    races = materialize(races)
+    scored = materialize(score_riders(features, races, slot_models))
     riders = features.select("race_id", "car_num", *[c for c in PAIR_RIDER_COLUMNS if c not in ("p_first", "p_second")])
     riders_scored = riders.join(scored, ["race_id", "car_num"])
     pairs = pair_features(riders_scored, races)
-    candidates = expected_value(M.score_odds(pairs, odds_models)).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = materialize(expected_value(M.score_odds(pairs, odds_models)))
     tickets = T.select_tickets(candidates, bounded_broadcast(rules))
     ledger = to_ledger(tickets)
 

@@ -1,18 +1,17 @@
 """Shared lazy views over the stored tables.
 
 Each view is a DataFrame plan, built once per object and reused by the jobs
-that need it. The two base views, current races and current riders, are
-persisted (memory, spilling to disk): every plan that branches over them then
-scans one materialised copy instead of re-running the newest-ingest windows,
-and Spark's cache manager shares that copy with later jobs over the same
-tables. A lost executor only costs a recomputation from lineage.
+that need it. The base views (current races, current riders, gated races)
+and the candidate tickets are checkpointed to the shared checkpoint folder:
+every plan that branches over them starts from a scan of one written copy
+instead of re-running the newest-ingest windows, plans stay short, and a lost
+executor costs a re-read rather than a recomputation.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from banklap.operators import races as R
 from banklap.operators import riders as RD
 from banklap.operators import tickets as T
 from banklap.operators import weather as W
+from banklap.session import materialize
 from banklap.sources.tables import Tables
 
 
@@ -34,14 +34,12 @@ class RaceViews:
     @cached_property
     def races(self) -> DataFrame:
         """Current races (newest ingest per race_id) with round, race_type and segment."""
-        return R.classify_races(H.current_races(self.t.race_log)).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(R.classify_races(H.current_races(self.t.race_log)))
 
     @cached_property
     def riders(self) -> DataFrame:
         """Current real riders, one row per race and car."""
-        return H.current_riders(self.t.race_log, self.t.rider_entries, self.races).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return materialize(H.current_riders(self.t.race_log, self.t.rider_entries, self.races))
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -55,13 +53,11 @@ class RaceViews:
     def gated(self) -> DataFrame:
         """Current races with has_forecast, is_weather_stable, wind_speed, weather_code and car_count.
 
-        Race-level (one row per race), persisted because eligibility,
+        Race-level (one row per race), checkpointed because eligibility,
         candidates and verdicts all branch from it.
         """
         gated = W.gate_weather(self.races, self.hourly).join(self.car_counts, "race_id", "left")
-        return gated.withColumn("car_count", F.coalesce(F.col("car_count"), F.lit(0))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return materialize(gated.withColumn("car_count", F.coalesce(F.col("car_count"), F.lit(0))))
 
     @cached_property
     def ungated(self) -> DataFrame:
@@ -93,13 +89,13 @@ class RaceViews:
     def candidates(self, gate: bool = True, from_date=None) -> DataFrame:
         """Every candidate ticket with probability, pred_odds and ev (baseline models).
 
-        Memoised and persisted per (gate, from_date): selection, summaries and
+        Memoised and checkpointed per (gate, from_date): selection, summaries and
         verdicts all read the same candidates.
         """
         key = (gate, str(from_date))
         memo = self.__dict__.setdefault("_candidate_memo", {})
         if key not in memo:
-            memo[key] = self._candidates(gate, from_date).persist(StorageLevel.MEMORY_AND_DISK)
+            memo[key] = materialize(self._candidates(gate, from_date))
         return memo[key]
 
     def _candidates(self, gate: bool, from_date) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 _WS = re.compile(r"\s+")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_SKIP_TEXT = {"script", "style", "head", "title"}
 
 
 def clean_text(s: str) -> str:
@@ -87,19 +86,19 @@ class _TreeBuilder(HTMLParser):
         self.cur.children.append(data)
 
 
-def _visible_text(root: _Node) -> str:
+def _page_text(root: _Node) -> str:
+    """All text of the page, script and style excluded, concatenated without separators, then cleaned."""
     out = []
 
     def walk(n):
         for c in n.children:
             if isinstance(c, str):
                 out.append(c)
-            elif c.tag not in _SKIP_TEXT:
+            elif c.tag not in ("script", "style"):
                 walk(c)
-                out.append(" ")
 
     walk(root)
-    return clean_text(" ".join(out))
+    return clean_text("".join(out))
 
 
 def _own_rows(table: _Node):
@@ -165,7 +164,7 @@ def reduce_page(html: str | None) -> dict:
     return {
         "parsed": ok,
         "title": clean_text(title.text()) if title is not None else None,
-        "text": _visible_text(root),
+        "text": _page_text(root),
         "hrefs": [a.attrs.get("href", "") for a in root.iter("a") if "href" in a.attrs],
         "formation": _formation(root),
         "tables": [_table(t) for t in root.iter("table")],
