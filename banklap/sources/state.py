@@ -41,8 +41,10 @@ def merge_latest(
     """
     part = partition if partition is not None else hash_partition(keys)
     rows = batch.withColumn(PART, part)
-    if not fs.exists(spark, path):
-        keep_latest(rows, keys, order).write.partitionBy(PART).parquet(path)
+    if rows.isEmpty():
+        return read_state(spark, path)
+    if read_state(spark, path) is None:
+        keep_latest(rows, keys, order).write.mode("append").partitionBy(PART).parquet(path)
         return spark.read.parquet(path).drop(PART)
     stored = spark.read.parquet(path)
     cols = [c for c in stored.columns if c != PART]
@@ -67,6 +69,12 @@ def merge_latest(
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table without its partition column; None before anything was stored."""
+    from pyspark.errors import AnalysisException
+
     if not fs.exists(spark, path):
         return None
-    return spark.read.parquet(path).drop(PART)
+    try:
+        return spark.read.parquet(path).drop(PART)
+    except AnalysisException:
+        return None
