@@ -1,9 +1,9 @@
 """History storage: partition-level upserts, guarded versioned publishing, wide CSV export and import.
 
 History is Parquet partitioned by race month. An upsert rewrites only the
-months whose races changed: the changed months are first staged in a new
-folder (a plan never overwrites a path it is reading), then swapped in with a
-dynamic partition overwrite. A rerun with the same batch changes no month and
+months whose races changed, through the keyed merge of
+:mod:`banklap.sources.state` (staged in a new folder, then swapped in with a
+dynamic partition overwrite). A rerun with the same batch changes no month and
 writes nothing.
 """
 
@@ -13,46 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from banklap.operators.history import RACE_COLUMNS, upsert_history
-from banklap.session import work_path
+from banklap.operators.history import RACE_COLUMNS
 from banklap.sources import fs
-
-PARTITION = "race_month"
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    if not fs.exists(spark, path):
-        return None
-    return spark.read.parquet(path).drop(PARTITION)
+from banklap.sources.state import merge_latest, read_state
 
 
 def upsert_history_table(spark: SparkSession, batch: DataFrame, path: str, run_date=None) -> DataFrame:
     """Merge ``batch`` into the history table at ``path``; newest ingest per race wins.
 
-    Races on or after ``run_date`` are held back. Only months with a new or
-    changed race are rewritten. Returns a read of the stored table.
+    Races on or after ``run_date`` are held back. Rows already stored (same
+    race_id and ingest_seq) are dropped first, by a join against the stored
+    keys only; the months of the remaining rows are rewritten and no other
+    month is read or written. A rerun with the same batch writes nothing.
+    Returns a read of the stored table.
     """
-    existing = read_history(spark, path)
-    merged = upsert_history(existing, batch.select(*RACE_COLUMNS), run_date).withColumn(
-        PARTITION, F.date_format("race_date", "yyyy-MM")
+    rows = batch.select(*RACE_COLUMNS)
+    if run_date is not None:
+        rows = rows.filter(F.col("race_date") < F.lit(run_date).cast("date"))
+    stored = read_state(spark, path)
+    if stored is not None:
+        rows = rows.join(stored.select("race_id", "ingest_seq").distinct(), ["race_id", "ingest_seq"], "left_anti")
+    out = merge_latest(
+        spark, path, rows, ["race_id"], [F.col("ingest_seq").desc(), F.col("ingested_at").desc()],
+        partition=F.date_format("race_date", "yyyy-MM"),
     )
-    if existing is None:
-        merged.write.partitionBy(PARTITION).parquet(path)
-    else:
-        changed = merged.join(existing.select("race_id", "ingest_seq"), ["race_id", "ingest_seq"], "left_anti")
-        months = changed.select(PARTITION).distinct()
-        staging = work_path(spark, "history-staging")
-        merged.join(months, PARTITION, "left_semi").write.partitionBy(PARTITION).parquet(staging)
-        staged = spark.read.parquet(staging)
-        if staged.limit(1).count() > 0:
-            (
-                staged.select(*RACE_COLUMNS, PARTITION)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION)
-                .parquet(path)
-            )
-    return spark.read.parquet(path).drop(PARTITION)
+    if out is None:
+        return spark.createDataFrame([], batch.select(*RACE_COLUMNS).schema)
+    return out.select(*RACE_COLUMNS)
 
 
 def publish_history(spark: SparkSession, races: DataFrame, root: str, min_rows: int = 1) -> DataFrame:
@@ -131,9 +118,12 @@ def to_wide(races: DataFrame, riders: DataFrame) -> DataFrame:
     def empty(col: str) -> str:
         return "" if col.split("_", 1)[1] in _TEXT else "0"
 
+    # Races without any rider row get the empty-slot sentinels; a real rider's
+    # null stays null (an empty CSV field).
+    no_riders = F.col("c1_existence").isNull()
     return r.join(slots.select("race_id", *exprs), "race_id", "left").select(
         *[F.col(c).cast("string").alias(c) for c in WIDE_RACE_COLUMNS],
-        *[F.coalesce(F.col(c), F.lit(empty(c))).alias(c) for c in slot_cols],
+        *[F.when(no_riders, F.lit(empty(c))).otherwise(F.col(c)).alias(c) for c in slot_cols],
         *[F.col(c) for c in WIDE_TAIL],
     )
 
@@ -181,9 +171,12 @@ def read_history_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     ])
     slots = raw.select("race_id", F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("race_date"),
                        num("place_code", "int").alias("place_code"), F.inline(blocks))
+    def text(c):
+        return F.coalesce(F.col(c), F.lit("")).alias(c)
+
     riders = slots.filter(num("existence", "int") == 1).select(
-        "race_id", "race_date", "place_code", "car_num", F.lit(1).alias("existence"), "name", "area",
-        num("age", "int").alias("age"), "grad", "class", "leg",
+        "race_id", "race_date", "place_code", "car_num", F.lit(1).alias("existence"), text("name"), text("area"),
+        num("age", "int").alias("age"), text("grad"), text("class"), text("leg"),
         *[F.col(c).try_cast("double").alias(c) for c in ("gear", "score")],
         num("s", "int").alias("s"), num("b", "int").alias("b"),
         *[F.col(c).try_cast("double").alias(c) for c in ("win", "ren2", "ren3")],
