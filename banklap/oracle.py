@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, for tests.
+"""SQL (DuckDB dialect) stating what the jobs return, for tests.
 
 Each constant is one query over the stored tables registered as views under
 their table names. The SQL restates each job's definition independently of
