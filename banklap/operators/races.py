@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from banklap.functions import columns as C
+from banklap.functions.joins import bounded_broadcast
 
 
 def classify_races(races: DataFrame) -> DataFrame:
@@ -21,11 +22,12 @@ def enrich_races(races: DataFrame, venues: DataFrame, banks: DataFrame) -> DataF
     (by venue name, defaults 50.0 and 不明) and the imputed distance.
 
     ``races`` must carry ``segment`` (see :func:`classify_races`). The venue
-    dimensions are small fixed tables: Spark broadcasts them when their size is
-    under the broadcast threshold and falls back to a shuffle join otherwise.
+    dimensions are small fixed tables, broadcast after a row-count check: a
+    shuffle join keyed by venue would put every race of a busy venue in one
+    task.
     """
-    v = venues.select("place_name", "straight_length", "prefecture", "lat", "lon")
-    b = banks.select("place_code", "bank_length")
+    v = bounded_broadcast(venues.select("place_name", "straight_length", "prefecture", "lat", "lon"))
+    b = bounded_broadcast(banks.select("place_code", "bank_length"))
     out = races.join(b, "place_code", "left").join(v, "place_name", "left")
     return out.withColumns(
         {

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from banklap.functions import columns as C
+from banklap.functions.joins import bounded_broadcast
 
 # Coefficients of the closed-form stand-in odds model used when no trained
 # regressor is supplied: log-odds = ln(1 + (a + b * |score gap|) / probability).
@@ -139,11 +140,12 @@ def select_tickets(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Band join of candidates to rules: same segment and bet type,
     odds_min <= pred_odds <= odds_max and ev >= ev_min, on unrounded values.
 
-    One row per candidate and matching rule. The rule table is tiny, so the
-    equi-keys plus range residual run as a broadcast hash join when its size
-    is under the broadcast threshold.
+    One row per candidate and matching rule. The rule table is tiny and is
+    broadcast after a row-count check, so the equi-keys plus range residual run
+    as a broadcast hash join; a shuffle keyed by segment would send every
+    candidate of a segment to one task.
     """
-    r = rules.select(
+    r = bounded_broadcast(rules).select(
         F.col("rule_id").cast("int").alias("rule_id"), F.col("segment").alias("_rs"), F.col("bet_type").alias("_rb"),
         "odds_min", "odds_max", "ev_min", F.col("stake").cast("long").alias("stake"),
     )

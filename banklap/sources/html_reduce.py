@@ -1,7 +1,7 @@
 """Reduce raw HTML pages to the few structures the extraction rules read.
 
-Parsing HTML is the one step that needs Python: each page is parsed once with
-the standard library's ``html.parser`` inside ``mapInPandas`` (Arrow batches),
+Parsing HTML is the one step that needs Python: each page is parsed once by
+:func:`parse_html` inside ``mapInPandas`` (Arrow batches),
 and reduced to plain columns: cleaned title and visible text, link targets,
 tables as rows of cell texts, the formation spans, the weather line and the
 refund items. The extraction rules then run as native Spark expressions.
@@ -10,7 +10,7 @@ refund items. The extraction rules then run as native Spark expressions.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from typing import Iterator
 
 import pandas as pd
@@ -40,50 +40,98 @@ class _Node:
         return (self.attrs.get("class") or "").split()
 
     def text(self) -> str:
+        """Text of the node and its descendants, script and style excluded."""
         out = []
-
-        def walk(n):
-            for c in n.children:
+        stack = [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
                 if isinstance(c, str):
                     out.append(c)
-                elif c.tag not in ("script", "style"):
-                    walk(c)
-
-        walk(self)
+                elif c.tag not in _RAW:
+                    stack.append(iter(c.children))
+                    break
+            else:
+                stack.pop()
         return "".join(out)
 
     def iter(self, tag=None):
-        for c in self.children:
-            if isinstance(c, _Node):
-                if tag is None or c.tag == tag:
-                    yield c
-                yield from c.iter(tag)
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", {}, None)
-        self.cur = self.root
-
-    def handle_starttag(self, tag, attrs):
-        node = _Node(tag, {k: (v or "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-        if tag not in _VOID:
-            self.cur = node
-
-    def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(_Node(tag, {k: (v or "") for k, v in attrs}, self.cur))
-
-    def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            self.cur = n.parent
-
-    def handle_data(self, data):
-        self.cur.children.append(data)
+        """Descendant elements in document order, optionally of one tag."""
+        out = []
+        stack = [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
+                if isinstance(c, _Node):
+                    if tag is None or c.tag == tag:
+                        out.append(c)
+                    stack.append(iter(c.children))
+                    break
+            else:
+                stack.pop()
+        return out
+
+
+# One token at a time: a script or style element with its raw body, comment,
+# declaration, processing instruction, end tag, start tag (quoted attribute
+# values may hold '>'), text, or a stray '<'.
+_TOKEN = re.compile(
+    r"<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(?:</\1\s*>|\Z)"
+    r"|<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>?"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|[^<]+|<",
+    re.S | re.I,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW = ("script", "style")
+
+
+def _attrs(text: str) -> dict:
+    out = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name not in out:
+            v = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+            out[name] = unescape(v) if v else ""
+    return out
+
+
+def parse_html(html: str) -> _Node:
+    """Build an element tree from HTML in one regular-expression pass.
+
+    Tag and attribute names are lower-cased, character references decoded,
+    script and style bodies kept as raw text, void elements never opened, and
+    an end tag closes the nearest open element of its name (unmatched end tags
+    are ignored). Tokenising with one compiled pattern costs a fraction of an
+    event-driven parser per page, which matters because parsing is the only
+    per-byte Python work of page ingest.
+    """
+    root = _Node("#root", {}, None)
+    cur = root
+    for m in _TOKEN.finditer(html):
+        raw_tag, raw_attrs, raw_body, end_tag, tag, attrs = m.groups()
+        if tag is not None:
+            tag = tag.lower()
+            node = _Node(tag, _attrs(attrs) if attrs.strip() else {}, cur)
+            cur.children.append(node)
+            if tag not in _VOID and not attrs.rstrip().endswith("/"):
+                cur = node
+        elif end_tag is not None:
+            end_tag = end_tag.lower()
+            node = cur
+            while node is not None and node.tag != end_tag:
+                node = node.parent
+            if node is not None and node.parent is not None:
+                cur = node.parent
+        elif raw_tag is not None:
+            node = _Node(raw_tag.lower(), _attrs(raw_attrs) if raw_attrs.strip() else {}, cur)
+            cur.children.append(node)
+            if raw_body:
+                node.children.append(raw_body)
+        else:
+            tok = m.group(0)
+            if tok[0] != "<" or tok == "<":
+                cur.children.append(unescape(tok) if "&" in tok else tok)
+    return root
 
 
 def _page_text(root: _Node) -> str:
@@ -124,8 +172,8 @@ def _table(t: _Node) -> dict:
     return {"cls": " ".join(t.classes()), "text": clean_text(t.text()), "rows": rows}
 
 
-def _formation(root: _Node):
-    for dt in root.iter("dt"):
+def _formation(dts: list[_Node]):
+    for dt in dts:
         if "並び予想" in dt.text():
             sib = dt.parent.children[dt.parent.children.index(dt) + 1:]
             dd = next((c for c in sib if isinstance(c, _Node) and c.tag == "dd"), None)
@@ -141,23 +189,25 @@ def _formation(root: _Node):
 
 def reduce_page(html: str | None) -> dict:
     """Parse one page into the reduced structure (see :data:`REDUCED_SCHEMA`)."""
-    b = _TreeBuilder()
     try:
-        b.feed(html or "")
-        b.close()
+        root = parse_html(html or "")
         ok = True
     except Exception:
+        root = _Node("#root", {}, None)
         ok = False
-    root = b.root
-    title = next(root.iter("title"), None)
-    weather = next((p for p in root.iter("p") if "weather" in p.classes()), None)
+    by_tag: dict[str, list[_Node]] = {}
+    for node in root.iter():
+        by_tag.setdefault(node.tag, []).append(node)
+    tables = by_tag.get("table", [])
+    title = next(iter(by_tag.get("title", [])), None)
+    weather = next((p for p in by_tag.get("p", []) if "weather" in p.classes()), None)
     refunds = []
-    for t in root.iter("table"):
+    for t in tables:
         if any("refund_table" in c for c in t.classes()):
             for dl in t.iter("dl"):
                 if "cf" in dl.classes():
-                    dt = next(dl.iter("dt"), None)
-                    dd = next(dl.iter("dd"), None)
+                    dt = next(iter(dl.iter("dt")), None)
+                    dd = next(iter(dl.iter("dd")), None)
                     refunds.append(
                         {"dt": _WS.sub("", dt.text()) if dt else "", "dd": clean_text(dd.text()) if dd else ""}
                     )
@@ -165,9 +215,9 @@ def reduce_page(html: str | None) -> dict:
         "parsed": ok,
         "title": clean_text(title.text()) if title is not None else None,
         "text": _page_text(root),
-        "hrefs": [a.attrs.get("href", "") for a in root.iter("a") if "href" in a.attrs],
-        "formation": _formation(root),
-        "tables": [_table(t) for t in root.iter("table")],
+        "hrefs": [a.attrs.get("href", "") for a in by_tag.get("a", []) if "href" in a.attrs],
+        "formation": _formation(by_tag.get("dt", [])),
+        "tables": [_table(t) for t in tables],
         "weather_text": clean_text(weather.text()) if weather is not None else None,
         "refunds": refunds,
     }
