@@ -151,23 +151,21 @@ def _cell(cells: Column, i: Column) -> Column:
 def split_identity(identity: Column):
     """'name prefecture/age/term' to (name, area, age, grad).
 
-    The prefecture is the first listed one that the name part ends with,
-    spaces ignored; with none, name is the whole cell and area is ''.
+    The prefecture is the listed one that the name part ends with, spaces
+    ignored (no listed name ends with another, so at most one matches); with
+    none, name is the whole cell and area is ''. One static pattern does the
+    match, so it is compiled once per task rather than once per row.
     """
     m = r"^(.*)/([0-9]{1,3})/([A-Z0-9]+)$"
     has = identity.rlike(m)
     x = F.regexp_extract(identity, m, 1)
     age = F.when(has, F.regexp_extract(identity, m, 2).cast("int"))
     grad = F.when(has, F.regexp_extract(identity, m, 3))
-    squeezed = F.regexp_replace(x, r"(?U)\s", "")
-    area = F.lit(None).cast("string")
-    for p in reversed(PREFECTURES):
-        area = F.when(squeezed.endswith(F.lit(p)), F.lit(p)).otherwise(area)
-    area = F.when(has, area)
-    # Remove the prefecture's characters, with any spaces between them, from the end.
-    pattern = F.concat(F.lit("(?U)\\s*"), F.array_join(F.split(F.coalesce(area, F.lit("")), ""), "\\s*"), F.lit("\\s*$"))
-    name_part = F.trim(F.regexp_replace(x, pattern, ""))
-    name = F.when(area.isNotNull(), name_part).otherwise(identity)
+    pref = "(" + "|".join(r"\s*".join(p) for p in PREFECTURES) + ")"
+    split = r"(?U)^(.*?)\s*" + pref + r"\s*$"
+    found = has & x.rlike(split)
+    area = F.when(found, F.regexp_replace(F.regexp_extract(x, split, 2), r"(?U)\s", ""))
+    name = F.when(found, F.trim(F.regexp_extract(x, split, 1))).otherwise(identity)
     return name, F.coalesce(area, F.lit("")), age, grad
 
 
