@@ -176,7 +176,10 @@ def extract_entrants(reduced_cards: DataFrame) -> DataFrame:
         lambda t: t["text"].contains("競走得点") & t["text"].contains("S") & t["text"].contains("B"),
     )
     rows = reduced_cards.select("race_code", F.posexplode(table["rows"]).alias("row_pos", "row"))
-    cells = F.transform(F.col("row.cells"), lambda c: F.when(c == "", F.lit("-")).otherwise(c))
+    # Header cells count as cells of a row here: a row may start with a th.
+    cells = F.transform(
+        F.coalesce(F.col("row.hcells"), F.col("row.cells")), lambda c: F.when(c == "", F.lit("-")).otherwise(c)
+    )
     n = F.size(cells)
     car_idx = F.try_element_at(
         F.filter(
@@ -306,7 +309,13 @@ def extract_finish_order(reduced_results: DataFrame) -> DataFrame:
     cells = F.col("row.cells")
     marks = "|".join(STATUS_MARKS)
     idx = F.sequence(F.lit(0), F.greatest(F.size(cells) - 1, F.lit(0)))
-    rank_i = F.try_element_at(F.filter(idx, lambda i: F.get(cells, i).rlike(f"^([1-9]|{marks})$")), F.lit(1))
+
+    def is_place(c):
+        return c.rlike("^[0-9]+$") & F.coalesce(c.try_cast("int").between(1, 9), F.lit(False))
+
+    rank_i = F.try_element_at(
+        F.filter(idx, lambda i: is_place(F.get(cells, i)) | F.get(cells, i).rlike(f"^({marks})$")), F.lit(1)
+    )
     with_rank = rows.withColumn("_ri", rank_i).filter(F.col("_ri").isNotNull())
     car_i = F.try_element_at(
         F.filter(idx, lambda i: (i != F.col("_ri")) & F.get(cells, i).rlike("^[0-9]+$")), F.lit(-1)

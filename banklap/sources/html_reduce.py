@@ -149,26 +149,21 @@ def _page_text(root: _Node) -> str:
     return clean_text("".join(out))
 
 
-def _own_rows(table: _Node):
-    """Rows of a table, not of tables nested inside it."""
-    def walk(n):
-        for c in n.children:
-            if isinstance(c, _Node):
-                if c.tag == "tr":
-                    yield c
-                elif c.tag != "table":
-                    yield from walk(c)
-
-    return walk(table)
-
-
 def _table(t: _Node) -> dict:
+    """A table as rows of cell texts: every ``tr`` inside it in document order.
+
+    ``cells`` holds the row's ``td`` texts; ``hcells`` holds ``td`` and ``th``
+    texts in document order, and is null when the row has no ``th``.
+    """
     rows = []
-    for tr in _own_rows(t):
-        tds = [c for c in tr.iter("td")]
-        num = next((clean_text(td.text()) for td in tds if "num" in td.classes()), None)
+    for tr in t.iter("tr"):
+        cells = [c for c in tr.iter() if c.tag in ("td", "th")]
+        tds = [c for c in cells if c.tag == "td"]
+        td_text = [clean_text(td.text()) for td in tds]
+        num = next((txt for td, txt in zip(tds, td_text) if "num" in td.classes()), None)
         items = [[clean_text(sp.text()) for sp in li.iter("span")] for li in tr.iter("li")]
-        rows.append({"cells": [clean_text(td.text()) for td in tds], "num": num, "items": items})
+        hcells = [clean_text(c.text()) for c in cells] if len(cells) != len(tds) else None
+        rows.append({"cells": td_text, "hcells": hcells, "num": num, "items": items})
     return {"cls": " ".join(t.classes()), "text": clean_text(t.text()), "rows": rows}
 
 
@@ -202,15 +197,14 @@ def reduce_page(html: str | None) -> dict:
     title = next(iter(by_tag.get("title", [])), None)
     weather = next((p for p in by_tag.get("p", []) if "weather" in p.classes()), None)
     refunds = []
-    for t in tables:
-        if any("refund_table" in c for c in t.classes()):
-            for dl in t.iter("dl"):
-                if "cf" in dl.classes():
-                    dt = next(iter(dl.iter("dt")), None)
-                    dd = next(iter(dl.iter("dd")), None)
-                    refunds.append(
-                        {"dt": _WS.sub("", dt.text()) if dt else "", "dd": clean_text(dd.text()) if dd else ""}
-                    )
+    refund_table = next((t for t in tables if "refund_table" in t.classes()), None)
+    if refund_table is not None:
+        for dl in refund_table.iter("dl"):
+            if "cf" in dl.classes():
+                dt = next(iter(dl.iter("dt")), None)
+                dd = next(iter(dl.iter("dd")), None)
+                if dt is not None and dd is not None:
+                    refunds.append({"dt": _WS.sub("", dt.text()), "dd": clean_text(dd.text())})
     return {
         "parsed": ok,
         "title": clean_text(title.text()) if title is not None else None,
@@ -225,6 +219,7 @@ def reduce_page(html: str | None) -> dict:
 
 _ROW = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("hcells", T.ArrayType(T.StringType())),
     T.StructField("num", T.StringType()),
     T.StructField("items", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
