@@ -264,8 +264,19 @@ def ticket_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ledger --------------------------------------------------------------------------
 
 def settle_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle the ledger against current history and write it back as a new table.
+
+    The written ledger is settled again and written once more: settling is
+    idempotent, so the second table equals the first; the second is returned.
+    """
+    from banklap.session import work_path
+    from banklap.sources.ledger_io import write_settled_ledger
+
     v = RaceViews(spark, tables_dir)
-    return S.settle_ledger(v.t.ledger, v.races).select(
+    root = work_path(spark, "ledger-settled")
+    once = write_settled_ledger(spark, S.settle_ledger(v.t.ledger, v.races), f"{root}/v1")
+    twice = write_settled_ledger(spark, S.settle_ledger(once, v.races), f"{root}/v2")
+    return twice.select(
         "race_id", "rule_id", "combo", "bet_type", "stake", "actual_stake", "confirmed_odds", "is_hit", "payout",
         "net_profit",
     )
@@ -294,9 +305,12 @@ def _pages(spark: SparkSession, tables_dir: str, kinds=("index", "card", "result
 
 
 def archived_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean page table (newest successful fetch per URL); failed fetches are written to a rejects table."""
     from banklap.operators.extract import archived_responses as scan
+    from banklap.session import work_path
 
-    pages, _ = scan(RaceViews(spark, tables_dir).t.web_pages)
+    pages, rejects = scan(RaceViews(spark, tables_dir).t.web_pages)
+    rejects.write.parquet(work_path(spark, "page-rejects"))
     return pages
 
 
@@ -388,10 +402,11 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split stored rider rows into a written quarantine table (returned) and clean rows."""
     from banklap.session import work_path
 
-    bad, _clean = H.quarantine_riders(RaceViews(spark, tables_dir).t.rider_entries)
-    path = work_path(spark, "quarantine")
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    bad, clean = H.quarantine_riders(RaceViews(spark, tables_dir).t.rider_entries)
+    root = work_path(spark, "quarantine")
+    bad.write.parquet(f"{root}/bad")
+    clean.write.parquet(f"{root}/clean")
+    return spark.read.parquet(f"{root}/bad")
 
 
 def export_history_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
