@@ -134,6 +134,11 @@ def line_position_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.line_position_win_rate(v.riders_with_lines, v.races)
 
 
+def leader_win_rate_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = RaceViews(spark, tables_dir)
+    return A.leader_win_rate_by_weather(v.riders_with_lines, v.races)
+
+
 def venue_payout_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.venue_payout_stats(RaceViews(spark, tables_dir).races)
 
@@ -230,6 +235,11 @@ def exacta_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settled.select("race_id", "car_a", "car_b", "rule_id", "stake", "is_hit", "payout")
 
 
+def ev_band_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtested tickets of all history: hit rate and return per segment, bet type and EV band."""
+    return P.ev_band_calibration(_backtest_tickets(RaceViews(spark, tables_dir)))
+
+
 def backtest_rule_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.backtest_rule_returns(_backtest_tickets(RaceViews(spark, tables_dir)))
 

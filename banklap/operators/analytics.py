@@ -187,3 +187,25 @@ def approx_distinct_riders(riders: DataFrame, rsd: float = 0.02) -> DataFrame:
     return riders.groupBy("place_code", C.year_of("race_date").alias("year")).agg(
         F.approx_count_distinct("name", rsd).alias("riders")
     )
+
+
+def wind_band(wind) -> F.Column:
+    """Observed wind in bands: below 2 m/s, below 4 m/s, 4 m/s and above; null is 'unknown'."""
+    w = F.col(wind) if isinstance(wind, str) else wind
+    return F.when(w.isNull(), F.lit("unknown")).when(w < 2, F.lit("0-2")).when(w < 4, F.lit("2-4")).otherwise(F.lit("4+"))
+
+
+def leader_win_rate_by_weather(riders_with_lines: DataFrame, races: DataFrame) -> DataFrame:
+    """Starts, wins and win rate of line leaders and other riders by observed weather and wind band.
+
+    Races with a result only; weather is the observed text of the result page
+    ('' when none was reported).
+    """
+    place = C.rank_place("rank")
+    r = _has_result(races).select("race_id", F.col("weather").alias("_w"), wind_band("wind_speed").alias("wind_band"))
+    return (
+        riders_with_lines.join(r, "race_id")
+        .groupBy(F.col("_w").alias("weather"), "wind_band", "is_leader")
+        .agg(F.count(F.lit(1)).alias("starts"), F.count(F.when(place == 1, 1)).alias("wins"))
+        .withColumn("win_rate", F.col("wins") / F.col("starts"))
+    )

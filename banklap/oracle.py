@@ -497,6 +497,28 @@ SELECT s.rule_id, CAST(year(c.race_date) AS INT) AS year, count(*) AS tickets, c
   CASE WHEN sum(s.actual_stake) <> 0 THEN CAST(sum(s.payout) AS DOUBLE) / CAST(sum(s.actual_stake) AS DOUBLE) END AS roi
 FROM settled s JOIN cur c ON c.race_id = s.race_id WHERE s.is_hit IS NOT NULL GROUP BY 1, 2"""
 
+EV_BAND_CALIBRATION_SQL = f"""WITH {_BACKTEST}
+SELECT segment, bet_type,
+  CASE WHEN ev < 1.5 THEN '1-1.5' WHEN ev < 2 THEN '1.5-2' WHEN ev < 3 THEN '2-3' WHEN ev < 5 THEN '3-5' ELSE '5+' END AS ev_band,
+  count(*) AS tickets, count(*) FILTER (WHERE is_hit = 1) AS hits, avg(ev) AS mean_ev,
+  CAST(sum(actual_stake) AS DECIMAL(18, 2)) AS stake_total, CAST(sum(payout) AS DECIMAL(18, 2)) AS return_total,
+  count(*) FILTER (WHERE is_hit = 1) / count(*) AS hit_rate,
+  CASE WHEN sum(actual_stake) <> 0 THEN CAST(sum(payout) AS DOUBLE) / CAST(sum(actual_stake) AS DOUBLE) END AS roi
+FROM settled WHERE is_hit IS NOT NULL GROUP BY 1, 2, 3"""
+
+LEADER_WIN_RATE_BY_WEATHER_SQL = f"""WITH {_CUR}, {_RIDERS}, {_LINES},
+p AS (
+  SELECT c.weather,
+    CASE WHEN c.wind_speed IS NULL THEN 'unknown' WHEN c.wind_speed < 2 THEN '0-2' WHEN c.wind_speed < 4 THEN '2-4'
+         ELSE '4+' END AS wind_band,
+    l.is_leader, {_RANK_PLACE} AS place
+  FROM lines l JOIN cur c ON c.race_id = l.race_id
+  WHERE c.win_combo_2tan IS NOT NULL AND c.win_combo_2tan <> '-'
+)
+SELECT weather, wind_band, is_leader, count(*) AS starts, count(*) FILTER (WHERE place = 1) AS wins,
+  count(*) FILTER (WHERE place = 1) / count(*) AS win_rate
+FROM p GROUP BY 1, 2, 3"""
+
 DAILY_SUMMARY_SQL = f"""WITH {_candidates(True, '2020-01-01')},
 days AS (SELECT DISTINCT race_date FROM elig),
 best AS (SELECT e.race_date, max(c.ev) AS m FROM cand c JOIN elig e USING (race_id) GROUP BY 1),
@@ -593,6 +615,8 @@ ORACLE_SQL: dict[str, str] = {
     "select_tickets": SELECT_TICKETS_SQL,
     "ticket_export_format": TICKET_EXPORT_FORMAT_SQL,
     "backtest_rule_returns": BACKTEST_RULE_RETURNS_SQL,
+    "ev_band_calibration": EV_BAND_CALIBRATION_SQL,
+    "leader_win_rate_by_weather": LEADER_WIN_RATE_BY_WEATHER_SQL,
     "daily_summary": DAILY_SUMMARY_SQL,
     "race_verdicts": RACE_VERDICTS_SQL,
     "verdict_report": VERDICT_REPORT_SQL,
