@@ -39,13 +39,17 @@ def enrich_races(races: DataFrame, venues: DataFrame, banks: DataFrame) -> DataF
 
 
 def meeting_calendar(races: DataFrame) -> DataFrame:
-    """Meetings rebuilt from race codes: venue and meeting start from the URL's code."""
+    """Meetings rebuilt from race codes: venue and meeting start from the URL's code.
+
+    A race whose URL has no valid code stays visible under a null meeting
+    start rather than being dropped.
+    """
     code = C.race_code_from_url("url")
     with_code = races.select(
         F.substring(code, 1, 2).cast("int").alias("place_code"),
         F.try_to_date(F.substring(code, 3, 8), "yyyyMMdd").alias("meeting_start"),
         "race_date", "race_id",
-    ).filter(F.col("meeting_start").isNotNull())
+    )
     return with_code.groupBy("place_code", "meeting_start").agg(
         F.countDistinct("race_date").alias("days"),
         F.countDistinct("race_id").alias("races"),
