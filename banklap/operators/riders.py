@@ -24,29 +24,26 @@ def previous_start(riders: DataFrame, rider_key: str = "name") -> DataFrame:
     Starts of a rider are ordered by race_date, car_num, race_id. A first start
     gets null date and venue, prev_rank 99 and 30 days. Ranks are coded 1-9,
     0 for no result, 99 otherwise.
+
+    Plan: the riders are shuffled once, by (rider, day), for the window inside
+    each day. The last start of each rider-day comes from an aggregate with
+    map-side combine, and the previous day's last start from a window over
+    those summary rows (one per rider and day), which is then joined back.
     """
     starts = riders.withColumn("_rank_code", C.rank_code("rank"))
     info = F.struct(
         F.col("race_date").alias("d"), F.col("place_code").alias("p"), F.col("_rank_code").alias("r")
     )
     day = Window.partitionBy(rider_key, "race_date").orderBy("car_num", "race_id")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_day = starts.withColumns(
-        {
-            "_prev_in_day": F.lag(info).over(day),
-            "_day_last": F.last(info).over(whole_day),
-            "_day_rn": F.row_number().over(day),
-        }
-    )
-    # One row per rider and day, then the previous day's last start.
-    days = in_day.filter(F.col("_day_rn") == 1).select(
-        F.col(rider_key).alias("_k"), F.col("race_date").alias("_d"), "_day_last"
+    in_day = starts.withColumn("_prev_in_day", F.lag(info).over(day))
+    days = starts.groupBy(F.col(rider_key).alias("_k"), F.col("race_date").alias("_d")).agg(
+        F.max_by(info, F.struct("car_num", "race_id")).alias("_day_last")
     )
     prev_day = days.select(
         "_k", "_d", F.lag("_day_last").over(Window.partitionBy("_k").orderBy("_d")).alias("_prev_day")
     )
     joined = in_day.join(
-        prev_day, (F.col(rider_key) == F.col("_k")) & (F.col("race_date") == F.col("_d")), "left"
+        prev_day, F.col(rider_key).eqNullSafe(F.col("_k")) & (F.col("race_date") == F.col("_d")), "left"
     )
     prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day"))
     return joined.withColumn("_prev", prev).withColumns(
@@ -58,7 +55,7 @@ def previous_start(riders: DataFrame, rider_key: str = "name") -> DataFrame:
                 F.datediff("race_date", F.col("_prev.d")), F.lit(C.FIRST_START_DAYS)
             ).cast("int"),
         }
-    ).drop("_rank_code", "_prev_in_day", "_day_last", "_day_rn", "_k", "_d", "_prev_day", "_prev")
+    ).drop("_rank_code", "_prev_in_day", "_k", "_d", "_prev_day", "_prev")
 
 
 def series_form(with_previous: DataFrame, mask_same_day: bool = False) -> DataFrame:
