@@ -42,9 +42,9 @@ def previous_start(riders: DataFrame, rider_key: str = "name") -> DataFrame:
     prev_day = days.select(
         "_k", "_d", F.lag("_day_last").over(Window.partitionBy("_k").orderBy("_d")).alias("_prev_day")
     )
-    joined = in_day.join(
-        prev_day, F.col(rider_key).eqNullSafe(F.col("_k")) & (F.col("race_date") == F.col("_d")), "left"
-    )
+    # Plain equality keeps the join keys equal to the window's partitioning
+    # keys, so at scale only the small summary side is shuffled for the join.
+    joined = in_day.join(prev_day, (F.col(rider_key) == F.col("_k")) & (F.col("race_date") == F.col("_d")), "left")
     prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day"))
     return joined.withColumn("_prev", prev).withColumns(
         {
