@@ -50,16 +50,26 @@ def current_riders(race_log: DataFrame, rider_entries: DataFrame, races: DataFra
 
     ``races`` may be passed when the current races are already computed, so
     the race log is not planned twice.
+
+    The rider rows are joined to the current ingest of their race on race_id
+    alone and filtered on ingest_seq afterwards: the join then shuffles the
+    riders by race_id, which is also the clustering the per-car dedupe and
+    every later per-race window, aggregate and pair self-join need, so the
+    largest table crosses the network once.
     """
-    keys = (races if races is not None else current_races(race_log)).select("race_id", "ingest_seq")
+    keys = (races if races is not None else current_races(race_log)).select(
+        "race_id", F.col("ingest_seq").alias("_current_seq")
+    )
+    # Written as a difference so the optimizer keeps it as a residual condition
+    # instead of adding ingest_seq to the join keys (which would partition the
+    # riders by both columns and force a second shuffle for the dedupe).
+    same_ingest = (F.col("ingest_seq") - F.col("_current_seq")) == 0
     riders = (
         rider_entries.filter(F.col("existence") == 1)
-        .join(keys, ["race_id", "ingest_seq"], "left_semi")
-        .repartition("race_id")
+        .join(keys, "race_id")
+        .filter(same_ingest)
+        .drop("_current_seq")
     )
-    # Hash partitioning on race_id alone also clusters (race_id, car_num), so
-    # the dedup window adds no shuffle, and every later per-race window,
-    # aggregate or pair self-join reuses this partitioning.
     return keep_latest(riders, ["race_id", "car_num"], [F.col("ingest_seq").desc()])
 
 
