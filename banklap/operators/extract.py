@@ -62,17 +62,19 @@ def archived_responses(web_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages.select("url", "race_date", "kind_from_url", "fetched_at", "html", "rejected_fetches"), rejects
 
 
+def _one_per_race(pages: DataFrame) -> DataFrame:
+    """One page per race code: the newest, should two URLs carry the same code."""
+    coded = pages.withColumn("race_code", C.race_code_from_url("url")).filter(F.col("race_code").isNotNull())
+    return keep_latest(coded, ["race_code"], [F.col("fetched_at").desc(), F.col("url")])
+
+
 def card_pages(pages: DataFrame) -> DataFrame:
     u = F.col("url")
-    return pages.filter(u.contains("/racedetail/") & ~u.contains("pageType")).withColumn(
-        "race_code", C.race_code_from_url("url")
-    ).filter(F.col("race_code").isNotNull())
+    return _one_per_race(pages.filter(u.contains("/racedetail/") & ~u.contains("pageType")))
 
 
 def result_pages(pages: DataFrame) -> DataFrame:
-    return pages.filter(F.col("url").contains("pageType=showResult")).withColumn(
-        "race_code", C.race_code_from_url("url")
-    ).filter(F.col("race_code").isNotNull())
+    return _one_per_race(pages.filter(F.col("url").contains("pageType=showResult")))
 
 
 def index_pages(pages: DataFrame) -> DataFrame:
