@@ -32,81 +32,81 @@ V13_RULES = (1, 2, 3)
 # --- history -----------------------------------------------------------------
 
 def current_rider_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return H.current_rider_entries(v.t.race_log, v.t.rider_entries)
 
 
 def classify_races(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).races.select("race_id", "round", "race_type", "segment")
+    return RaceViews.of(spark, tables_dir).races.select("race_id", "round", "race_type", "segment")
 
 
 def enrich_races(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return R.enrich_races(v.races, v.t.venues, v.t.banks).select(
         "race_id", "bank_length", "straight_length", "prefecture", "distance"
     )
 
 
 def meeting_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.meeting_calendar(RaceViews(spark, tables_dir).races)
+    return R.meeting_calendar(RaceViews.of(spark, tables_dir).races)
 
 
 def pending_dates(spark: SparkSession, tables_dir: str, run_date=DEFAULT_PENDING_RUN_DATE) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return H.pending_dates(v.t.race_log.select("race_date"), run_date)
 
 
 # --- weather -----------------------------------------------------------------
 
 def forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).hourly
+    return RaceViews.of(spark, tables_dir).hourly
 
 
 def gate_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).gated.select(
+    return RaceViews.of(spark, tables_dir).gated.select(
         "race_id", "has_forecast", "is_weather_stable", "wind_speed", "weather_code"
     )
 
 
 def forecast_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.forecast_disagreement(RaceViews(spark, tables_dir).gated)
+    return W.forecast_disagreement(RaceViews.of(spark, tables_dir).gated)
 
 
 # --- rider features ------------------------------------------------------------
 
 def previous_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).starts_with_previous.select(
+    return RaceViews.of(spark, tables_dir).starts_with_previous.select(
         "race_id", "car_num", "name", "prev_date", "prev_place_code", "prev_rank", "days_since_last"
     )
 
 
 def series_form(spark: SparkSession, tables_dir: str, mask_same_day: bool = False) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return RD.series_form(v.starts_with_previous, mask_same_day).select("race_id", "car_num", "series_prev_rank")
 
 
 def score_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RD.score_zscore(RaceViews(spark, tables_dir).riders).select("race_id", "car_num", "score_z")
+    return RD.score_zscore(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "score_z")
 
 
 def explode_formations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).riders_with_lines.select(
+    return RaceViews.of(spark, tables_dir).riders_with_lines.select(
         "race_id", "car_num", "line_group", "line_pos", "is_leader"
     )
 
 
 def line_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RD.line_strength(RaceViews(spark, tables_dir).riders_with_lines).select(
+    return RD.line_strength(RaceViews.of(spark, tables_dir).riders_with_lines).select(
         "race_id", "car_num", "line_score_mean"
     )
 
 
 def mean_recent_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RD.mean_recent_time(RaceViews(spark, tables_dir).riders).select("race_id", "car_num", "avg_3furlong")
+    return RD.mean_recent_time(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "avg_3furlong")
 
 
 def rider_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     enriched = R.enrich_races(v.races, v.t.venues, v.t.banks).select("race_id", "bank_length", "prefecture")
     return RD.rider_interactions(v.riders.join(enriched, "race_id")).select(
         "race_id", "car_num", "is_9car_race", "bank_nige_cross", "is_home"
@@ -114,90 +114,90 @@ def rider_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    encoded, _ = RD.encode_categories(RaceViews(spark, tables_dir).riders)
+    encoded, _ = RD.encode_categories(RaceViews.of(spark, tables_dir).riders)
     return encoded.select("race_id", "car_num", "class_code", "leg_code", "area_code")
 
 
 # --- analytics -----------------------------------------------------------------
 
 def rider_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.rider_career_stats(RaceViews(spark, tables_dir).riders)
+    return A.rider_career_stats(RaceViews.of(spark, tables_dir).riders)
 
 
 def favourite_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return A.favourite_win_rate(v.races, v.riders)
 
 
 def line_position_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return A.line_position_win_rate(v.riders_with_lines, v.races)
 
 
 def leader_win_rate_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return A.leader_win_rate_by_weather(v.riders_with_lines, v.races)
 
 
 def venue_payout_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.venue_payout_stats(RaceViews(spark, tables_dir).races)
+    return A.venue_payout_stats(RaceViews.of(spark, tables_dir).races)
 
 
 def top_payouts_per_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_payouts_per_venue(RaceViews(spark, tables_dir).races)
+    return A.top_payouts_per_venue(RaceViews.of(spark, tables_dir).races)
 
 
 def rest_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return A.rest_day_profile(v.starts_with_previous, v.races)
 
 
 def status_mark_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.status_mark_counts(RaceViews(spark, tables_dir).riders)
+    return A.status_mark_counts(RaceViews.of(spark, tables_dir).riders)
 
 
 def late_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.late_ingest_report(RaceViews(spark, tables_dir).t.race_log)
+    return A.late_ingest_report(RaceViews.of(spark, tables_dir).t.race_log)
 
 
 def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.page_fetch_health(RaceViews(spark, tables_dir).t.web_pages)
+    return A.page_fetch_health(RaceViews.of(spark, tables_dir).t.web_pages)
 
 
 def approx_payout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_payout_quantiles(RaceViews(spark, tables_dir).races)
+    return A.approx_payout_quantiles(RaceViews.of(spark, tables_dir).races)
 
 
 def approx_distinct_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_distinct_riders(RaceViews(spark, tables_dir).riders)
+    return A.approx_distinct_riders(RaceViews.of(spark, tables_dir).riders)
 
 
 # --- tickets -----------------------------------------------------------------------
 
 def eligible_races(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FROM_DATE) -> DataFrame:
-    return RaceViews(spark, tables_dir).eligible(True, from_date).select("race_id", "segment", "family", "car_count")
+    return RaceViews.of(spark, tables_dir).eligible(True, from_date).select("race_id", "segment", "family", "car_count")
 
 
 def ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     riders = v.riders.join(v.eligible(True, DEFAULT_FROM_DATE).select("race_id"), "race_id", "left_semi")
     return T.ordered_pairs(riders).select("race_id", "car_a", "car_b")
 
 
 def unordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     p3 = v.eligible(True, DEFAULT_FROM_DATE).filter(F.col("segment") == "P3").select("race_id")
     return T.unordered_pairs(v.riders.join(p3, "race_id", "left_semi")).select("race_id", "car_a", "car_b", "is_2f")
 
 
 def harville_exacta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     scored = v.scored_riders(v.eligible(True, DEFAULT_FROM_DATE))
     return T.v13_candidates(scored.filter(F.col("family") == "V13")).select("race_id", "car_a", "car_b", "probability")
 
 
 def placing_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     scored = v.scored_riders(v.eligible(True, DEFAULT_FROM_DATE))
     return T.v15_candidates(scored.filter(F.col("family") == "V15")).select(
         "race_id", "bet_type", "car_a", "car_b", "probability"
@@ -205,19 +205,19 @@ def placing_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).candidates(True, DEFAULT_FROM_DATE).select(
+    return RaceViews.of(spark, tables_dir).candidates(True, DEFAULT_FROM_DATE).select(
         "race_id", "bet_type", "car_a", "car_b", "probability", "pred_odds", "ev"
     )
 
 
 def select_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RaceViews(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE).select(
+    return RaceViews.of(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE).select(
         "race_id", "bet_type", "car_a", "car_b", "rule_id", "stake", "pred_odds", "ev"
     )
 
 
 def ticket_export_format(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tickets = RaceViews(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE)
+    tickets = RaceViews.of(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE)
     return T.ticket_export_format(tickets).select(
         "race_id", "rule_id", "combo", "date_text", "bet_label", "prob_text", "odds_text", "ev_text"
     )
@@ -230,42 +230,42 @@ def _backtest_tickets(v: RaceViews) -> DataFrame:
 
 
 def exacta_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     settled = _backtest_tickets(v).filter(F.col("rule_id").isin(*V13_RULES) & (F.col("bet_type") == "2T"))
     return settled.select("race_id", "car_a", "car_b", "rule_id", "stake", "is_hit", "payout")
 
 
 def ev_band_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtested tickets of all history: hit rate and return per segment, bet type and EV band."""
-    return P.ev_band_calibration(_backtest_tickets(RaceViews(spark, tables_dir)))
+    return P.ev_band_calibration(_backtest_tickets(RaceViews.of(spark, tables_dir)))
 
 
 def backtest_rule_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.backtest_rule_returns(_backtest_tickets(RaceViews(spark, tables_dir)))
+    return P.backtest_rule_returns(_backtest_tickets(RaceViews.of(spark, tables_dir)))
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     eligible = v.eligible(True, DEFAULT_FROM_DATE)
     cands = v.candidates(True, DEFAULT_FROM_DATE)
     return P.daily_summary(eligible, cands, v.tickets(candidates=cands))
 
 
 def race_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return P.race_verdicts(v.gated, v.riders, v.tickets(True, DEFAULT_FROM_DATE)).select(
         "race_id", "category", "is_modelled", "tickets"
     )
 
 
 def verdict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     verdicts = P.race_verdicts(v.gated, v.riders, v.tickets(True, DEFAULT_FROM_DATE))
     return P.verdict_report(verdicts).select("race_date", "place_name", "race_num", "category", "venue_races")
 
 
 def ticket_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     days = v.eligible(True, DEFAULT_FROM_DATE).select("race_date").distinct()
     tickets = T.ticket_export_format(v.tickets(True, DEFAULT_FROM_DATE))
     return P.ticket_digest(days, tickets)
@@ -282,7 +282,7 @@ def settle_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.session import work_path
     from banklap.sources.ledger_io import write_settled_ledger
 
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     root = work_path(spark, "ledger-settled")
     once = write_settled_ledger(spark, S.settle_ledger(v.t.ledger, v.races), f"{root}/v1")
     twice = write_settled_ledger(spark, S.settle_ledger(once, v.races), f"{root}/v2")
@@ -293,14 +293,14 @@ def settle_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_returns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return P.ledger_returns_by_month(S.settle_ledger(v.t.ledger, v.races))
 
 
 def read_ledger_dates(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_RUN_DATE) -> DataFrame:
     from banklap.sources.ledger_io import ledger_between
 
-    ledger = RaceViews(spark, tables_dir).t.ledger
+    ledger = RaceViews.of(spark, tables_dir).t.ledger
     return ledger_between(ledger, from_date, to_date).select(
         "race_id", "rule_id", "race_date", "bet_type", "combo", "stake", "is_hit"
     )
@@ -311,7 +311,7 @@ def read_ledger_dates(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FR
 def _pages(spark: SparkSession, tables_dir: str, kinds=("index", "card", "result")):
     from banklap.plans.ingest import PageSet
 
-    return PageSet.from_web_pages(RaceViews(spark, tables_dir).t.web_pages, kinds)
+    return PageSet.from_web_pages(RaceViews.of(spark, tables_dir).t.web_pages, kinds)
 
 
 def archived_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,7 +319,7 @@ def archived_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.operators.extract import archived_responses as scan
     from banklap.session import work_path
 
-    pages, rejects = scan(RaceViews(spark, tables_dir).t.web_pages)
+    pages, rejects = scan(RaceViews.of(spark, tables_dir).t.web_pages)
     rejects.write.parquet(work_path(spark, "page-rejects"))
     return pages
 
@@ -382,9 +382,8 @@ def assemble_races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_race_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from banklap.plans.ingest import ingest_race_pages as ingest
-
-    races, _, _ = ingest(RaceViews(spark, tables_dir).t.web_pages)
+    """Archived pages to typed races (with rider count and result flag), ready to upsert into history."""
+    races, _, _ = RaceViews.of(spark, tables_dir).ingested
     return races
 
 
@@ -395,7 +394,7 @@ def upsert_race_history(spark: SparkSession, tables_dir: str, run_date=DEFAULT_R
     from banklap.session import work_path
     from banklap.sources.history_io import upsert_history_table
 
-    race_log = RaceViews(spark, tables_dir).t.race_log
+    race_log = RaceViews.of(spark, tables_dir).t.race_log
     return upsert_history_table(spark, race_log, work_path(spark, "history"), run_date).select(*H.RACE_COLUMNS)
 
 
@@ -404,7 +403,7 @@ def publish_history(spark: SparkSession, tables_dir: str, min_rows: int = 1) ->
     from banklap.session import work_path
     from banklap.sources.history_io import publish_history as publish
 
-    races = H.current_races(RaceViews(spark, tables_dir).t.race_log)
+    races = H.current_races(RaceViews.of(spark, tables_dir).t.race_log)
     return publish(spark, races, work_path(spark, "published"), min_rows)
 
 
@@ -412,7 +411,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split stored rider rows into a written quarantine table (returned) and clean rows."""
     from banklap.session import work_path
 
-    bad, clean = H.quarantine_riders(RaceViews(spark, tables_dir).t.rider_entries)
+    bad, clean = H.quarantine_riders(RaceViews.of(spark, tables_dir).t.rider_entries)
     root = work_path(spark, "quarantine")
     bad.write.parquet(f"{root}/bad")
     clean.write.parquet(f"{root}/clean")
@@ -424,7 +423,7 @@ def export_history_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.session import work_path
     from banklap.sources.history_io import to_wide, write_history_csv
 
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     races = R.enrich_races(v.races, v.t.venues, v.t.banks).join(v.car_counts, "race_id", "left").withColumn(
         "car_count", F.coalesce(F.col("car_count"), F.lit(0))
     )
@@ -441,7 +440,7 @@ def read_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.sources.history_io import read_history_csv as read_csv
     from banklap.sources.history_io import to_wide, write_history_csv
 
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     races = R.enrich_races(v.races, v.t.venues, v.t.banks).join(v.car_counts, "race_id", "left").withColumn(
         "car_count", F.coalesce(F.col("car_count"), F.lit(0))
     )
@@ -454,19 +453,22 @@ def read_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- features, scoring and the daily run ------------------------------------------------------------
 
 def _features(spark: SparkSession, tables_dir: str, from_date=None):
-    from banklap.plans.features import build_features as build
+    """Features of stored history, on or after ``from_date`` when given."""
+    from banklap.plans.features import Features
 
-    t = RaceViews(spark, tables_dir).t
-    return build(t.race_log, t.rider_entries, t.forecasts, t.venues, t.banks, from_date=from_date)
+    f = RaceViews.of(spark, tables_dir).features
+    if from_date is None:
+        return f
+    return Features(f.riders.filter(F.col("race_date") >= F.lit(from_date).cast("date")), f.dictionary)
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table of history united with the ingested page cards, cut to the card dates."""
     from banklap.plans.features import build_features as build
-    from banklap.plans.ingest import ingest_race_pages as ingest
 
-    t = RaceViews(spark, tables_dir).t
-    races, riders, _ = ingest(t.web_pages)
+    v = RaceViews.of(spark, tables_dir)
+    t = v.t
+    races, riders, _ = v.ingested
     return build(
         t.race_log, t.rider_entries, t.forecasts, t.venues, t.banks, cards=(races, riders),
         scoring_dates=races.select("race_date"),
@@ -525,7 +527,7 @@ def recommend_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.plans.recommend import recommend
 
     feats = _features(spark, tables_dir, DEFAULT_FROM_DATE).riders
-    return recommend(feats, RaceViews(spark, tables_dir).t.bet_rules).ledger
+    return recommend(feats, RaceViews.of(spark, tables_dir).t.bet_rules).ledger
 
 
 def daily_race_run(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
@@ -533,7 +535,7 @@ def daily_race_run(spark: SparkSession, tables_dir: str, run_date=None) -> DataF
     from banklap.plans.daily import daily_run
     from banklap.session import work_path
 
-    v = RaceViews(spark, tables_dir)
+    v = RaceViews.of(spark, tables_dir)
     return daily_run(spark, v.t, work_path(spark, "daily"), run_date).report
 
 
@@ -544,7 +546,7 @@ def append_tickets_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.session import work_path
     from banklap.sources.ledger_io import append_tickets_once as append
 
-    batch = RaceViews(spark, tables_dir).t.ledger
+    batch = RaceViews.of(spark, tables_dir).t.ledger
     path = work_path(spark, "ledger")
     append(spark, batch, path)
     stored = append(spark, batch, path)
@@ -560,7 +562,7 @@ def ingest_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.streaming import ingest_results
 
     root = work_path(spark, "results-stream")
-    t = RaceViews(spark, tables_dir).t
+    t = RaceViews.of(spark, tables_dir).t
     ingest_results(spark, table_path(tables_dir, "race_log"), f"{root}/history", f"{root}/checkpoint",
                    ledger=t.ledger, settled_path=f"{root}/settled")
     return spark.read.parquet(f"{root}/history").select(
@@ -586,7 +588,7 @@ def ledger_settle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from banklap.streaming import ingest_results
 
     root = work_path(spark, "settle-stream")
-    ledger = RaceViews(spark, tables_dir).t.ledger
+    ledger = RaceViews.of(spark, tables_dir).t.ledger
     ingest_results(spark, table_path(tables_dir, "race_log"), f"{root}/history", f"{root}/checkpoint",
                    ledger=ledger, settled_path=f"{root}/settled")
     return settled_from_stream(spark, ledger, f"{root}/settled").select(

@@ -21,7 +21,22 @@ from banklap.operators import riders as RD
 from banklap.operators import tickets as T
 from banklap.operators import weather as W
 from banklap.session import materialize
-from banklap.sources.tables import Tables
+from banklap.sources.tables import TABLES, Tables, table_path
+
+_SHARED: dict[tuple, "RaceViews"] = {}
+
+
+def table_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Size and modification time of every stored table under ``tables_dir``."""
+    sc = spark.sparkContext
+    out = []
+    for name in TABLES:
+        path = sc._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            out.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
 
 
 class RaceViews:
@@ -31,6 +46,22 @@ class RaceViews:
         self.spark = spark
         self.t = Tables(spark, tables_dir)
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables_dir: str) -> "RaceViews":
+        """The views of a table folder, shared by the jobs of one session.
+
+        Several reports over the same snapshot then read one checkpointed copy
+        of current history. The views are rebuilt when any stored table's size
+        or modification time changes, so a job never reads a stale snapshot.
+        """
+        key = (id(spark.sparkContext), tables_dir.rstrip("/"), table_fingerprint(spark, tables_dir))
+        views = _SHARED.get(key)
+        if views is None:
+            for old in [k for k in _SHARED if k[:2] == key[:2]]:
+                del _SHARED[old]
+            views = _SHARED[key] = cls(spark, tables_dir)
+        return views
+
     @cached_property
     def races(self) -> DataFrame:
         """Current races (newest ingest per race_id) with round, race_type and segment."""
@@ -78,6 +109,22 @@ class RaceViews:
     def starts_with_previous(self) -> DataFrame:
         return RD.previous_start(self.riders)
 
+    @cached_property
+    def features(self):
+        """The feature table of stored history (every date), with its category dictionary."""
+        from banklap.plans.features import build_features
+
+        t = self.t
+        return build_features(t.race_log, t.rider_entries, t.forecasts, t.venues, t.banks)
+
+    @cached_property
+    def ingested(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Archived card and result pages as (races, riders, rejects), checkpointed."""
+        from banklap.plans.ingest import ingest_race_pages
+
+        races, riders, rejects = ingest_race_pages(self.t.web_pages)
+        return materialize(races), materialize(riders), rejects
+
     def eligible(self, gate: bool = True, from_date=None) -> DataFrame:
         return T.eligible_races(self.gated if gate else self.ungated, None, from_date)
 
