@@ -67,7 +67,8 @@ def assemble_races(pages: PageSet) -> tuple[DataFrame, DataFrame]:
     """
     headers = X.extract_headers(pages.cards)
     formations = X.extract_formations(pages.cards)
-    entrants = X.extract_entrants(pages.cards)
+    # Rider rows feed the rider count, the recent times and the rider table.
+    entrants = materialize(X.extract_entrants(pages.cards))
     times = X.extract_recent_times(pages.cards, entrants)
     results = pages.results.select("race_code", F.col("fetched_at").alias("_result_at"))
     conditions = X.extract_conditions(pages.results)
@@ -105,6 +106,7 @@ def assemble_races(pages: PageSet) -> tuple[DataFrame, DataFrame]:
         F.coalesce("car_count", F.lit(0)).alias("car_count"),
         F.col("_result_at").isNotNull().alias("has_result"),
     )
+    race = materialize(race)
     keys = race.select("race_code", "race_id", "race_date", "place_code", "ingest_seq")
     riders = (
         entrants.join(times, ["race_code", "car_num"], "left")
