@@ -1,7 +1,7 @@
 """Reduce raw HTML pages to the few structures the extraction rules read.
 
 Parsing HTML is the one step that needs Python: each page is parsed once by
-:func:`parse_html` inside ``mapInPandas`` (Arrow batches),
+:func:`parse_html` inside ``mapInArrow`` (Arrow batches),
 and reduced to plain columns: cleaned title and visible text, link targets,
 tables as rows of cell texts, the formation spans, the weather line and the
 refund items. The extraction rules then run as native Spark expressions.
@@ -11,10 +11,6 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from typing import Iterator
-
-import pandas as pd
-
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -249,22 +245,29 @@ def reduce_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Add the reduced structure to each page; ``keep`` lists the columns carried through.
 
     ``pages`` must have an ``html`` column. The raw HTML is dropped after
-    parsing, so later stages move only the small reduced columns.
+    parsing, so later stages move only the small reduced columns. The stage
+    runs in ``mapInArrow``: the nested reduced structures are built as Arrow
+    arrays directly, without a detour through pandas objects.
     """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
     from banklap.session import ship_package
 
     ship_package(pages.sparkSession)
     in_cols = list(dict.fromkeys([*keep, "html"]))
     fields = [f for f in pages.select(*in_cols).schema.fields if f.name in keep]
     schema = T.StructType(fields + REDUCED_FIELDS)
+    arrow_schema = to_arrow_schema(schema)
     names = [f.name for f in REDUCED_FIELDS]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            reduced = [reduce_page(h) for h in pdf["html"]]
-            out = pdf[keep].copy()
-            for n in names:
-                out[n] = [r[n] for r in reduced]
-            yield out
+    def run(batches):
+        for rb in batches:
+            reduced = [reduce_page(h) for h in rb.column("html").to_pylist()]
+            arrays = [rb.column(k) for k in keep]
+            arrays += [
+                pa.array([r[n] for r in reduced], type=arrow_schema.field(n).type) for n in names
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return pages.select(*in_cols).mapInPandas(run, schema)
+    return pages.select(*in_cols).mapInArrow(run, schema)
