@@ -30,6 +30,7 @@ from banklap.operators import history as H
 from banklap.operators import races as R
 from banklap.operators import riders as RD
 from banklap.operators import weather as W
+from banklap.operators.schema import conform_schema
 from banklap.session import materialize
 
 RACE_FEATURES = [
@@ -57,12 +58,13 @@ class Features:
 
 
 def unite_logs(race_log: DataFrame, rider_entries: DataFrame, cards: tuple[DataFrame, DataFrame] | None):
-    """Stored logs plus newly ingested cards, by column name (missing columns null-filled)."""
+    """Stored logs plus newly ingested cards, the cards aligned to the stored schemas
+    (missing columns null, extra columns dropped, stored types and order)."""
     if cards is None:
         return race_log, rider_entries
     card_races, card_riders = cards
-    races = race_log.unionByName(card_races.select(*H.RACE_COLUMNS), allowMissingColumns=True)
-    riders = rider_entries.unionByName(card_riders.select(*H.RIDER_COLUMNS), allowMissingColumns=True)
+    races = race_log.unionByName(conform_schema(card_races, race_log.schema))
+    riders = rider_entries.unionByName(conform_schema(card_riders, rider_entries.schema))
     return races, riders
 
 

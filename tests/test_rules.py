@@ -205,3 +205,24 @@ def test_quarantine_splits_all_rows(spark):
     real = entries.filter("existence = 1")
     assert clean.join(bad.select(*keys).distinct(), keys, "left_anti").count() == clean.count()
     assert clean.count() + real.join(bad.select(*keys).distinct(), keys, "left_semi").count() == real.count()
+
+
+def test_coerce_and_conform(spark):
+    from pyspark.sql import types as TT
+
+    from banklap.operators.schema import FEATURE_DEFAULTS, coerce_columns, conform_schema
+
+    # Made-up wide-file text: a bad date, a float-looking integer, 'nan' and a missing distance.
+    df = spark.createDataFrame([("2024-01-05", "3.0", "nan", "", "x")], "date string, place_code string, wind_speed string, distance string, extra string")
+    typed = coerce_columns(
+        df,
+        {"date": TT.DateType(), "place_code": TT.IntegerType(), "wind_speed": TT.DoubleType(), "distance": TT.IntegerType()},
+        FEATURE_DEFAULTS,
+    ).first()
+    assert (typed.date, typed.place_code, typed.wind_speed, typed.distance) == (dt.date(2024, 1, 5), 3, 0.0, 2025)
+    bad = coerce_columns(spark.createDataFrame([("2024-13-40",)], "date string"), {"date": TT.DateType()}).first()
+    assert bad.date is None
+
+    target = TT.StructType([TT.StructField("race_id", TT.StringType()), TT.StructField("race_num", TT.IntegerType())])
+    aligned = conform_schema(spark.createDataFrame([("12", "a")], "race_num string, other string"), target)
+    assert aligned.columns == ["race_id", "race_num"] and aligned.first() == (None, 12)
