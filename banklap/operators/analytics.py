@@ -135,7 +135,9 @@ def late_ingest_report(race_log: DataFrame) -> DataFrame:
     rows that exactly repeat an earlier row.
     """
     cols = race_log.columns
-    lag = F.datediff(F.to_date("ingested_at"), F.col("race_date"))
+    # The UTC calendar date of the ingest, whatever the session time zone.
+    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int"))
+    lag = F.datediff(utc_date, F.col("race_date"))
     bucket = F.when(lag <= 1, "0-1").when(lag <= 7, "2-7").when(lag <= 30, "8-30").otherwise("31+")
     copies = race_log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     corrected = race_log.groupBy("race_id").agg((F.countDistinct("ingest_seq") > 1).alias("_corrected"))
