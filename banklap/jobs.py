@@ -32,15 +32,18 @@ V13_RULES = (1, 2, 3)
 # --- history -----------------------------------------------------------------
 
 def current_rider_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real rider starts of the newest ingest of each race, with a numeric rank (1-9, 0 no result, 99 otherwise)."""
     v = RaceViews.of(spark, tables_dir)
     return H.current_rider_entries(v.t.race_log, v.t.rider_entries)
 
 
 def classify_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round, race type and segment of each current race, by ordered keyword rules on the title and start time."""
     return RaceViews.of(spark, tables_dir).races.select("race_id", "round", "race_type", "segment")
 
 
 def enrich_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank length, straight length, prefecture and imputed distance of each current race."""
     v = RaceViews.of(spark, tables_dir)
     return R.enrich_races(v.races, v.t.venues, v.t.banks).select(
         "race_id", "bank_length", "straight_length", "prefecture", "distance"
@@ -48,10 +51,12 @@ def enrich_races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meeting_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meetings rebuilt from race codes: venue, meeting start, days raced and races held."""
     return R.meeting_calendar(RaceViews.of(spark, tables_dir).races)
 
 
 def pending_dates(spark: SparkSession, tables_dir: str, run_date=DEFAULT_PENDING_RUN_DATE) -> DataFrame:
+    """Race dates still to ingest: the day after the latest stored date through ``run_date``."""
     v = RaceViews.of(spark, tables_dir)
     return H.pending_dates(v.t.race_log.select("race_date"), run_date)
 
@@ -59,53 +64,63 @@ def pending_dates(spark: SparkSession, tables_dir: str, run_date=DEFAULT_PENDING
 # --- weather -----------------------------------------------------------------
 
 def forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest forecast per venue and race day, one row per hour, winds in m/s, weather in four classes."""
     return RaceViews.of(spark, tables_dir).hourly
 
 
 def gate_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast found, stability and the gated wind speed and weather code of each current race."""
     return RaceViews.of(spark, tables_dir).gated.select(
         "race_id", "has_forecast", "is_weather_stable", "wind_speed", "weather_code"
     )
 
 
 def forecast_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races with a forecast per venue and month, and the share whose two wind forecasts disagree."""
     return W.forecast_disagreement(RaceViews.of(spark, tables_dir).gated)
 
 
 # --- rider features ------------------------------------------------------------
 
 def previous_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each start's previous start of the same rider name: date, venue, rank and days since."""
     return RaceViews.of(spark, tables_dir).starts_with_previous.select(
         "race_id", "car_num", "name", "prev_date", "prev_place_code", "prev_rank", "days_since_last"
     )
 
 
 def series_form(spark: SparkSession, tables_dir: str, mask_same_day: bool = False) -> DataFrame:
+    """Rank of the previous start when it was in the same series (same venue, at most three days back), else 99."""
     v = RaceViews.of(spark, tables_dir)
     return RD.series_form(v.starts_with_previous, mask_same_day).select("race_id", "car_num", "series_prev_rank")
 
 
 def score_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score standardised within each race by the population deviation; equal scores give 0."""
     return RD.score_zscore(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "score_z")
 
 
 def explode_formations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line number, position in line and leader flag of each rider from the race's formation text."""
     return RaceViews.of(spark, tables_dir).riders_with_lines.select(
         "race_id", "car_num", "line_group", "line_pos", "is_leader"
     )
 
 
 def line_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score of each rider's predicted line; riders outside a line keep their own score."""
     return RD.line_strength(RaceViews.of(spark, tables_dir).riders_with_lines).select(
         "race_id", "car_num", "line_score_mean"
     )
 
 
 def mean_recent_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the recent times listed for each rider, 11.8 when none."""
     return RD.mean_recent_time(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "avg_3furlong")
 
 
 def rider_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine-rider race flag, bank length times escape count, and home-prefecture flag per rider."""
     v = RaceViews.of(spark, tables_dir)
     enriched = R.enrich_races(v.races, v.t.venues, v.t.banks).select("race_id", "bank_length", "prefecture")
     return RD.rider_interactions(v.riders.join(enriched, "race_id")).select(
@@ -114,6 +129,7 @@ def rider_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class, leg and prefecture codes from per-slot dictionaries sorted by code point; -1 when missing."""
     encoded, _ = RD.encode_categories(RaceViews.of(spark, tables_dir).riders)
     return encoded.select("race_id", "car_num", "class_code", "leg_code", "area_code")
 
@@ -121,82 +137,99 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- analytics -----------------------------------------------------------------
 
 def rider_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, wins, top-two and top-three finishes and mean score per rider name and year."""
     return A.rider_career_stats(RaceViews.of(spark, tables_dir).riders)
 
 
 def favourite_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the highest-scored rider wins, per segment and field size."""
     v = RaceViews.of(spark, tables_dir)
     return A.favourite_win_rate(v.races, v.riders)
 
 
 def line_position_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, wins and top-two finishes by predicted position in line (99 = no line)."""
     v = RaceViews.of(spark, tables_dir)
     return A.line_position_win_rate(v.riders_with_lines, v.races)
 
 
 def leader_win_rate_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate of line leaders and other riders by observed weather and wind band."""
     v = RaceViews.of(spark, tables_dir)
     return A.leader_win_rate_by_weather(v.riders_with_lines, v.races)
 
 
 def venue_payout_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races with results and exacta and quinella payout profile per venue and year."""
     return A.venue_payout_stats(RaceViews.of(spark, tables_dir).races)
 
 
 def top_payouts_per_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three highest exacta payouts of each venue and year."""
     return A.top_payouts_per_venue(RaceViews.of(spark, tables_dir).races)
 
 
 def rest_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, wins and win rate by days of rest since the previous start."""
     v = RaceViews.of(spark, tables_dir)
     return A.rest_day_profile(v.starts_with_previous, v.races)
 
 
 def status_mark_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Falls, withdrawals, disqualifications and accidents per rider name, with all starts."""
     return A.status_mark_counts(RaceViews.of(spark, tables_dir).riders)
 
 
 def late_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late race rows arrived, and how many races were corrected or rows replayed, per lag bucket."""
     return A.late_ingest_report(RaceViews.of(spark, tables_dir).t.race_log)
 
 
 def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches, errors, distinct and refetched URLs and empty bodies per race day and page kind."""
     return A.page_fetch_health(RaceViews.of(spark, tables_dir).t.web_pages)
 
 
 def approx_payout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of exacta payouts per segment."""
     return A.approx_payout_quantiles(RaceViews.of(spark, tables_dir).races)
 
 
 def approx_distinct_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct rider names per venue and year."""
     return A.approx_distinct_riders(RaceViews.of(spark, tables_dir).riders)
 
 
 # --- tickets -----------------------------------------------------------------------
 
 def eligible_races(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FROM_DATE) -> DataFrame:
+    """Races that can be scored: on or after ``from_date``, stable weather, two riders, a modelled segment."""
     return RaceViews.of(spark, tables_dir).eligible(True, from_date).select("race_id", "segment", "family", "car_count")
 
 
 def ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ordered pair of different riders of each eligible race."""
     v = RaceViews.of(spark, tables_dir)
     riders = v.riders.join(v.eligible(True, DEFAULT_FROM_DATE).select("race_id"), "race_id", "left_semi")
     return T.ordered_pairs(riders).select("race_id", "car_a", "car_b")
 
 
 def unordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quinella pairs (lower car first) of each eligible women's race."""
     v = RaceViews.of(spark, tables_dir)
     p3 = v.eligible(True, DEFAULT_FROM_DATE).filter(F.col("segment") == "P3").select("race_id")
     return T.unordered_pairs(v.riders.join(p3, "race_id", "left_semi")).select("race_id", "car_a", "car_b", "is_2f")
 
 
 def harville_exacta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harville exacta probability of each ordered pair of V13 races from the stand-in win probabilities."""
     v = RaceViews.of(spark, tables_dir)
     scored = v.scored_riders(v.eligible(True, DEFAULT_FROM_DATE))
     return T.v13_candidates(scored.filter(F.col("family") == "V13")).select("race_id", "car_a", "car_b", "probability")
 
 
 def placing_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exacta and quinella probabilities of V15 pairs from stand-in first- and second-place probabilities."""
     v = RaceViews.of(spark, tables_dir)
     scored = v.scored_riders(v.eligible(True, DEFAULT_FROM_DATE))
     return T.v15_candidates(scored.filter(F.col("family") == "V15")).select(
@@ -205,18 +238,21 @@ def placing_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted odds and expected value of every candidate ticket (stand-in models)."""
     return RaceViews.of(spark, tables_dir).candidates(True, DEFAULT_FROM_DATE).select(
         "race_id", "bet_type", "car_a", "car_b", "probability", "pred_odds", "ev"
     )
 
 
 def select_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates matching a rule by segment, bet type, odds band and minimum expected value."""
     return RaceViews.of(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE).select(
         "race_id", "bet_type", "car_a", "car_b", "rule_id", "stake", "pred_odds", "ev"
     )
 
 
 def ticket_export_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected tickets as ledger rows with combination text and display strings."""
     tickets = RaceViews.of(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE)
     return T.ticket_export_format(tickets).select(
         "race_id", "rule_id", "combo", "date_text", "bet_label", "prob_text", "odds_text", "ev_text"
@@ -230,6 +266,7 @@ def _backtest_tickets(v: RaceViews) -> DataFrame:
 
 
 def exacta_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """V13 exacta tickets of rules 1-3 over all history without the weather gate, settled against history."""
     v = RaceViews.of(spark, tables_dir)
     settled = _backtest_tickets(v).filter(F.col("rule_id").isin(*V13_RULES) & (F.col("bet_type") == "2T"))
     return settled.select("race_id", "car_a", "car_b", "rule_id", "stake", "is_hit", "payout")
@@ -241,10 +278,12 @@ def ev_band_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_rule_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, hits, stake, return and ROI per rule and year over all history, settled."""
     return P.backtest_rule_returns(_backtest_tickets(RaceViews.of(spark, tables_dir)))
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected tickets and the highest expected value over all candidates per race day."""
     v = RaceViews.of(spark, tables_dir)
     eligible = v.eligible(True, DEFAULT_FROM_DATE)
     cands = v.candidates(True, DEFAULT_FROM_DATE)
@@ -252,6 +291,7 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def race_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict per race: unstable weather, too few riders, buy with its tickets, or not met."""
     v = RaceViews.of(spark, tables_dir)
     return P.race_verdicts(v.gated, v.riders, v.tickets(True, DEFAULT_FROM_DATE)).select(
         "race_id", "category", "is_modelled", "tickets"
@@ -259,12 +299,14 @@ def race_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verdict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts ordered by date, venue and race number, with the venue's race count that day."""
     v = RaceViews.of(spark, tables_dir)
     verdicts = P.race_verdicts(v.gated, v.riders, v.tickets(True, DEFAULT_FROM_DATE))
     return P.verdict_report(verdicts).select("race_date", "place_name", "race_num", "category", "venue_races")
 
 
 def ticket_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One message text per race day: tickets grouped by venue and race, or a fixed no-ticket text."""
     v = RaceViews.of(spark, tables_dir)
     days = v.eligible(True, DEFAULT_FROM_DATE).select("race_date").distinct()
     tickets = T.ticket_export_format(v.tickets(True, DEFAULT_FROM_DATE))
@@ -293,11 +335,15 @@ def settle_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_returns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, open tickets, hits, stake and profit of the settled ledger per rule and month."""
     v = RaceViews.of(spark, tables_dir)
     return P.ledger_returns_by_month(S.settle_ledger(v.t.ledger, v.races))
 
 
-def read_ledger_dates(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_RUN_DATE) -> DataFrame:
+def read_ledger_dates(
+    spark: SparkSession, tables_dir: str, from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Ledger rows of a date range as stored, repeated rows kept."""
     from banklap.sources.ledger_io import ledger_between
 
     ledger = RaceViews.of(spark, tables_dir).t.ledger
@@ -309,6 +355,7 @@ def read_ledger_dates(spark: SparkSession, tables_dir: str, from_date=DEFAULT_FR
 # --- page extraction ---------------------------------------------------------------------
 
 def _pages(spark: SparkSession, tables_dir: str, kinds=("index", "card", "result")):
+    """Usable archived pages of the given kinds, reduced once."""
     from banklap.plans.ingest import PageSet
 
     return PageSet.from_web_pages(RaceViews.of(spark, tables_dir).t.web_pages, kinds)
@@ -325,30 +372,35 @@ def archived_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discover_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race codes linked from index pages whose date from the code equals the page's date."""
     from banklap.operators.extract import discover_races as discover
 
     return discover(_pages(spark, tables_dir, ("index",)).index)
 
 
 def extract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, venue, venue code, race number, distance and start time of each race card."""
     from banklap.operators.extract import extract_headers as headers
 
     return headers(_pages(spark, tables_dir, ("card",)).cards).drop("url", "race_date")
 
 
 def extract_formations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted line formation of each race card as text such as '← 1 3 | 2 4'."""
     from banklap.operators.extract import extract_formations as formations
 
     return formations(_pages(spark, tables_dir, ("card",)).cards)
 
 
 def extract_entrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rider rows of each race card: car, name, prefecture, age, term and card statistics."""
     from banklap.operators.extract import extract_entrants as entrants
 
     return entrants(_pages(spark, tables_dir, ("card",)).cards)
 
 
 def extract_recent_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent race times of each carded rider as text '(11.5) (12.0)'."""
     from banklap.operators.extract import extract_entrants as entrants
     from banklap.operators.extract import extract_recent_times as times
 
@@ -357,24 +409,28 @@ def extract_recent_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed weather and wind speed of each result page."""
     from banklap.operators.extract import extract_conditions as conditions
 
     return conditions(_pages(spark, tables_dir, ("result",)).results)
 
 
 def extract_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exacta, quinella and trifecta payouts, trifecta popularity and winning combinations per result page."""
     from banklap.operators.extract import extract_payouts as payouts
 
     return payouts(_pages(spark, tables_dir, ("result",)).results)
 
 
 def extract_finish_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finishing rank or status mark per car from each result page."""
     from banklap.operators.extract import extract_finish_order as finish
 
     return finish(_pages(spark, tables_dir, ("result",)).results)
 
 
 def assemble_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card and result data joined per race: race_id, rider count and whether a result exists."""
     from banklap.plans.ingest import assemble_races as assemble
 
     races, _ = assemble(_pages(spark, tables_dir, ("card", "result")))
@@ -550,7 +606,9 @@ def append_tickets_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "ledger")
     append(spark, batch, path)
     stored = append(spark, batch, path)
-    return stored.select("race_id", "bet_type", "combo", "rule_id", "race_date", "probability", "pred_odds", "ev", "stake")
+    return stored.select(
+        "race_id", "bet_type", "combo", "rule_id", "race_date", "probability", "pred_odds", "ev", "stake"
+    )
 
 
 # --- streaming ---------------------------------------------------------------------------------------
@@ -577,7 +635,11 @@ def settled_from_stream(spark: SparkSession, ledger: DataFrame, settled_path: st
     tickets = S.distinct_tickets(ledger).drop(*S.SETTLEMENT_COLUMNS)
     state = read_settled(spark, settled_path)
     if state is None:
-        return S.settle(tickets, spark.createDataFrame([], "race_id string, win_combo_2tan string, win_combo_2fuku string, payout_2tan_yen bigint, payout_2fuku_yen bigint"))
+        no_results = spark.createDataFrame(
+            [], "race_id string, win_combo_2tan string, win_combo_2fuku string, payout_2tan_yen bigint, "
+            "payout_2fuku_yen bigint",
+        )
+        return S.settle(tickets, no_results)
     return tickets.join(state.select(*S.TICKET_KEY, *S.SETTLEMENT_COLUMNS), S.TICKET_KEY, "left")
 
 
