@@ -438,8 +438,17 @@ def assemble_races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_race_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived pages to typed races (with rider count and result flag), ready to upsert into history."""
-    races, _, _ = RaceViews.of(spark, tables_dir).ingested
+    """Archived pages to typed races (with rider count and result flag), ready to upsert into history.
+
+    The rider rows and the rejects (failed fetches, cards without title or
+    riders) are written next to each other in a new folder.
+    """
+    from banklap.session import work_path
+
+    races, riders, rejects = RaceViews.of(spark, tables_dir).ingested
+    root = work_path(spark, "ingest")
+    riders.write.parquet(f"{root}/riders")
+    rejects.write.parquet(f"{root}/rejects")
     return races
 
 

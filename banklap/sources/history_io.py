@@ -138,11 +138,17 @@ def write_history_csv(wide: DataFrame, path: str) -> None:
 def read_history_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read a wide history CSV (UTF-8 with BOM, header) into typed (races, riders).
 
-    Every column is read as text and typed once with lenient casts. Slot
+    A missing path gives empty tables. Every column is read as text and typed
+    once with lenient casts. Slot
     blocks with existence 1 become rider rows; files without ``race_id``
     (older history) get it derived from date, venue and race number.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+    if not fs.exists(spark, path):
+        # No file yet: the wide file's columns, all text, and no rows.
+        empty = T.StructType([T.StructField(c, T.StringType()) for c in wide_columns()])
+        raw = spark.createDataFrame([], empty)
+    else:
+        raw = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     if "race_id" not in raw.columns:
         raw = raw.withColumn("race_id", F.concat_ws("_", F.col("date"), F.col("place_name"), F.col("race_num")))

@@ -226,3 +226,11 @@ def test_coerce_and_conform(spark):
     target = TT.StructType([TT.StructField("race_id", TT.StringType()), TT.StructField("race_num", TT.IntegerType())])
     aligned = conform_schema(spark.createDataFrame([("12", "a")], "race_num string, other string"), target)
     assert aligned.columns == ["race_id", "race_num"] and aligned.first() == (None, 12)
+
+
+def test_missing_history_file_reads_empty(spark, scratch):
+    from banklap.sources.history_io import read_history_csv
+
+    races, riders = read_history_csv(spark, str(scratch / "no-such-history"))
+    assert races.count() == 0 and riders.count() == 0
+    assert "race_id" in races.columns and "car_num" in riders.columns
