@@ -18,7 +18,7 @@ from banklap.functions import columns as C
 SERIES_MAX_GAP_DAYS = 3
 
 
-def previous_start(riders: DataFrame, rider_key: str = "name") -> DataFrame:
+def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFrame | None = None) -> DataFrame:
     """Add the same rider's previous start: prev_date, prev_place_code, prev_rank, days_since_last.
 
     Starts of a rider are ordered by race_date, car_num, race_id. A first start
@@ -29,14 +29,22 @@ def previous_start(riders: DataFrame, rider_key: str = "name") -> DataFrame:
     each day. The last start of each rider-day comes from an aggregate with
     map-side combine, and the previous day's last start from a window over
     those summary rows (one per rider and day), which is then joined back.
+
+    ``history`` (default: ``riders``) holds the starts whose earlier days are
+    looked up. Passing all starts as ``history`` and only some days' starts as
+    ``riders`` (every start of those days) scores just those days: the wide
+    rows of the other days are never shuffled, only five narrow columns of
+    them are summarised per rider and day.
     """
-    starts = riders.withColumn("_rank_code", C.rank_code("rank"))
     info = F.struct(
         F.col("race_date").alias("d"), F.col("place_code").alias("p"), F.col("_rank_code").alias("r")
     )
     day = Window.partitionBy(rider_key, "race_date").orderBy("car_num", "race_id")
-    in_day = starts.withColumn("_prev_in_day", F.lag(info).over(day))
-    days = starts.groupBy(F.col(rider_key).alias("_k"), F.col("race_date").alias("_d")).agg(
+    in_day = riders.withColumn("_rank_code", C.rank_code("rank")).withColumn("_prev_in_day", F.lag(info).over(day))
+    source = (riders if history is None else history).select(
+        rider_key, "race_date", "place_code", "car_num", "race_id", C.rank_code("rank").alias("_rank_code")
+    )
+    days = source.groupBy(F.col(rider_key).alias("_k"), F.col("race_date").alias("_d")).agg(
         F.max_by(info, F.struct("car_num", "race_id")).alias("_day_last")
     )
     prev_day = days.select(

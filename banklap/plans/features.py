@@ -13,8 +13,10 @@ Plan shape, chosen for scale:
 4. Category dictionaries are fitted on every current rider before the date
    cut, so codes do not depend on which days are scored, and joined by
    broadcast: their size is bounded by the distinct values per slot.
-5. The cut to the scoring dates comes last, because a rider's previous
-   start may lie before the first scored day.
+5. With scoring dates, only the races and riders of those days get race
+   and per-race features; earlier days are read only as a narrow per-rider,
+   per-day summary for the previous-start lookup, so a daily run does not
+   shuffle the wide rows of the whole history.
 """
 
 from __future__ import annotations
@@ -99,10 +101,18 @@ def build_features(
     race_rows, rider_rows = unite_logs(race_log, rider_entries, cards)
     races = materialize(H.current_races(race_rows))
     riders = materialize(H.current_riders(race_rows, rider_rows, races))
-    race_cols = race_features(races, forecasts, venues, banks).select(*RACE_FEATURES)
+
+    # With scoring dates, race and per-race features are built for those days
+    # only; other days enter only through the narrow previous-start summary.
+    scored_races, scored_riders = races, riders
+    if scoring_dates is not None:
+        days = bounded_broadcast(scoring_dates.select("race_date").distinct())
+        scored_races = races.join(days, "race_date", "left_semi")
+        scored_riders = riders.join(days, "race_date", "left_semi")
+    race_cols = race_features(scored_races, forecasts, venues, banks).select(*RACE_FEATURES)
 
     # Per-race windows while riders are partitioned by race_id.
-    joined = riders.select("race_id", "race_date", "place_code", *[c for c in RIDER_FEATURES]).join(
+    joined = scored_riders.select("race_id", "race_date", "place_code", *[c for c in RIDER_FEATURES]).join(
         race_cols.drop("race_date", "place_code"), "race_id"
     )
     per_race = RD.rider_interactions(joined)
@@ -110,7 +120,8 @@ def build_features(
     per_race = RD.score_zscore(RD.mean_recent_time(per_race))
 
     # Rider history by name.
-    with_prev = RD.series_form(RD.previous_start(per_race), mask_same_day=mask_same_day)
+    history = riders if scoring_dates is not None else None
+    with_prev = RD.series_form(RD.previous_start(per_race, history=history), mask_same_day=mask_same_day)
 
     if dictionary is None:
         dictionary = materialize(RD.fit_category_dictionary(riders))
@@ -119,8 +130,6 @@ def build_features(
     cut = encoded
     if from_date is not None:
         cut = cut.filter(F.col("race_date") >= F.lit(from_date).cast("date"))
-    if scoring_dates is not None:
-        cut = cut.join(scoring_dates.select("race_date").distinct(), "race_date", "left_semi")
     cols = [c for c in RACE_FEATURES if c != "race_id"] + [c for c in RIDER_FEATURES if c != "car_num"]
     out = cut.select("race_id", "car_num", *cols, *DERIVED_FEATURES).withColumn("family", C.family("segment"))
     return Features(materialize(out), dictionary)

@@ -234,3 +234,16 @@ def test_missing_history_file_reads_empty(spark, scratch):
     races, riders = read_history_csv(spark, str(scratch / "no-such-history"))
     assert races.count() == 0 and riders.count() == 0
     assert "race_id" in races.columns and "car_num" in riders.columns
+
+
+def test_features_for_some_days_equal_full_table(spark):
+    from banklap.plans.features import build_features
+
+    t = {n: spark.read.parquet(str(SF / f"{n}.parquet")) for n in ("race_log", "rider_entries", "forecasts", "venues", "banks")}
+    args = (t["race_log"], t["rider_entries"], t["forecasts"], t["venues"], t["banks"])
+    full = build_features(*args)
+    days = full.riders.select("race_date").distinct().orderBy("race_date").limit(3)
+    some = build_features(*args, scoring_dates=days, dictionary=full.dictionary).riders
+    want = full.riders.join(days, "race_date", "left_semi")
+    assert some.count() > 0
+    assert not diff(some.select(*want.columns).collect(), want.collect())
