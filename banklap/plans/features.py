@@ -88,6 +88,7 @@ def build_features(
     scoring_dates: DataFrame | None = None,
     dictionary: DataFrame | None = None,
     mask_same_day: bool = True,
+    current: tuple[DataFrame, DataFrame] | None = None,
 ) -> Features:
     """Build the feature table and cut it to the scoring dates.
 
@@ -97,10 +98,15 @@ def build_features(
     with a ``race_date`` column) keeps races of those dates. ``dictionary``
     reuses category codes fitted earlier. ``mask_same_day`` hides the rank of
     a same-day earlier start, as a card scored before racing would see it.
+    ``current`` gives (races, riders) already reduced to the newest ingest,
+    such as stored history tables; the logs and cards are then not read.
     """
-    race_rows, rider_rows = unite_logs(race_log, rider_entries, cards)
-    races = materialize(H.current_races(race_rows))
-    riders = materialize(H.current_riders(race_rows, rider_rows, races))
+    if current is not None:
+        races, riders = current
+    else:
+        race_rows, rider_rows = unite_logs(race_log, rider_entries, cards)
+        races = materialize(H.current_races(race_rows))
+        riders = materialize(H.current_riders(race_rows, rider_rows, races))
 
     # With scoring dates, race and per-race features are built for those days
     # only; other days enter only through the narrow previous-start summary.

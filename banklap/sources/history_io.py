@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from banklap.operators.history import RACE_COLUMNS
+from banklap.operators.history import RACE_COLUMNS, RIDER_COLUMNS, keep_latest
 from banklap.sources import fs
-from banklap.sources.state import merge_latest, read_state
+from banklap.sources.state import merge_latest, read_state, replace_groups
 
 
 def upsert_history_table(spark: SparkSession, batch: DataFrame, path: str, run_date=None) -> DataFrame:
@@ -42,6 +42,36 @@ def upsert_history_table(spark: SparkSession, batch: DataFrame, path: str, run_d
     return out.select(*RACE_COLUMNS)
 
 
+def upsert_current_riders(
+    spark: SparkSession, history: DataFrame, batch_races: DataFrame, batch_riders: DataFrame, path: str
+) -> DataFrame:
+    """Keep the table at ``path`` equal to the real riders of each stored race's newest ingest.
+
+    ``history`` is the race history after its upsert. For every race whose
+    stored ingest came in ``batch_races``, its riders in ``batch_riders``
+    replace all earlier riders of that race (a car missing from the newer
+    ingest disappears). Only the months of those races are rewritten, so a
+    daily run costs what its new days cost.
+    """
+    winners = batch_races.select("race_id", "ingest_seq", "race_date").join(
+        history.select("race_id", "ingest_seq"), ["race_id", "ingest_seq"], "left_semi"
+    )
+    seq = winners.select("race_id", F.col("ingest_seq").alias("_current_seq"))
+    rows = (
+        batch_riders.filter(F.col("existence") == 1)
+        .join(seq, "race_id")
+        .filter((F.col("ingest_seq") - F.col("_current_seq")) == 0)
+        .drop("_current_seq")
+        .select(*RIDER_COLUMNS)
+    )
+    rows = keep_latest(rows, ["race_id", "car_num"], [F.col("ingest_seq").desc()])
+    month = F.date_format("race_date", "yyyy-MM")
+    out = replace_groups(spark, path, rows, winners, "race_id", month)
+    if out is None:
+        return spark.createDataFrame([], batch_riders.select(*RIDER_COLUMNS).schema)
+    return out.select(*RIDER_COLUMNS)
+
+
 def publish_history(spark: SparkSession, races: DataFrame, root: str, min_rows: int = 1) -> DataFrame:
     """Publish ``races`` as a new version under ``root`` unless it is implausibly small.
 

@@ -78,3 +78,41 @@ def read_state(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path).drop(PART)
     except AnalysisException:
         return None
+
+
+def replace_groups(
+    spark: SparkSession, path: str, rows: DataFrame, groups: DataFrame, group: str, partition: Column
+) -> DataFrame:
+    """Replace every stored row of the given groups by the rows given for them.
+
+    Used where a group (all riders of one race) is replaced as a whole by a
+    newer version: rows missing from the newer version disappear, and a group
+    with no new rows is emptied. ``groups`` lists the groups to replace with
+    the columns ``partition`` needs; ``partition`` must be a function of the
+    group. Only the partitions the groups live in are read and rewritten.
+    Returns a read of the stored table, or None when nothing was ever stored.
+    """
+    touched = groups.select(group, partition.alias(PART)).distinct()
+    if touched.isEmpty():
+        return read_state(spark, path)
+    new = rows.withColumn(PART, partition)
+    if read_state(spark, path) is None:
+        new.write.mode("append").partitionBy(PART).parquet(path)
+        return read_state(spark, path)
+    stored = spark.read.parquet(path)
+    cols = [c for c in stored.columns if c != PART]
+    kept = stored.join(touched.select(PART).distinct(), PART, "left_semi").join(
+        touched.select(group), group, "left_anti"
+    )
+    staging = work_path(spark, "replace-staging")
+    kept.select(*cols, PART).unionByName(new.select(*cols, PART)).write.partitionBy(PART).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .select(*cols, PART)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART)
+        .parquet(path)
+    )
+    fs.delete(spark, staging)
+    return spark.read.parquet(path).drop(PART)

@@ -37,3 +37,28 @@ def test_daily_run(spark, scratch):
     report = run.report.collect()
     assert {r.race_date for r in report} <= set(pending)
     assert all(r.message for r in report)
+
+
+def test_daily_run_on_stored_tables_matches(spark, scratch):
+    from banklap.plans.daily import bootstrap_history
+
+    tables = Tables(spark, str(data_dir() / "sf0.01"))
+    run_date = tables.web_pages.agg(F.max("race_date")).first()[0]
+    hist, riders = str(scratch / "stored_history"), str(scratch / "stored_riders")
+    bootstrap_history(spark, tables.race_log, tables.rider_entries, hist, riders, run_date)
+    stored = daily_run(spark, tables, str(scratch / "daily_stored"), run_date, hist, riders)
+    logs = daily_run(spark, tables, str(scratch / "daily_logs"), run_date)
+    assert not diff(stored.report.collect(), logs.report.collect())
+    cols = ["race_id", "bet_type", "combo", "rule_id", "probability", "ev"]
+    assert not diff(stored.ledger.select(*cols).collect(), logs.ledger.select(*cols).collect())
+
+    # The stored riders equal the current riders of the merged logs for the stored races.
+    from banklap.operators import history as H
+
+    batch = spark.read.parquet(str(scratch / "daily_stored" / "batch_races"))
+    batch_riders = spark.read.parquet(str(scratch / "daily_stored" / "batch_riders"))
+    log = tables.race_log.unionByName(batch.select(*H.RACE_COLUMNS))
+    want = H.current_riders(log, tables.rider_entries.unionByName(batch_riders.select(*tables.rider_entries.columns)))
+    want = want.join(spark.read.parquet(hist).select("race_id"), "race_id", "left_semi")
+    got = spark.read.parquet(riders).select(*want.columns)
+    assert not diff(got.collect(), want.collect())
