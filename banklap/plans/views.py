@@ -119,11 +119,11 @@ class RaceViews:
 
     @cached_property
     def ingested(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Archived card and result pages as (races, riders, rejects), checkpointed."""
+        """Archived card and result pages as (races, riders, rejects); races and riders are checkpointed."""
         from banklap.plans.ingest import ingest_race_pages
 
         races, riders, rejects = ingest_race_pages(self.t.web_pages)
-        return materialize(races), materialize(riders), rejects
+        return races, materialize(riders), rejects
 
     def eligible(self, gate: bool = True, from_date=None) -> DataFrame:
         return T.eligible_races(self.gated if gate else self.ungated, None, from_date)
