@@ -130,19 +130,28 @@ def parse_html(html: str) -> _Node:
     return root
 
 
-def _page_text(root: _Node) -> str:
-    """All text of the page, script and style excluded, concatenated without separators, then cleaned."""
-    out = []
+def _index(root: _Node) -> tuple[dict[str, list[_Node]], str]:
+    """One walk of the page: elements by tag in document order, and the page text.
 
-    def walk(n):
-        for c in n.children:
+    The text is every text node outside script and style, concatenated
+    without separators, then cleaned.
+    """
+    by_tag: dict[str, list[_Node]] = {}
+    text = []
+    stack = [(iter(root.children), False)]
+    while stack:
+        children, raw = stack[-1]
+        for c in children:
             if isinstance(c, str):
-                out.append(c)
-            elif c.tag not in ("script", "style"):
-                walk(c)
-
-    walk(root)
-    return clean_text("".join(out))
+                if not raw:
+                    text.append(c)
+            else:
+                by_tag.setdefault(c.tag, []).append(c)
+                stack.append((iter(c.children), raw or c.tag in _RAW))
+                break
+        else:
+            stack.pop()
+    return by_tag, clean_text("".join(text))
 
 
 def _table(t: _Node) -> dict:
@@ -153,11 +162,16 @@ def _table(t: _Node) -> dict:
     """
     rows = []
     for tr in t.iter("tr"):
-        cells = [c for c in tr.iter() if c.tag in ("td", "th")]
+        cells, lis = [], []
+        for node in tr.iter():
+            if node.tag == "td" or node.tag == "th":
+                cells.append(node)
+            elif node.tag == "li":
+                lis.append(node)
         tds = [c for c in cells if c.tag == "td"]
         td_text = [clean_text(td.text()) for td in tds]
         num = next((txt for td, txt in zip(tds, td_text) if "num" in td.classes()), None)
-        items = [[clean_text(sp.text()) for sp in li.iter("span")] for li in tr.iter("li")]
+        items = [[clean_text(sp.text()) for sp in li.iter("span")] for li in lis]
         hcells = [clean_text(c.text()) for c in cells] if len(cells) != len(tds) else None
         rows.append({"cells": td_text, "hcells": hcells, "num": num, "items": items})
     return {"cls": " ".join(t.classes()), "text": clean_text(t.text()), "rows": rows}
@@ -186,9 +200,7 @@ def reduce_page(html: str | None) -> dict:
     except Exception:
         root = _Node("#root", {}, None)
         ok = False
-    by_tag: dict[str, list[_Node]] = {}
-    for node in root.iter():
-        by_tag.setdefault(node.tag, []).append(node)
+    by_tag, page_text = _index(root)
     tables = by_tag.get("table", [])
     title = next(iter(by_tag.get("title", [])), None)
     weather = next((p for p in by_tag.get("p", []) if "weather" in p.classes()), None)
@@ -204,7 +216,7 @@ def reduce_page(html: str | None) -> dict:
     return {
         "parsed": ok,
         "title": clean_text(title.text()) if title is not None else None,
-        "text": _page_text(root),
+        "text": page_text,
         "hrefs": [a.attrs.get("href", "") for a in by_tag.get("a", []) if "href" in a.attrs],
         "formation": _formation(by_tag.get("dt", [])),
         "tables": [_table(t) for t in tables],
