@@ -155,14 +155,15 @@ def split_identity(identity: Column):
 
     The prefecture is the listed one that the name part ends with, spaces
     ignored (no listed name ends with another, so at most one matches); with
-    none, name is the whole cell and area is ''. One static pattern does the
+    none, name is the whole cell and area is ''; a cell without the
+    '/age/term' tail has no age and an empty term. One static pattern does the
     match, so it is compiled once per task rather than once per row.
     """
     m = r"^(.*)/([0-9]{1,3})/([A-Z0-9]+)$"
     has = identity.rlike(m)
     x = F.regexp_extract(identity, m, 1)
     age = F.when(has, F.regexp_extract(identity, m, 2).cast("int"))
-    grad = F.when(has, F.regexp_extract(identity, m, 3))
+    grad = F.when(has, F.regexp_extract(identity, m, 3)).otherwise(F.lit(""))
     pref = "(" + "|".join(r"\s*".join(p) for p in PREFECTURES) + ")"
     split = r"(?U)^(.*?)\s*" + pref + r"\s*$"
     found = has & x.rlike(split)

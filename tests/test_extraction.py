@@ -180,3 +180,13 @@ def test_empty_and_broken_pages(spark):
     assert X.extract_entrants(ps.cards).count() == 0
     p = X.extract_payouts(ps.results).collect()[0]
     assert (p.payout_2tan_yen, p.win_combo_2tan, p.win_combo_2fuku) == (0, "-", "-")
+
+
+def test_identity_without_age_and_term(spark):
+    from pyspark.sql import functions as F
+
+    # A made-up identity cell with no '/age/term' tail.
+    df = spark.createDataFrame([("中尾 優 岐阜",)], "identity string")
+    name, area, age, grad = X.split_identity(F.col("identity"))
+    r = df.select(name.alias("n"), area.alias("a"), age.alias("g"), grad.alias("t")).first()
+    assert (r.n, r.a, r.g, r.t) == ("中尾 優 岐阜", "", None, "")
