@@ -247,3 +247,23 @@ def test_features_for_some_days_equal_full_table(spark):
     want = full.riders.join(days, "race_date", "left_semi")
     assert some.count() > 0
     assert not diff(some.select(*want.columns).collect(), want.collect())
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    odd = data_dir() / "odd"
+
+    def run(parts):
+        race_log = spark.read.parquet(str(odd / "race_log.parquet")).repartition(parts)
+        entries = spark.read.parquet(str(odd / "rider_entries.parquet")).repartition(parts)
+        races = H.current_races(race_log)
+        riders = H.current_riders(race_log, entries, races)
+        prev = RD.series_form(RD.previous_start(riders)).select(
+            "race_id", "car_num", "prev_date", "prev_rank", "days_since_last", "series_prev_rank"
+        )
+        ledger = spark.read.parquet(str(odd / "ledger.parquet")).repartition(parts)
+        settled = S.settle_ledger(ledger, races).select("race_id", "rule_id", "combo", "is_hit", "net_profit")
+        return races.collect(), prev.collect(), settled.collect()
+
+    one, many = run(1), run(7)
+    for a, b in zip(one, many):
+        assert not diff(a, b)
