@@ -267,3 +267,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     one, many = run(1), run(7)
     for a, b in zip(one, many):
         assert not diff(a, b)
+
+
+def test_later_days_do_not_change_earlier_features(spark):
+    from banklap.plans.features import build_features
+
+    t = {n: spark.read.parquet(str(SF / f"{n}.parquet")) for n in ("race_log", "rider_entries", "forecasts", "venues", "banks")}
+    full = build_features(t["race_log"], t["rider_entries"], t["forecasts"], t["venues"], t["banks"])
+    dates = sorted(r.race_date for r in full.riders.select("race_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    early_log = t["race_log"].filter(F.col("race_date") <= F.lit(cut))
+    early_riders = t["rider_entries"].filter(F.col("race_date") <= F.lit(cut))
+    early = build_features(early_log, early_riders, t["forecasts"], t["venues"], t["banks"], dictionary=full.dictionary)
+    want = full.riders.filter(F.col("race_date") <= F.lit(cut))
+    assert early.riders.count() > 0
+    assert not diff(early.riders.select(*want.columns).collect(), want.collect())
