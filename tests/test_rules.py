@@ -282,3 +282,8 @@ def test_later_days_do_not_change_earlier_features(spark):
     want = full.riders.filter(F.col("race_date") <= F.lit(cut))
     assert early.riders.count() > 0
     assert not diff(early.riders.select(*want.columns).collect(), want.collect())
+
+
+def test_harville_probabilities_sum_to_one(spark):
+    sums = jobs.harville_exacta(spark, str(SF)).groupBy("race_id").agg(F.sum("probability").alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
