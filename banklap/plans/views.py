@@ -54,10 +54,11 @@ class RaceViews:
         of current history. The views are rebuilt when any stored table's size
         or modification time changes, so a job never reads a stale snapshot.
         """
-        key = (id(spark.sparkContext), tables_dir.rstrip("/"), table_fingerprint(spark, tables_dir))
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), table_fingerprint(spark, tables_dir))
         views = _SHARED.get(key)
         if views is None:
-            for old in [k for k in _SHARED if k[:2] == key[:2]]:
+            # Drop views of an older snapshot of this folder and of sessions that ended.
+            for old in [k for k in _SHARED if k[:2] == key[:2] or k[0] != key[0]]:
                 del _SHARED[old]
             views = _SHARED[key] = cls(spark, tables_dir)
         return views

@@ -71,7 +71,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,7 +82,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``; Spark distributes it to every executor.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import io
     import pathlib
@@ -100,4 +100,4 @@ def ship_package(spark: SparkSession) -> None:
     out.write(bytearray(buf.getvalue()))
     out.close()
     sc.addPyFile(target + "/banklap.zip")
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
