@@ -93,8 +93,14 @@ class RaceViews:
 
     @cached_property
     def ungated(self) -> DataFrame:
-        """Current races treated as stable, for backtests that ignore the weather gate."""
-        return self.gated.withColumn("is_weather_stable", F.lit(True))
+        """Current races treated as stable, for backtests that ignore the weather gate.
+
+        No forecast is read: the gate's other columns are not needed here.
+        """
+        counts = self.races.join(self.car_counts, "race_id", "left")
+        return counts.withColumns(
+            {"car_count": F.coalesce(F.col("car_count"), F.lit(0)), "is_weather_stable": F.lit(True)}
+        )
 
     @cached_property
     def riders_with_race(self) -> DataFrame:
