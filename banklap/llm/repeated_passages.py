@@ -14,9 +14,11 @@ equal anchors, and neighbouring strings mostly share one. The steps are:
    prefixes known to be equal are never compared again, and the merged order
    tells directly which strings are equal, and in which documents they start.
 
-Within a run, strings that several documents share are settled where they are;
-only those of the smallest document travel. A passage that a third of all
-documents contain therefore takes one entry per run, not one per document.
+Only the smallest document of each group of equal texts is searched: its copies
+are repeated whole. Within a run, strings that several documents share are
+settled where they are, and only those of the smallest document travel. A
+passage that a third of all documents contain therefore takes one entry per
+run, not one per document.
 """
 
 from __future__ import annotations
@@ -402,10 +404,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def repeated_spans(table: pa.Table) -> pa.Table:
         return _repeated_spans(table)
 
-    runs = texts.mapInArrow(anchor_runs, ANCHOR_RUN)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    firsts = texts.groupBy(digest).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    distinct = texts.join(firsts, "doc_id", "left_semi")
+    runs = distinct.mapInArrow(anchor_runs, ANCHOR_RUN)
     places = runs.groupBy("bucket").applyInArrow(shared_anchors, "doc_id long, place int")
     wanted = places.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    suffixes = texts.join(wanted, "doc_id").mapInArrow(suffix_runs, SUFFIX_RUN)
+    suffixes = distinct.join(wanted, "doc_id").mapInArrow(suffix_runs, SUFFIX_RUN)
     spans = suffixes.groupBy("bucket").applyInArrow(repeated_spans, "doc_id long, start int, end int")
     by_document = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(by_document, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    first = firsts.withColumn("first", F.lit(True))
+    judged = texts.join(first, "doc_id", "left").join(by_document, "doc_id", "left")
+    length = F.octet_length("text")
+    whole = F.array(F.struct(F.lit(0).alias("start"), length.alias("end")))
+    spans = F.when(F.col("first").isNull() & (length >= LENGTH), whole).otherwise(F.col("spans"))
+    return judged.select("doc_id", "text", spans.alias("spans")).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
