@@ -41,7 +41,7 @@ REACH = LENGTH - FRAGMENT + 1
 #: A suffix entry: LENGTH bytes from the anchor on, the REACH - 1 bytes before it backwards, and how many of each exist.
 WIDTH = LENGTH + REACH - 1 + 2
 #: Anchors, and suffixes, that a task sorts into one run.
-ANCHORS_PER_RUN, SUFFIXES_PER_RUN = 2_000_000, 400_000
+ANCHORS_PER_RUN, SUFFIXES_PER_RUN = 1_000_000, 200_000
 
 _PLACE = np.uint64((1 << 28) - 1)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in slices of about this many bytes; a longer text is one slice.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _rng = np.random.default_rng(20_240_601)
 _LETTER = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
