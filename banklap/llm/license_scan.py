@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from banklap.llm.text import let
+from banklap.llm.text import let, words
 
 #: Notices by which texts name their license.
 TEMPLATES = {
@@ -51,8 +51,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, dice:
     low, high = dice / (2 - dice), (2 - dice) / dice
     longest = max(len(p) for p in known.values()) * high + 1
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(x) - F.length(F.translate(x, " ", "")) <= 2 * longest)
-    passages = F.when(text.contains("\n"), F.array_append(lines, text)).otherwise(F.array(text))
+    short = lambda x: F.size(words(x)) <= 2 * longest
+    lines = F.filter(F.split(text, "\n"), short)
+    passages = F.when(text.contains("\n") & short(text), F.array_append(lines, text)).otherwise(lines)
 
     def closest(pairs: Column) -> Column:
         scores = []
@@ -63,7 +64,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, dice:
             scores.append(F.struct(F.when(fits, score).otherwise(0.0).alias("score"), F.lit(name).alias("license")))
         return F.reduce(F.array(*scores[1:]), scores[0], lambda best, x: F.when(x["score"] > best["score"], x).otherwise(best))
 
-    notices = F.filter(F.transform(passages, lambda p: closest(word_pairs(p))), lambda m: m["score"] >= dice)
+    notices = F.filter(F.transform(passages, lambda p: let(word_pairs(p), closest)), lambda m: m["score"] >= dice)
     found = docs.select("doc_id", notices.alias("notices"))
     best = F.reduce("notices", F.get("notices", F.lit(0)), lambda b, x: F.when(x["score"] > b["score"], x).otherwise(b))
     return found.select("doc_id", best.alias("best"), F.size("notices").cast("long").alias("n_notices")).select(
