@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from banklap.llm.stored import written
+
 AXES = ("source", "lang", "topic")
 BYTES_PER_TOKEN = 4
 
@@ -73,9 +75,9 @@ def sample_mixture(docs: DataFrame, topic: Column | None = None, power: float =
     total = F.sum("tokens").over(W.partitionBy())
     growth = F.col("share") * total / F.col("tokens")
     top = F.least(F.max("growth").over(W.partitionBy()), F.lit(headroom))
-    rates = cells.withColumn("growth", growth).select(
+    rates = written(cells.withColumn("growth", growth).select(
         *[F.col(a).alias(f"__{a}") for a in AXES], F.least(F.col("growth") / top, F.lit(1.0)).alias("probability")
-    )
+    ), "mixture")
     same = F.lit(True)
     for a in AXES:
         same = same & rows[a].eqNullSafe(rates[f"__{a}"])
