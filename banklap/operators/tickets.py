@@ -59,10 +59,18 @@ def standin_placing(riders: DataFrame) -> DataFrame:
     )
 
 
-def _pair(riders: DataFrame, cols: list[str], cond) -> DataFrame:
-    a = riders.select("race_id", *[F.col(c).alias(f"{c}_a") for c in cols])
-    b = riders.select(F.col("race_id").alias("_rb"), *[F.col(c).alias(f"{c}_b") for c in cols])
-    return a.join(b, (F.col("race_id") == F.col("_rb")) & cond(F.col("car_num_a"), F.col("car_num_b")), "inner").drop("_rb")
+def _pair(riders: DataFrame, cols: list[str], wanted) -> DataFrame:
+    """Pairs of riders within a race whose car numbers are ``wanted``.
+
+    The riders of a race, one per car, are gathered once and paired in place:
+    one shuffle by race and no self-join.
+    """
+    races = riders.groupBy("race_id").agg(F.collect_list(F.struct(*cols)).alias("_riders"))
+    pairs = F.flatten(F.transform("_riders", lambda a: F.transform(
+        F.filter("_riders", lambda b: wanted(a["car_num"], b["car_num"])), lambda b: F.struct(a.alias("a"), b.alias("b"))
+    )))
+    sides = [F.col(f"_pair.{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in cols]
+    return races.select("race_id", F.explode(pairs).alias("_pair")).select("race_id", *sides)
 
 
 def ordered_pairs(riders: DataFrame, cols=("car_num",)) -> DataFrame:
@@ -119,21 +127,36 @@ def standin_log_odds(probability: Column, score_a: Column, score_b: Column) -> C
     return F.log(F.lit(1.0) + F.try_divide(F.lit(STANDIN_ODDS_INTERCEPT) + F.lit(STANDIN_ODDS_SLOPE) * gap, probability))
 
 
-def expected_value(candidates: DataFrame, log_odds: Column) -> DataFrame:
-    """Add pred_odds = exp(log_odds) - 1 and ev = probability * pred_odds.
+def priced(candidates: DataFrame, log_odds: Column) -> DataFrame:
+    """Add pred_odds = exp(log_odds) - 1, ev = probability * pred_odds, and ``reason`` where there is no price.
 
-    Candidates with a zero or null probability, or a non-finite result, are
-    dropped: Spark orders NaN above every number, so a failed prediction must
-    never reach the rule thresholds.
+    ``reason`` is 'no_probability' for a null or zero probability, else
+    'not_finite' when any of the values is not a finite number. Each candidate
+    is judged alone.
     """
-    def finite(c: Column) -> Column:
-        return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-
-    valid = candidates.filter(F.col("probability").isNotNull() & (F.col("probability") != 0) & ~F.isnan("probability"))
-    out = valid.withColumn("_lo", log_odds).withColumn("pred_odds", F.exp("_lo") - F.lit(1.0)).withColumn(
-        "ev", F.col("probability") * F.col("pred_odds")
+    p = F.col("probability")
+    finite = lambda name: F.coalesce(~F.isnan(name) & (F.abs(name) < F.lit(float("inf"))), F.lit(False))
+    values = candidates.withColumn("_lo", log_odds).withColumn("pred_odds", F.exp("_lo") - F.lit(1.0)).withColumn(
+        "ev", p * F.col("pred_odds")
+    )
+    reason = F.when(p.isNull() | (p == 0), "no_probability").when(
+        ~(finite("probability") & finite("_lo") & finite("pred_odds") & finite("ev")), "not_finite"
     )
-    return out.filter(finite(F.col("pred_odds")) & finite(F.col("ev")) & finite(F.col("probability"))).drop("_lo")
+    return values.withColumn("reason", reason).drop("_lo")
+
+
+def with_price(priced_pairs: DataFrame) -> DataFrame:
+    """The candidates that have a price.
+
+    Spark orders NaN above every number, so a failed prediction must never
+    reach the rule thresholds.
+    """
+    return priced_pairs.filter(F.col("reason").isNull()).drop("reason")
+
+
+def expected_value(candidates: DataFrame, log_odds: Column) -> DataFrame:
+    """Candidates with pred_odds and ev; those without a price are left out (see :func:`priced`)."""
+    return with_price(priced(candidates, log_odds))
 
 
 def select_tickets(candidates: DataFrame, rules: DataFrame) -> DataFrame:

@@ -51,3 +51,41 @@ def test_failed_pairs_are_skipped(spark):
     got = {(r.car_a, r.car_b): r.log_odds for r in M.score_odds(pairs, {"other": _Flaky()}).collect()}
     # (1, 2) fails, (1, 3) has no model for its route; (2, 1) is scored.
     assert list(got) == [(2, 1)] and abs(got[(2, 1)] - np.log1p(4.0)) < 1e-12
+
+
+class _FailsOnOneRace:
+    features = ["c1_score"]
+
+    def predict(self, frame):
+        if (frame["c1_score"] == 13).any():
+            raise ValueError("bad race")
+        return frame["c1_score"].to_numpy(float) / 100
+
+
+def test_one_failed_race_costs_no_other_race_its_scores(spark):
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    exists = ", ".join(f"{int(n == 1)} as c{n}_existence" for n in M.SLOTS)
+    matrix = spark.range(40).selectExpr("concat('r', id) as race_id", "'V13' as family", "double(id) as c1_score", exists.split(", ")[0], *exists.split(", ")[1:])
+    results = []
+    for size in ("1", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        results.append(sorted(map(tuple, M.score_entrants(matrix, {"V13": {1: {"p_first": _FailsOnOneRace()}}}).collect())))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert results[0] == results[1] and len(results[0]) == 40
+    assert [(r[0], r[4]) for r in results[0] if r[2] is None] == [("r13", "ValueError: bad race")]
+
+
+def test_every_candidate_has_a_price_or_a_reason(spark):
+    from banklap.operators import tickets as T
+    from pyspark.sql import functions as F
+
+    pairs = spark.createDataFrame([(1, 0.5), (2, 0.0), (3, None), (4, float("nan")), (5, 0.25)], "car_a int, probability double")
+    priced = T.priced(pairs, F.lit(1.0))
+    assert {r.car_a: r.reason for r in priced.collect()} == {1: None, 2: "no_probability", 3: "no_probability", 4: "not_finite", 5: None}
+    assert [r.car_a for r in T.expected_value(pairs, F.lit(1.0)).collect()] == [1, 5]
+    failed, whole = jobs.prediction_failures(spark, SF).count(), jobs.expected_value(spark, SF).count()
+    assert failed + whole == jobs.harville_exacta(spark, SF).count() + jobs.placing_probabilities(spark, SF).count()
