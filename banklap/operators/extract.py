@@ -90,7 +90,7 @@ def discover_races(reduced_index: DataFrame) -> DataFrame:
     15-16 race number. Race date = meeting start + day number - 1.
     """
     links = reduced_index.select("race_date", F.explode("hrefs").alias("href"))
-    code = F.regexp_extract("href", r"/racedetail/([0-9]{16})", 1)
+    code = F.regexp_extract(F.substring_index("href", "?", 1), r"/racedetail/([0-9]{16})", 1)
     coded = links.select("race_date", code.alias("race_code")).filter(F.col("race_code") != "")
     start = F.try_to_date(F.substring("race_code", 3, 8), "yyyyMMdd")
     day = F.substring("race_code", 11, 2).cast("int")
@@ -150,6 +150,11 @@ def _cell(cells: Column, i: Column) -> Column:
     return F.when(v.isNull() | (v == ""), F.lit("-")).otherwise(v)
 
 
+def number(text: Column) -> Column:
+    """A decimal number as a double; any other text, such as NaN or Infinity, is null."""
+    return F.when(F.trim(text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
+
+
 def split_identity(identity: Column):
     """'name prefecture/age/term' to (name, area, age, grad).
 
@@ -201,8 +206,8 @@ def extract_entrants(reduced_cards: DataFrame) -> DataFrame:
     out = typed.select(
         "race_code", "row_pos", "car_num", name.alias("name"), area.alias("area"), age.alias("age"),
         grad.alias("grad"), "class", "leg",
-        *[F.col(c).try_cast("double").alias(c) for c in DOUBLE_FIELDS],
-        *[F.col(c).try_cast("double").try_cast("int").alias(c) for c in INT_FIELDS],
+        *[number(F.col(c)).alias(c) for c in DOUBLE_FIELDS],
+        *[number(F.col(c)).try_cast("int").alias(c) for c in INT_FIELDS],
     )
     latest = keep_latest(out, ["race_code", "car_num"], [F.col("row_pos").desc()])
     return latest.select(
@@ -227,7 +232,7 @@ def extract_recent_times(reduced_cards: DataFrame, entrants: DataFrame) -> DataF
     per_row = rows.select(
         "race_code", "row_pos", F.col("row.num").alias("_num"), F.array_join(times, " ").alias("_t")
     ).filter(F.col("_num").rlike("^[0-9]+$") & (F.col("_t") != ""))
-    per_car = per_row.groupBy("race_code", F.col("_num").cast("int").alias("car_num")).agg(
+    per_car = per_row.groupBy("race_code", F.col("_num").try_cast("int").alias("car_num")).agg(
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct("row_pos", "_t"))), lambda x: x["_t"]), " "
         ).alias("prev_results")
@@ -277,12 +282,12 @@ def extract_payouts(reduced_results: DataFrame) -> DataFrame:
         a = item["amount"]
         paren = F.regexp_extract(a, r"([0-9]+)\(([0-9]+)\)", 1)
         first = F.regexp_extract(a, "([0-9]+)", 1)
-        return F.when(paren != "", paren).when(first != "", first).cast("long")
+        return F.when(paren != "", paren).when(first != "", first).try_cast("long")
 
     def pop(item):
         a = item["amount"]
         paren = F.regexp_extract(a, r"([0-9]+)\(([0-9]+)\)", 2)
-        return F.when(paren != "", paren.cast("int")).otherwise(F.lit(0))
+        return F.when(paren != "", F.coalesce(paren.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
 
     df = reduced_results.select(
         "race_code",
@@ -325,7 +330,27 @@ def extract_finish_order(reduced_results: DataFrame) -> DataFrame:
     )
     located = with_rank.withColumn("_ci", car_i).filter(F.col("_ci").isNotNull()).select(
         "race_code", "row_pos",
-        F.get(cells, F.col("_ci")).cast("int").alias("car_num"),
+        F.get(cells, F.col("_ci")).try_cast("int").alias("car_num"),
         F.get(cells, F.col("_ri")).alias("rank"),
-    )
+    ).filter(F.col("car_num").isNotNull())
     return keep_latest(located, ["race_code", "car_num"], [F.col("row_pos").desc()]).select("race_code", "car_num", "rank")
+
+
+def refetch_list(known: DataFrame, cards: DataFrame, results: DataFrame, races: DataFrame, web_pages: DataFrame) -> DataFrame:
+    """Known races whose card or result is missing from the archive and whose result is not in history either.
+
+    ``attempts`` counts all stored responses for the race, whatever their status.
+    """
+    titled = cards.filter(F.trim(F.regexp_replace(F.coalesce("title", F.lit("")), r"(?U)\s+", " ")) != "").select("race_code").distinct()
+    decided = extract_payouts(results).filter(F.col("win_combo_2tan") != "-").select("race_code").distinct()
+    stored = races.filter(F.col("win_combo_2tan") != "-").select(C.race_code_from_url("url").alias("race_code")).distinct()
+    tries = web_pages.select(C.race_code_from_url("url").alias("race_code")).groupBy("race_code").agg(F.count(F.lit(1)).alias("attempts"))
+    open_races = known.select("race_code", "race_date").join(stored, "race_code", "left_anti")
+    judged = open_races.join(titled.withColumn("_card", F.lit(True)), "race_code", "left").join(
+        decided.withColumn("_result", F.lit(True)), "race_code", "left"
+    )
+    missing = judged.filter(F.col("_card").isNull() | F.col("_result").isNull())
+    return missing.join(tries, "race_code", "left").select(
+        "race_code", "race_date", F.col("_card").isNull().alias("card_missing"), F.col("_result").isNull().alias("result_missing"),
+        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+    )

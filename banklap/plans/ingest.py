@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banklap.functions.partitions import parallelism, spread
+from banklap.functions.partitions import spread
 from banklap.operators import extract as X
 from banklap.operators.history import keep_latest
 from banklap.operators.history import RACE_COLUMNS, RIDER_COLUMNS
@@ -34,16 +34,14 @@ class PageSet:
 
         Parsing before the per-URL dedupe means the shuffle moves the small
         reduced structures rather than raw HTML; the few older fetches parsed
-        in vain cost less than shuffling every page body. The reduced pages
-        are hash-partitioned by URL with an explicit partition count, so
-        adaptive execution does not fold the extraction rules into one task.
+        in vain cost less than shuffling every page body. Each task first keeps
+        its own newest fetch per URL, so a page polled all day is not gathered.
         ``kinds`` limits parsing to the page kinds a job reads.
         """
         ok = web_pages.filter(F.col("status") == 200).withColumn("kind_from_url", X.kind_from_url("url"))
         ok = ok.filter(F.col("kind_from_url").isin(*kinds))
         parsed = reduce_pages(spread(ok), ["url", "race_date", "fetched_at", "kind_from_url"])
-        clustered = parsed.repartition(parallelism(parsed), "url")
-        reduced = keep_latest(clustered, ["url"], [F.col("fetched_at").desc()])
+        reduced = keep_latest(parsed, ["url"], [F.col("fetched_at").desc()])
         return cls(materialize(reduced))
 
     @property
@@ -52,7 +50,7 @@ class PageSet:
 
     @property
     def results(self) -> DataFrame:
-        return X.result_pages(self.reduced)
+        return X.result_pages(self.reduced.filter("parsed"))
 
     @property
     def index(self) -> DataFrame:
@@ -128,14 +126,18 @@ def assemble_races(pages: PageSet) -> tuple[DataFrame, DataFrame]:
 def ingest_race_pages(web_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Archived pages to (races, riders, rejects), ready to upsert into history.
 
-    Rejects: failed fetches ('status'), card pages without a title
-    ('no_title') or without rider rows ('no_riders').
+    Rejects: failed fetches ('status'), pages that cannot be parsed
+    ('unparsed'), card pages without a title ('no_title') or without rider
+    rows ('no_riders'). An unparsed result page counts as no result.
     """
     pages = PageSet.from_web_pages(web_pages, ("card", "result"))
     races, riders = assemble_races(pages)
     failed = web_pages.filter(F.col("status") != 200).select(
         "url", "race_date", "fetched_at", F.lit("status").alias("reason")
     )
+    unparsed = pages.reduced.filter(~F.col("parsed") & (F.col("kind_from_url") == "result")).select(
+        "url", "race_date", "fetched_at", F.lit("unparsed").alias("reason")
+    )
     bad_cards = races.filter((F.col("race_title_full") == "") | (F.col("car_count") == 0)).select(
         "url", "race_date", F.col("ingested_at").alias("fetched_at"),
         F.when(F.col("race_title_full") == "", F.lit("no_title")).otherwise(F.lit("no_riders")).alias("reason"),
@@ -144,5 +146,5 @@ def ingest_race_pages(web_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     return (
         good.select(*RACE_COLUMNS, "car_count", "has_result"),
         riders.join(good.select("race_id", "ingest_seq"), ["race_id", "ingest_seq"], "left_semi").select(*RIDER_COLUMNS),
-        failed.unionByName(bad_cards),
+        failed.unionByName(bad_cards).unionByName(unparsed),
     )

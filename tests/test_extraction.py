@@ -190,3 +190,40 @@ def test_identity_without_age_and_term(spark):
     name, area, age, grad = X.split_identity(F.col("identity"))
     r = df.select(name.alias("n"), area.alias("a"), age.alias("g"), grad.alias("t")).first()
     assert (r.n, r.a, r.g, r.t) == ("中尾 優 岐阜", "", None, "")
+
+
+def test_bad_cells_never_fail_a_page(spark):
+    longest = "20240302123"
+    result = (
+        "<html><body><table class='result_table'>"
+        f"<tr><td>1</td><td>{longest}</td></tr><tr><td>2</td><td>7</td></tr></table>"
+        f"<dl class='cf'><dt>1-2</dt><dd>{longest * 3}円({longest})</dd></dl></body></html>"
+    )
+    card = "<html><head><title>夕川競輪 5R</title></head><body><table><tr><th>競走得点</th><th>S</th><th>B</th></tr>" + _row(
+        1, "中尾 優 岐阜/27/126", score="NaN") + _row(2, "井竹 葵 岐阜/26/93", score="Infinity") + "</table></body></html>"
+    pages = PageSet.from_web_pages(_pages(spark, [
+        (CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 9), card), (RESULT_URL, "result", DAY, 200, dt.datetime(2024, 3, 2, 21), result),
+    ]))
+    assert [(r.car_num, r["rank"]) for r in X.extract_finish_order(pages.results).collect()] == [(7, "2")]
+    assert X.extract_payouts(pages.results).count() == 1
+    assert [r.score for r in X.extract_entrants(pages.cards).collect()] == [None, None]
+
+
+def test_query_string_of_a_link_is_no_race(spark):
+    html = f"<html><body><a href='/login?next=/racedetail/{CODE}/'>x</a></body></html>"
+    pages = PageSet.from_web_pages(_pages(spark, [(INDEX_URL, "index", DAY, 200, dt.datetime(2024, 3, 2, 9), html)]))
+    assert X.discover_races(pages.index).count() == 0
+
+
+def test_refetch_list(spark):
+    link = f"<html><body><a href='/db/racedetail/{CODE}/?from=top'>x</a></body></html>"
+    pages = _pages(spark, [
+        (INDEX_URL, "index", DAY, 200, dt.datetime(2024, 3, 2, 9), link), (CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 9), CARD),
+        (RESULT_URL, "result", DAY, 503, dt.datetime(2024, 3, 2, 21), ""),
+    ])
+    found = PageSet.from_web_pages(pages)
+    races = spark.createDataFrame([(CARD_URL, "-")], "url string, win_combo_2tan string")
+    got = X.refetch_list(X.discover_races(found.index), found.cards, found.results, races, pages).collect()
+    assert [tuple(r) for r in got] == [(CODE, DAY, False, True, 2)]
+    stored = races.selectExpr("url", "'1-2' as win_combo_2tan")
+    assert X.refetch_list(X.discover_races(found.index), found.cards, found.results, stored, pages).count() == 0
