@@ -26,6 +26,11 @@ def hash_partition(keys: list[str], buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def in_partitions(rows: DataFrame) -> Column:
+    """A filter on the partition values of ``rows``: a few values, so the scan skips all other partitions."""
+    return F.col(PART).isin([r[0] for r in rows.select(PART).distinct().collect()])
+
+
 def merge_latest(
     spark: SparkSession,
     path: str,
@@ -48,9 +53,8 @@ def merge_latest(
         return spark.read.parquet(path).drop(PART)
     stored = spark.read.parquet(path)
     cols = [c for c in stored.columns if c != PART]
-    touched = rows.select(PART).distinct()
     merged = keep_latest(
-        stored.join(touched, PART, "left_semi").select(*cols, PART).unionByName(rows.select(*cols, PART)),
+        stored.filter(in_partitions(rows)).select(*cols, PART).unionByName(rows.select(*cols, PART)),
         keys,
         order,
     )
@@ -101,7 +105,7 @@ def replace_groups(
         return read_state(spark, path)
     stored = spark.read.parquet(path)
     cols = [c for c in stored.columns if c != PART]
-    kept = stored.join(touched.select(PART).distinct(), PART, "left_semi").join(
+    kept = stored.filter(in_partitions(touched)).join(
         touched.select(group), group, "left_anti"
     )
     staging = work_path(spark, "replace-staging")

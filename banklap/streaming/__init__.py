@@ -43,9 +43,17 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop."""
+    """Process everything available now in micro-batches, then stop. Each batch is read once."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     q = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -76,12 +84,14 @@ class ResultsSink:
         if self.ledger is None:
             return
         # Re-settle only the tickets of races this batch touched, against the
-        # merged history; corrections replace earlier settlements.
+        # merged history. The settlement from the newest ingest of a race wins,
+        # whichever batch or checkpoint brings it.
         touched = rows.select("race_id").distinct()
         tickets = S.distinct_tickets(self.ledger.join(touched, "race_id", "left_semi"))
-        settled = S.settle(tickets, history.join(touched, "race_id", "left_semi"))
+        races = history.join(touched, "race_id", "left_semi")
+        settled = S.settle(tickets, races).join(races.select("race_id", F.col("ingest_seq").alias("_settled_seq")), "race_id")
         merge_latest(
-            spark, self.settled_path, settled.withColumn("_settled_seq", F.lit(batch_id).cast("long")),
+            spark, self.settled_path, settled,
             S.TICKET_KEY, [F.col("_settled_seq").desc()],
             partition=F.date_format("race_date", "yyyy-MM"),
         )
@@ -147,9 +157,10 @@ def latest_forecasts_stream(
         if batch.isEmpty():
             return
         merge_latest(
-            batch.sparkSession, state_path, batch, ["place_name", "race_date"], [F.col("fetched_at").desc()]
+            batch.sparkSession, state_path, batch, ["place_name", "race_date"], [F.col("fetched_at").desc()],
+            partition=F.date_format("race_date", "yyyy-MM"),
         )
 
     run_available(file_stream(spark, forecasts_path, max_files_per_trigger), handle, checkpoint)
     state = read_state(spark, state_path)
-    return flatten_forecasts(state) if state is not None else None
+    return flatten_forecasts(state if state is not None else spark.read.parquet(forecasts_path))

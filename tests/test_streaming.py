@@ -82,3 +82,31 @@ def test_stream_of_single_file_table(spark, scratch):
     got = jobs.ingest_results_stream(spark, str(TABLES))
     want = H.current_races(spark.read.parquet(str(TABLES / "race_log.parquet"))).select(*got.columns)
     assert not diff(got.collect(), want.collect())
+
+
+def test_correction_after_a_new_checkpoint_settles_its_ticket_again(spark, scratch):
+    race_log = spark.read.parquet(str(TABLES / "race_log.parquet")).filter("win_combo_2tan <> '-'").limit(1)
+    race = race_log.first()
+    correction = race_log.withColumns({"win_combo_2tan": F.lit("9-8"), "ingest_seq": F.col("ingest_seq") + 1})
+    ticket = spark.read.parquet(str(TABLES / "ledger.parquet")).limit(1).withColumns(
+        {"race_id": F.lit(race.race_id), "race_date": F.lit(race.race_date), "bet_type": F.lit("2T"), "combo": F.lit(race.win_combo_2tan)}
+    )
+    out = scratch / "corrected"
+    hits = []
+    for i, rows in enumerate((race_log, correction, race_log)):
+        rows.write.parquet(str(out / f"in{i}"))
+        ingest_results(spark, str(out / f"in{i}"), str(out / "h"), str(out / f"ck{i}"), ledger=ticket, settled_path=str(out / "s"))
+        hits.append([r.is_hit for r in read_settled(spark, str(out / "s")).collect()])
+    assert hits == [[1], [0], [0]]
+
+
+def test_discovery_over_several_batches_and_a_restart(spark, scratch):
+    from banklap import jobs
+    from banklap.streaming import discover_races_stream
+
+    pages = spark.read.parquet(str(TABLES / "web_pages.parquet")).filter("kind = 'index'")
+    src = _split(pages.filter("pmod(hash(url, fetched_at), 2) = 0"), scratch / "ix_src", 2)
+    discover_races_stream(spark, src, str(scratch / "ix"), str(scratch / "ix_ck"), 1)
+    _split(pages.filter("pmod(hash(url, fetched_at), 2) = 1"), scratch / "ix_src", 2)
+    got = discover_races_stream(spark, src, str(scratch / "ix"), str(scratch / "ix_ck"), 1)
+    assert not diff(got.collect(), jobs.discover_races(spark, str(TABLES)).collect())
