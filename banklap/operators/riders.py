@@ -18,7 +18,7 @@ from banklap.functions import columns as C
 SERIES_MAX_GAP_DAYS = 3
 
 
-def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFrame | None = None) -> DataFrame:
+def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFrame | None = None, mask_same_day: bool = False) -> DataFrame:
     """Add the same rider's previous start: prev_date, prev_place_code, prev_rank, days_since_last.
 
     Starts of a rider are ordered by race_date, car_num, race_id. A first start
@@ -35,6 +35,9 @@ def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFram
     ``riders`` (every start of those days) scores just those days: the wide
     rows of the other days are never shuffled, only five narrow columns of
     them are summarised per rider and day.
+
+    With ``mask_same_day`` the rank of an earlier start of the same day is 0,
+    no result yet, as it is when a card is scored before the day's racing.
     """
     info = F.struct(
         F.col("race_date").alias("d"), F.col("place_code").alias("p"), F.col("_rank_code").alias("r")
@@ -54,11 +57,14 @@ def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFram
     # keys, so at scale only the small summary side is shuffled for the join.
     joined = in_day.join(prev_day, (F.col(rider_key) == F.col("_k")) & (F.col("race_date") == F.col("_d")), "left")
     prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day"))
+    rank = F.col("_prev.r")
+    if mask_same_day:
+        rank = F.when(F.col("_prev_in_day").isNotNull(), F.lit(0)).otherwise(rank)
     return joined.withColumn("_prev", prev).withColumns(
         {
             "prev_date": F.col("_prev.d"),
             "prev_place_code": F.col("_prev.p"),
-            "prev_rank": F.coalesce(F.col("_prev.r"), F.lit(C.NO_RANK)).cast("int"),
+            "prev_rank": F.coalesce(rank, F.lit(C.NO_RANK)).cast("int"),
             "days_since_last": F.coalesce(
                 F.datediff("race_date", F.col("_prev.d")), F.lit(C.FIRST_START_DAYS)
             ).cast("int"),

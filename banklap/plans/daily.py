@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from banklap.functions.joins import bounded_broadcast
 from banklap.operators import history as H
-from banklap.operators import settle as S
 from banklap.plans.features import build_features
 from banklap.plans.ingest import ingest_race_pages
 from banklap.plans.recommend import Recommendation, recommend
+from banklap.session import materialize
 from banklap.sources.history_io import upsert_current_riders, upsert_history_table
-from banklap.sources.ledger_io import LEDGER_KEY, append_tickets_once, write_settled_ledger
+from banklap.sources.ledger_io import LEDGER_KEY, append_tickets_once, settle_stored_ledger
 from banklap.sources.state import read_state
 from banklap.sources.tables import Tables
 
@@ -58,9 +58,14 @@ def daily_run(
     riders_path: str | None = None,
     slot_models: dict | None = None,
     odds_models: dict | None = None,
+    ledger_path: str | None = None,
 ) -> DailyRun:
     """Run one day end to end; tables written go under ``out_root``.
 
+    ``ledger_path`` names the lasting ledger that all runs share (default: a
+    new one under ``out_root``): stored tickets are settled first, then this
+    run's tickets are added, each once, so repeating a run changes nothing.
+
     ``history_path`` and ``riders_path`` name the stored current-history and
     current-riders tables (see :func:`bootstrap_history`): the new past days
     are upserted into them (only the months with changed races are
@@ -101,22 +106,26 @@ def daily_run(
         features = build_features(
             race_log, rider_entries, tables.forecasts, tables.venues, tables.banks,
             scoring_dates=scoring_dates, current=current,
-        ).riders
+        )
     else:
         history = H.upsert_history(race_log, batch_races, None)
         settled_against = history
         features = build_features(
             race_log, rider_entries, tables.forecasts, tables.venues, tables.banks,
             cards=(batch_races, batch_riders), scoring_dates=scoring_dates,
-        ).riders
+        )
 
-    settled = write_settled_ledger(spark, S.settle_ledger(tables.ledger, settled_against), f"{out_root}/ledger_settled")
-    rec = recommend(features, tables.bet_rules, slot_models, odds_models)
+    ledger_path = ledger_path or f"{out_root}/ledger"
+    append_tickets_once(spark, tables.ledger, ledger_path)
+    settled = materialize(settle_stored_ledger(spark, ledger_path, settled_against))
+    rec = recommend(features.riders, tables.bet_rules, slot_models, odds_models, races=features.races, days=scoring_dates)
     ledger = append_tickets_once(
         spark, rec.ledger.drop("car_a", "car_b", "date_text", "bet_label", "prob_text", "odds_text", "ev_text"),
-        f"{out_root}/ledger_appended",
+        ledger_path,
+    )
+    report = rec.messages.join(rec.summary.drop("tickets"), "race_date", "left").select(
+        "race_date", "tickets", F.coalesce("max_ev", F.lit(0.0)).alias("max_ev"), "message"
     )
-    report = rec.summary.join(rec.messages.drop("tickets"), "race_date", "left")
     return DailyRun(pending, history, settled, rec, ledger, report)
 
 

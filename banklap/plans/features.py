@@ -53,10 +53,11 @@ DERIVED_FEATURES = [
 
 @dataclass
 class Features:
-    """The feature table (one row per current rider) and the category dictionary used."""
+    """The feature table (one row per current rider), the category dictionary used, and all races, also those without riders."""
 
     riders: DataFrame
     dictionary: DataFrame
+    races: DataFrame
 
 
 def unite_logs(race_log: DataFrame, rider_entries: DataFrame, cards: tuple[DataFrame, DataFrame] | None):
@@ -127,7 +128,7 @@ def build_features(
 
     # Rider history by name.
     history = riders if scoring_dates is not None else None
-    with_prev = RD.series_form(RD.previous_start(per_race, history=history), mask_same_day=mask_same_day)
+    with_prev = RD.series_form(RD.previous_start(per_race, history=history, mask_same_day=mask_same_day), mask_same_day=mask_same_day)
 
     if dictionary is None:
         dictionary = materialize(RD.fit_category_dictionary(riders))
@@ -138,4 +139,6 @@ def build_features(
         cut = cut.filter(F.col("race_date") >= F.lit(from_date).cast("date"))
     cols = [c for c in RACE_FEATURES if c != "race_id"] + [c for c in RIDER_FEATURES if c != "car_num"]
     out = cut.select("race_id", "car_num", *cols, *DERIVED_FEATURES).withColumn("family", C.family("segment"))
-    return Features(materialize(out), dictionary)
+    if from_date is not None:
+        race_cols = race_cols.filter(F.col("race_date") >= F.lit(from_date).cast("date"))
+    return Features(materialize(out), dictionary, race_cols)

@@ -158,16 +158,25 @@ def recommend(
     slot_models: dict | None = None,
     odds_models: dict | None = None,
     gate: bool = True,
+    races: DataFrame | None = None,
+    days: DataFrame | None = None,
 ) -> Recommendation:
     """Score, select and report tickets for every day in ``features``.
 
+    ``races`` lists all races that get a verdict, also those without riders,
+    and ``days`` (``race_date``) all days that get a message; both default to
+    those in ``features``.
+
     Missing models default to the closed-form stand-ins of
     :mod:`banklap.operators.scoring`.
     """
     slot_models = slot_models or M.standin_slot_models()
     odds_models = odds_models or M.standin_odds_models()
-    races = eligible_feature_races(features, gate)
-    races = materialize(races)
+    all_races = races if races is not None else features.groupBy("race_id").agg(
+        *[F.first(c).alias(c) for c in ("race_date", "place_name", "race_num", "segment", "is_weather_stable")]
+    )
+    days = (days if days is not None else all_races).select("race_date").distinct()
+    races = materialize(eligible_feature_races(features, gate))
     scored = materialize(score_riders(features, races, slot_models))
     riders = features.select("race_id", "car_num", *[c for c in PAIR_RIDER_COLUMNS if c not in ("p_first", "p_second")])
     riders_scored = riders.join(scored, ["race_id", "car_num"])
@@ -176,12 +185,8 @@ def recommend(
     tickets = T.select_tickets(candidates, bounded_broadcast(rules))
     ledger = to_ledger(tickets)
 
-    all_races = features.groupBy("race_id").agg(
-        *[F.first(c).alias(c) for c in ("race_date", "place_name", "race_num", "segment", "is_weather_stable")]
-    )
     riders_all = features.select("race_id", "car_num")
     verdicts = P.race_verdicts(all_races, riders_all, tickets)
     summary = P.daily_summary(races, candidates, tickets)
-    days = races.select("race_date").distinct()
     messages = P.ticket_digest(days, T.ticket_export_format(tickets))
     return Recommendation(candidates, tickets, ledger, verdicts, summary, messages)

@@ -1,11 +1,9 @@
 """Shared lazy views over the stored tables.
 
 Each view is a DataFrame plan, built once per object and reused by the jobs
-that need it. The base views (current races, current riders, gated races)
-and the candidate tickets are checkpointed to the shared checkpoint folder:
-every plan that branches over them starts from a scan of one written copy
-instead of re-running the newest-ingest windows, plans stay short, and a lost
-executor costs a re-read rather than a recomputation.
+that need it. Views over stored tables stay lazy, so every job reads only the
+columns it needs and its filters reach the Parquet scan. Only results of
+Python stages (parsed pages, model features) are written before reuse.
 """
 
 from __future__ import annotations
@@ -66,12 +64,12 @@ class RaceViews:
     @cached_property
     def races(self) -> DataFrame:
         """Current races (newest ingest per race_id) with round, race_type and segment."""
-        return materialize(R.classify_races(H.current_races(self.t.race_log)))
+        return R.classify_races(H.current_races(self.t.race_log))
 
     @cached_property
     def riders(self) -> DataFrame:
         """Current real riders, one row per race and car."""
-        return materialize(H.current_riders(self.t.race_log, self.t.rider_entries, self.races))
+        return H.current_riders(self.t.race_log, self.t.rider_entries)
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -83,13 +81,9 @@ class RaceViews:
 
     @cached_property
     def gated(self) -> DataFrame:
-        """Current races with has_forecast, is_weather_stable, wind_speed, weather_code and car_count.
-
-        Race-level (one row per race), checkpointed because eligibility,
-        candidates and verdicts all branch from it.
-        """
+        """Current races with has_forecast, is_weather_stable, wind_speed, weather_code and car_count."""
         gated = W.gate_weather(self.races, self.hourly).join(self.car_counts, "race_id", "left")
-        return materialize(gated.withColumn("car_count", F.coalesce(F.col("car_count"), F.lit(0))))
+        return gated.withColumn("car_count", F.coalesce(F.col("car_count"), F.lit(0)))
 
     @cached_property
     def ungated(self) -> DataFrame:
@@ -126,7 +120,7 @@ class RaceViews:
 
     @cached_property
     def ingested(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Archived card and result pages as (races, riders, rejects); races and riders are checkpointed."""
+        """Archived card and result pages as (races, riders, rejects); races and riders are written once."""
         from banklap.plans.ingest import ingest_race_pages
 
         races, riders, rejects = ingest_race_pages(self.t.web_pages)
@@ -140,28 +134,19 @@ class RaceViews:
         keep = eligible.select("race_id", "segment", "family")
         return T.standin_placing(self.riders.join(keep, "race_id"))
 
-    def candidates(self, gate: bool = True, from_date=None) -> DataFrame:
-        """Every candidate ticket with probability, pred_odds and ev (baseline models).
-
-        Memoised and checkpointed per (gate, from_date): selection, summaries and
-        verdicts all read the same candidates.
-        """
-        key = (gate, str(from_date))
-        memo = self.__dict__.setdefault("_candidate_memo", {})
-        if key not in memo:
-            memo[key] = materialize(self._candidates(gate, from_date))
-        return memo[key]
+    def priced_pairs(self, eligible: DataFrame, families=("V13", "V15")) -> DataFrame:
+        """Every candidate ticket of the given families with its price, or the reason why it has none."""
+        scored = self.scored_riders(eligible)
+        pairs = {"V13": T.v13_candidates, "V15": T.v15_candidates}
+        parts = [pairs[f](scored.filter(F.col("family") == f)) for f in families]
+        cands = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return T.priced(cands, T.standin_log_odds(F.col("probability"), F.col("score_a"), F.col("score_b")))
 
-    def _candidates(self, gate: bool, from_date) -> DataFrame:
+    def candidates(self, gate: bool = True, from_date=None, families=("V13", "V15")) -> DataFrame:
+        """Every candidate ticket with probability, pred_odds and ev (baseline models)."""
         eligible = self.eligible(gate, from_date)
-        scored = self.scored_riders(eligible)
-        v13 = T.v13_candidates(scored.filter(F.col("family") == "V13"))
-        v15 = T.v15_candidates(scored.filter(F.col("family") == "V15"))
-        cands = v13.unionByName(v15)
-        lo = T.standin_log_odds(F.col("probability"), F.col("score_a"), F.col("score_b"))
         race_cols = eligible.select("race_id", "segment", "family", "race_date", "place_name", "race_num", "start_time")
-        return T.expected_value(cands, lo).join(race_cols, "race_id")
+        return T.with_price(self.priced_pairs(eligible, families)).join(race_cols, "race_id")
 
-    def tickets(self, gate: bool = True, from_date=None, candidates: DataFrame | None = None) -> DataFrame:
-        cands = candidates if candidates is not None else self.candidates(gate, from_date)
-        return T.select_tickets(cands, self.t.bet_rules)
+    def tickets(self, gate: bool = True, from_date=None, families=("V13", "V15")) -> DataFrame:
+        return T.select_tickets(self.candidates(gate, from_date, families), self.t.bet_rules)

@@ -32,11 +32,33 @@ def test_daily_run(spark, scratch):
 
     ledger = run.ledger
     assert ledger.count() == ledger.dropDuplicates(["race_id", "bet_type", "combo", "rule_id"]).count()
-    assert ledger.filter(~F.col("race_date").isin(pending)).count() == 0
+    assert run.recommendation.ledger.filter(~F.col("race_date").isin(pending)).count() == 0
 
+    # Every pending day has a message, every race of those days a verdict.
     report = run.report.collect()
-    assert {r.race_date for r in report} <= set(pending)
+    assert {r.race_date for r in report} == set(pending) and len(report) == len(pending)
     assert all(r.message for r in report)
+    races = batch.select("race_id").distinct()
+    assert {r.race_id for r in run.recommendation.verdicts.select("race_id").collect()} >= {r.race_id for r in races.collect()}
+
+
+def test_one_ledger_lasts_over_several_days(spark, scratch):
+    tables = Tables(spark, str(data_dir() / "sf0.01"))
+    days = sorted(r[0] for r in tables.web_pages.select("race_date").distinct().collect())
+    ledger = str(scratch / "lasting")
+    key = ["race_id", "bet_type", "combo", "rule_id"]
+    first = daily_run(spark, tables, str(scratch / "day1"), days[len(days) // 2], ledger_path=ledger).ledger.select(*key, "is_hit").collect()
+    assert all(r.is_hit is None for r in first if r.race_id in {t.race_id for t in first} - {t.race_id for t in tables.ledger.collect()})
+    again = None
+    for name in ("day2", "day2-repeated"):
+        run = daily_run(spark, tables, str(scratch / name), days[-1], ledger_path=ledger)
+        settled = {tuple(r[:4]): r.is_hit for r in run.settled.select(*key, "is_hit").collect()}
+        results = {r.race_id for r in run.history.filter("win_combo_2tan <> '-' and win_combo_2fuku <> '-'").collect()}
+        assert all(settled[tuple(r[:4])] is not None for r in first if r.race_id in results)
+        stored = run.ledger.select(*key).collect()
+        assert len(stored) == len(set(stored)) and set(map(tuple, stored)) >= {tuple(r[:4]) for r in first}
+        assert again in (None, len(stored))
+        again = len(stored)
 
 
 def test_daily_run_on_stored_tables_matches(spark, scratch):
