@@ -80,6 +80,12 @@ def forecast_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.forecast_disagreement(RaceViews.of(spark, tables_dir).gated)
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of both wind forecasts against the wind observed at the races, per venue."""
+    v = RaceViews.of(spark, tables_dir)
+    return W.forecast_accuracy(v.races, v.hourly)
+
+
 # --- rider features ------------------------------------------------------------
 
 def previous_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,6 +140,14 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("race_id", "car_num", "class_code", "leg_code", "area_code")
 
 
+def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race and rider values as the numbers that models read, defaults filled in."""
+    from banklap.operators.schema import model_numbers
+
+    v = RaceViews.of(spark, tables_dir)
+    return model_numbers(v.riders, v.races)
+
+
 # --- analytics -----------------------------------------------------------------
 
 def rider_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +204,12 @@ def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.page_fetch_health(RaceViews.of(spark, tables_dir).t.web_pages)
 
 
+def rider_pair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two riders of one predicted line finish first and second, per pair of names and year."""
+    v = RaceViews.of(spark, tables_dir)
+    return A.rider_pair_history(v.riders_with_lines, v.races)
+
+
 def approx_payout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of exacta payouts per segment."""
     return A.approx_payout_quantiles(RaceViews.of(spark, tables_dir).races)
@@ -244,6 +264,14 @@ def expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def prediction_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate ticket that could not be priced, with the reason."""
+    v = RaceViews.of(spark, tables_dir)
+    return v.priced_pairs(v.eligible(True, DEFAULT_FROM_DATE)).filter(F.col("reason").isNotNull()).select(
+        "race_id", "bet_type", "car_a", "car_b", "probability", "reason"
+    )
+
+
 def select_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates matching a rule by segment, bet type, odds band and minimum expected value."""
     return RaceViews.of(spark, tables_dir).tickets(True, DEFAULT_FROM_DATE).select(
@@ -259,16 +287,16 @@ def ticket_export_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _backtest_tickets(v: RaceViews) -> DataFrame:
+def _backtest_tickets(v: RaceViews, families=("V13", "V15")) -> DataFrame:
     """Tickets of all current history with no weather gate, settled against current history."""
-    tickets = v.tickets(gate=False).withColumn("combo", C.combo_text("bet_type", "car_a", "car_b"))
+    tickets = v.tickets(gate=False, families=families).withColumn("combo", C.combo_text("bet_type", "car_a", "car_b"))
     return S.settle(tickets, v.races)
 
 
 def exacta_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """V13 exacta tickets of rules 1-3 over all history without the weather gate, settled against history."""
     v = RaceViews.of(spark, tables_dir)
-    settled = _backtest_tickets(v).filter(F.col("rule_id").isin(*V13_RULES) & (F.col("bet_type") == "2T"))
+    settled = _backtest_tickets(v, ("V13",)).filter(F.col("rule_id").isin(*V13_RULES) & (F.col("bet_type") == "2T"))
     return settled.select("race_id", "car_a", "car_b", "rule_id", "stake", "is_hit", "payout")
 
 
@@ -287,7 +315,7 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = RaceViews.of(spark, tables_dir)
     eligible = v.eligible(True, DEFAULT_FROM_DATE)
     cands = v.candidates(True, DEFAULT_FROM_DATE)
-    return P.daily_summary(eligible, cands, v.tickets(candidates=cands))
+    return P.daily_summary(eligible, cands, T.select_tickets(cands, v.t.bet_rules))
 
 
 def race_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +336,7 @@ def verdict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One message text per race day: tickets grouped by venue and race, or a fixed no-ticket text."""
     v = RaceViews.of(spark, tables_dir)
-    days = v.eligible(True, DEFAULT_FROM_DATE).select("race_date").distinct()
+    days = v.races.filter(F.col("race_date") >= F.lit(DEFAULT_FROM_DATE)).select("race_date").distinct()
     tickets = T.ticket_export_format(v.tickets(True, DEFAULT_FROM_DATE))
     return P.ticket_digest(days, tickets)
 
@@ -378,6 +406,16 @@ def discover_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discover(_pages(spark, tables_dir, ("index",)).index)
 
 
+def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known races whose card or result page has to be fetched again."""
+    from banklap.operators.extract import discover_races as discover
+    from banklap.operators.extract import refetch_list as missing
+
+    v = RaceViews.of(spark, tables_dir)
+    pages = _pages(spark, tables_dir)
+    return missing(discover(pages.index), pages.cards, pages.results, v.races, v.t.web_pages)
+
+
 def extract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, venue, venue code, race number, distance and start time of each race card."""
     from banklap.operators.extract import extract_headers as headers
@@ -524,7 +562,8 @@ def _features(spark: SparkSession, tables_dir: str, from_date=None):
     f = RaceViews.of(spark, tables_dir).features
     if from_date is None:
         return f
-    return Features(f.riders.filter(F.col("race_date") >= F.lit(from_date).cast("date")), f.dictionary)
+    recent = F.col("race_date") >= F.lit(from_date).cast("date")
+    return Features(f.riders.filter(recent), f.dictionary, f.races.filter(recent))
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -588,11 +627,20 @@ def score_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger rows chosen through the model path for every day of history (stand-in models)."""
+    """Ledger rows chosen through the model path for every day of history (stand-in models).
+
+    The verdict of every race and the message of every day are written next to
+    each other in a new folder.
+    """
     from banklap.plans.recommend import recommend
+    from banklap.session import work_path
 
-    feats = _features(spark, tables_dir, DEFAULT_FROM_DATE).riders
-    return recommend(feats, RaceViews.of(spark, tables_dir).t.bet_rules).ledger
+    feats = _features(spark, tables_dir, DEFAULT_FROM_DATE)
+    rec = recommend(feats.riders, RaceViews.of(spark, tables_dir).t.bet_rules, races=feats.races)
+    root = work_path(spark, "recommendation")
+    rec.verdicts.write.parquet(f"{root}/verdicts")
+    rec.messages.write.parquet(f"{root}/messages")
+    return rec.ledger
 
 
 def daily_race_run(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from banklap.functions import columns as C
+from banklap.operators.tickets import unordered_pairs
 
 
 def _has_result(races: DataFrame) -> DataFrame:
@@ -211,3 +212,23 @@ def leader_win_rate_by_weather(riders_with_lines: DataFrame, races: DataFrame) -
         .agg(F.count(F.lit(1)).alias("starts"), F.count(F.when(place == 1, 1)).alias("wins"))
         .withColumn("win_rate", F.col("wins") / F.col("starts"))
     )
+
+
+def rider_pair_history(riders_with_lines: DataFrame, races: DataFrame) -> DataFrame:
+    """Per pair of names and year: races in one predicted line, and how often the two finished first and second.
+
+    Races with a result only; namesakes merge, and the lower name comes first.
+    """
+    pairs = unordered_pairs(riders_with_lines, ["name", "line_group", "rank"]).filter(
+        (F.col("line_group_a") == F.col("line_group_b")) & (F.col("line_group_a") != C.NO_LINE)
+    )
+    ranks = F.array_sort(F.array("rank_a", "rank_b"))
+    return (
+        pairs.join(_has_result(races).select("race_id", "race_date"), "race_id")
+        .groupBy(
+            F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"),
+            C.year_of("race_date").alias("year"),
+        )
+        .agg(F.count(F.lit(1)).alias("races"), F.count(F.when(ranks == F.array(F.lit("1"), F.lit("2")), 1)).alias("one_two"))
+        .withColumn("one_two_rate", F.col("one_two") / F.col("races"))
+    )

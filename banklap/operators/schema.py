@@ -20,8 +20,8 @@ FEATURE_DEFAULTS = {
     "weather_code": 0,
     "place_code": 0,
 }
-# Rider statistics that default to 0, per slot in the wide form.
-RIDER_STAT_DEFAULTS = ("age", "gear", "score", "s", "b", "win", "ren2", "ren3", "kimari_nige", "kimari_sashi")
+# Rider values that models read as numbers; missing ones count as 0.
+RIDER_NUMBERS = ("score", "win", "ren2", "b", "kimari_nige", "kimari_makuri", "kimari_sashi", "kimari_mark", "age", "grad")
 
 
 def lenient(c: Column, data_type: T.DataType) -> Column:
@@ -65,3 +65,17 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def model_numbers(riders: DataFrame, races: DataFrame) -> DataFrame:
+    """Stored values as the numbers that models read, with fixed defaults for missing or non-numeric ones.
+
+    One row per rider. The term (``grad``) is a number only where it consists of digits.
+    """
+    both = riders.join(races.select("race_id", "distance", "wind_speed"), "race_id")
+    digits = F.regexp_extract("grad", r"(?U)^\s*([0-9]+)\s*$", 1)
+    names = ("distance", "wind_speed", *RIDER_NUMBERS)
+    defaults = {c: FEATURE_DEFAULTS.get(c, 0.0) for c in names}
+    out = coerce_columns(both.withColumn("grad", digits), {c: T.DoubleType() for c in names}, defaults)
+    renamed = {"distance": "distance_num", "score": "c_score", "grad": "grad_num"}
+    return out.select("race_id", "car_num", *[F.col(c).alias(renamed.get(c, c)) for c in names])

@@ -52,6 +52,36 @@ def forecast_hourly(forecasts: DataFrame) -> DataFrame:
     return flatten_forecasts(latest_forecasts(forecasts))
 
 
+def forecast_at_start(races: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Add wind_jma, wind_best and weather_class of the start hour (15 when the start time cannot be parsed)."""
+    h = hourly.select(
+        F.col("place_name").alias("_fp"), F.col("race_date").alias("_fd"), F.col("hour").alias("_fh"),
+        "wind_jma", "wind_best", "weather_class",
+    )
+    at = (F.col("place_name") == F.col("_fp")) & (F.col("race_date") == F.col("_fd")) & (F.col("_hour") == F.col("_fh"))
+    return races.withColumn("_hour", C.start_hour("start_time")).join(h, at, "left").drop("_hour", "_fp", "_fd", "_fh")
+
+
+def forecast_accuracy(races: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Mean absolute error of both wind forecasts against the wind observed at the races, per venue.
+
+    Races with observed weather and wind and both forecasts count. The last
+    column repeats the first model's error for races whose forecasts agree,
+    which the weather gate lets pass.
+    """
+    seen = races.filter((F.col("weather") != "") & F.col("wind_speed").isNotNull())
+    both = forecast_at_start(seen, hourly).filter(F.col("wind_jma").isNotNull() & F.col("wind_best").isNotNull())
+    jma, best, wind = (F.col(c).cast("double") for c in ("wind_jma", "wind_best", "wind_speed"))
+    stable = F.abs(jma - best) <= WIND_GAP_LIMIT
+    return both.groupBy("place_name").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.avg(F.abs(jma - wind)).alias("mae_jma"),
+        F.avg(F.abs(best - wind)).alias("mae_best"),
+        F.count(F.when(stable, 1)).alias("stable_races"),
+        F.avg(F.when(stable, F.abs(jma - wind))).alias("mae_jma_stable"),
+    )
+
+
 def gate_weather(races: DataFrame, hourly: DataFrame) -> DataFrame:
     """Add has_forecast, is_weather_stable, and the gated wind_speed and weather_code.
 
@@ -60,15 +90,7 @@ def gate_weather(races: DataFrame, hourly: DataFrame) -> DataFrame:
     code 1. Winds more than 3.0 m/s apart: unstable, stored wind kept, code 0.
     Otherwise stable with the JMA wind and weather class.
     """
-    h = hourly.select(
-        F.col("place_name").alias("_fp"), F.col("race_date").alias("_fd"), F.col("hour").alias("_fh"),
-        "wind_jma", "wind_best", "weather_class",
-    )
-    joined = races.withColumn("_hour", C.start_hour("start_time")).join(
-        h,
-        (F.col("place_name") == F.col("_fp")) & (F.col("race_date") == F.col("_fd")) & (F.col("_hour") == F.col("_fh")),
-        "left",
-    )
+    joined = forecast_at_start(races, hourly)
     has = F.col("wind_jma").isNotNull() & F.col("wind_best").isNotNull() & F.col("weather_class").isNotNull()
     unstable = has & (F.abs(F.col("wind_jma").cast("double") - F.col("wind_best").cast("double")) > WIND_GAP_LIMIT)
     return joined.withColumns(
@@ -81,7 +103,7 @@ def gate_weather(races: DataFrame, hourly: DataFrame) -> DataFrame:
             .otherwise(F.col("weather_class"))
             .cast("int"),
         }
-    ).drop("_hour", "_fp", "_fd", "_fh", "wind_jma", "wind_best", "weather_class")
+    ).drop("wind_jma", "wind_best", "weather_class")
 
 
 def forecast_disagreement(gated: DataFrame) -> DataFrame:

@@ -576,7 +576,37 @@ SELECT DISTINCT race_code, race_date, CAST(substr(race_code, 1, 2) AS INT) AS pl
 FROM dated WHERE code_date = race_date"""
 
 
+FORECAST_ACCURACY_SQL = f"""WITH {_CUR}, {_HOURLY},
+r AS (SELECT *, coalesce(CASE WHEN regexp_matches(start_time, '^[0-9]{{1,2}}:[0-9]{{2}}$')
+        THEN TRY_CAST(split_part(start_time, ':', 1) AS INT) END, 15) AS h
+      FROM cur WHERE weather <> '' AND wind_speed IS NOT NULL),
+m AS (SELECT r.place_name, r.wind_speed AS w, f.wind_jma AS j, f.wind_best AS b
+      FROM r JOIN hourly f ON f.place_name = r.place_name AND f.race_date = r.race_date AND f.hour = r.h
+      WHERE f.wind_jma IS NOT NULL AND f.wind_best IS NOT NULL)
+SELECT place_name, count(*) AS races, avg(abs(j - w)) AS mae_jma, avg(abs(b - w)) AS mae_best,
+  count(*) FILTER (WHERE abs(j - b) <= 3.0) AS stable_races, avg(abs(j - w)) FILTER (WHERE abs(j - b) <= 3.0) AS mae_jma_stable
+FROM m GROUP BY 1"""
+
+RIDER_PAIR_HISTORY_SQL = f"""WITH {_CUR}, {_RIDERS}, {_LINES},
+p AS (SELECT least(a.name, b.name) AS name_a, greatest(a.name, b.name) AS name_b, CAST(year(c.race_date) AS INT) AS year,
+        (a.rank = '1' AND b.rank = '2') OR (a.rank = '2' AND b.rank = '1') AS hit
+      FROM lines a JOIN lines b ON a.race_id = b.race_id AND a.car_num < b.car_num AND a.line_group = b.line_group
+      JOIN cur c ON c.race_id = a.race_id WHERE a.line_group <> 99 AND c.win_combo_2tan <> '-')
+SELECT name_a, name_b, year, count(*) AS races, count(*) FILTER (WHERE hit) AS one_two,
+  count(*) FILTER (WHERE hit) / count(*) AS one_two_rate
+FROM p GROUP BY 1, 2, 3"""
+
+COERCE_COLUMNS_SQL = f"""WITH {_CUR}, {_RIDERS}
+SELECT r.race_id, r.car_num, CAST(coalesce(c.distance, 2025) AS DOUBLE) AS distance_num, coalesce(c.wind_speed, 0.0) AS wind_speed,
+  coalesce(r.score, 0.0) AS c_score, {", ".join(f"coalesce(CAST(r.{c} AS DOUBLE), 0.0) AS {c}" for c in
+      ("win", "ren2", "b", "kimari_nige", "kimari_makuri", "kimari_sashi", "kimari_mark", "age"))},
+  CASE WHEN regexp_matches(trim(r.grad), '^[0-9]+$') THEN CAST(trim(r.grad) AS DOUBLE) ELSE 0.0 END AS grad_num
+FROM riders r JOIN cur c ON c.race_id = r.race_id"""
+
 ORACLE_SQL: dict[str, str] = {
+    "forecast_accuracy": FORECAST_ACCURACY_SQL,
+    "rider_pair_history": RIDER_PAIR_HISTORY_SQL,
+    "coerce_columns": COERCE_COLUMNS_SQL,
     "exacta_slice": EXACTA_SLICE_SQL,
     "current_rider_entries": CURRENT_RIDER_ENTRIES_SQL,
     "classify_races": CLASSIFY_RACES_SQL,

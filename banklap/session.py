@@ -55,15 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from what was written.
+    """Write ``df`` as Parquet to the shared checkpoint folder and continue from what was written.
 
     Used where a result feeds several later plans or comes out of a Python
-    stage: the plans that follow start from a short lineage (a scan of the
-    written files), and a lost executor costs a re-read rather than a
-    recomputation of everything before it.
+    stage: the plans that follow start from a scan of the written files and
+    read only the columns they need, and a lost executor costs a re-read
+    rather than a recomputation of everything before it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -29,9 +29,22 @@ def test_ledger_range_reaches_scan(spark):
     assert "PushedFilters: [IsNotNull(race_date), GreaterThanOrEqual(race_date" in plan
 
 
-def test_career_stats_reads_few_columns(spark):
-    from banklap.operators import history as H
+@pytest.mark.parametrize(
+    "name, table, unread",
+    [
+        ("rider_career_stats", "rider_entries", ("prev_results", "kimari_sashi", "gear")),
+        ("venue_payout_stats", "race_log", ("line_prediction", "url", "weather")),
+        ("gate_weather", "race_log", ("line_prediction", "url", "payout_3tan_yen")),
+    ],
+)
+def test_jobs_scan_only_needed_columns(spark, name, table, unread):
+    plan = _plan(getattr(jobs, name)(spark, SF))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and f"{table}.parquet" in line]
+    assert scans and not any(f"{c}:" in line for line in scans for c in unread)
+
+
+def test_pairs_need_one_shuffle_of_the_riders(spark):
+    from banklap.operators import tickets as T
 
-    df = H.current_riders(spark.read.parquet(f"{SF}/race_log.parquet"), spark.read.parquet(f"{SF}/rider_entries.parquet"))
-    plan = _plan(df.select("race_id", "name"))
-    assert "ReadSchema" in plan and "prev2_results" not in plan and "kimari_sashi" not in plan
+    riders = spark.read.parquet(f"{SF}/rider_entries.parquet")
+    assert _plan(T.ordered_pairs(riders, ["score"])).count("Exchange hashpartitioning(race_id") == 1

@@ -53,8 +53,7 @@ def test_ticket_digest_counts_and_fixed_message(spark):
     tickets = defaultdict(int)
     for r in jobs.select_tickets(spark, SF).join(RaceViews.of(spark, SF).races.select("race_id", "race_date"), "race_id").collect():
         tickets[r.race_date] += 1
-    days = {r.race_date for r in jobs.eligible_races(spark, SF).join(RaceViews.of(spark, SF).races, "race_id").collect()}
-    assert set(digest) == days
+    assert set(digest) == {r.race_date for r in _current(spark)[0].collect()}
     for day, row in digest.items():
         assert row.tickets == tickets.get(day, 0)
         if row.tickets == 0:
@@ -63,6 +62,11 @@ def test_ticket_digest_counts_and_fixed_message(spark):
             assert row.message.count("\n  ") == row.tickets
 
 
+def test_features_hide_results_of_the_same_day(spark):
+    starts = jobs.build_features(spark, SF).filter(F.col("prev_date") == F.col("race_date"))
+    assert starts.count() > 0 and starts.filter((F.col("prev_rank") != 0) | ~F.col("series_prev_rank").isin(0, 99)).count() == 0
+
+
 def test_model_matrix_shape(spark):
     m = jobs.model_matrix(spark, SF)
     # One row per race that has riders; a race without riders has nothing to score.
