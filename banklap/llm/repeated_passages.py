@@ -356,8 +356,8 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply the spans of each document to its bytes."""
-    for batch in batches:
+    """Apply the spans of each document to its bytes, a few hundred documents at a time."""
+    for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
         rows = []
         for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
             data = (text or "").encode("utf-8")
