@@ -59,7 +59,8 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     each run; pass a lasting folder to ``count_tokens`` to keep it.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer, work_path(spark, "token-counts"))
+    docs, cache = read_table(spark, tables_dir, "documents"), work_path(spark, "token-counts")
+    counts = token_counts.count_tokens(docs, tokenizer, cache, drops_space=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -22,10 +22,12 @@ from banklap.sources.fs import exists
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 #: Characters handed to the tokenizer library at a time.
 BATCH_CHARS = 500_000
+#: Pieces whose counts a task remembers.
+PIECES = 500_000
 
 
 def single_spaced(text: Column) -> Column:
-    """Runs of white space as one blank: the same tokens for tokenizers that drop or fold white space."""
+    """Runs of white space as one blank: the same tokens for tokenizers that drop white space."""
     return F.regexp_replace(text, f"[{SPACES}]+", " ")
 
 
@@ -45,8 +47,24 @@ def load_counter(name: str, content: bytes):
     return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], name: str, content: bytes, version: str) -> Iterator[pa.RecordBatch]:
+def by_piece(count):
+    """``count`` for tokenizers that drop white space: the pieces between blanks are encoded once and added up."""
+    known: dict[str, int] = {}
+
+    def total(texts: list[str]) -> list[int]:
+        if len(known) > PIECES:
+            known.clear()
+        pieces = [text.split(" ") for text in texts]
+        new = list({p for text in pieces for p in text if p not in known})
+        known.update(zip(new, count(new)))
+        return [sum(map(known.__getitem__, text)) for text in pieces]
+
+    return total
+
+
+def _encode(batches: Iterator[pa.RecordBatch], name: str, content: bytes, version: str, drops_space: bool) -> Iterator[pa.RecordBatch]:
     count = load_counter(name, content)
+    count = by_piece(count) if drops_space else count
     for batch in batches:
         counts, texts, chars = [], [], 0
         for text in batch.column("text").to_pylist():
@@ -62,13 +80,13 @@ def _encode(batches: Iterator[pa.RecordBatch], name: str, content: bytes, versio
         )
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str, normalise=single_spaced) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str, drops_space: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` and ``n_tokens``.
 
     Whole texts are counted without begin, end or padding tokens; a null text
-    counts as empty. ``normalise`` maps texts with equal tokens to one form and
-    must fit the tokenizer. ``cache_path`` is a shared folder that runs append
-    to. Repeated rows give repeated results.
+    counts as empty. ``drops_space`` says that the tokenizer drops white
+    space, so that texts which differ in it alone share a count. ``cache_path``
+    is a shared folder that runs append to. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -82,10 +100,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str, normalis
         return known.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    hashed = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), normalise(text).alias("text"))
+    hashed = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), (single_spaced(text) if drops_space else text).alias("text"))
     hashed = hashed.withColumn("content", F.unhex(F.md5("text")))
     distinct = hashed.groupBy("content").agg(F.first("text").alias("text"))
     misses = distinct.join(stored(), "content", "left_anti") if exists(spark, cache_path) else distinct
-    encoded = misses.mapInArrow(lambda batches: _encode(batches, name, model.value, version), CACHE_SCHEMA)
+    encoded = misses.mapInArrow(lambda batches: _encode(batches, name, model.value, version, drops_space), CACHE_SCHEMA)
     encoded.write.mode("append").parquet(cache_path)
     return hashed.drop("text").join(stored(), "content").select("doc_id", "n_bytes", "n_tokens")

@@ -114,11 +114,10 @@ def test_token_counts_and_cache(spark, odd_docs, monkeypatch):
     texts = dict(enumerate(odd_texts())) | {1000: "a <|endoftext|> b <|ENDOFTEXT|>"}
     library = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
     for _ in range(2):
-        got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, f"{folder}/word_bpe_49k.json", cache).collect()}
+        got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, f"{folder}/word_bpe_49k.json", cache, drops_space=True).collect()}
         assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
-        spaces = str.maketrans("\t\n\x0b\x0c\r", "     ")
-        assert spark.read.parquet(cache).count() == len({(t or "").translate(spaces) for t in texts.values()})
-    token_counts.count_tokens(docs, f"{folder}/piece_bpe_32k.model", cache, normalise=lambda t: t).collect()
+        assert spark.read.parquet(cache).count() == len({re.sub("[\x20\x09-\x0d]+", " ", t or "") for t in texts.values()})
+    token_counts.count_tokens(docs, f"{folder}/piece_bpe_32k.model", cache).collect()
     assert spark.read.parquet(cache).select("tokenizer").distinct().count() == 2
 
 
