@@ -101,6 +101,11 @@ def series_form(spark: SparkSession, tables_dir: str, mask_same_day: bool = Fals
     return RD.series_form(v.starts_with_previous, mask_same_day).select("race_id", "car_num", "series_prev_rank")
 
 
+def namesake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rider names that hide several people or spellings, and their starts linked to the wrong previous start."""
+    return RD.namesake_audit(RaceViews.of(spark, tables_dir).riders)
+
+
 def score_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score standardised within each race by the population deviation; equal scores give 0."""
     return RD.score_zscore(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "score_z")

@@ -18,7 +18,10 @@ from banklap.functions import columns as C
 SERIES_MAX_GAP_DAYS = 3
 
 
-def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFrame | None = None, mask_same_day: bool = False) -> DataFrame:
+def previous_start(
+    riders: DataFrame, rider_key: str = "name", history: DataFrame | None = None, mask_same_day: bool = False,
+    name_start: bool = False,
+) -> DataFrame:
     """Add the same rider's previous start: prev_date, prev_place_code, prev_rank, days_since_last.
 
     Starts of a rider are ordered by race_date, car_num, race_id. A first start
@@ -38,9 +41,11 @@ def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFram
 
     With ``mask_same_day`` the rank of an earlier start of the same day is 0,
     no result yet, as it is when a card is scored before the day's racing.
+    ``name_start`` adds prev_start, the race_id and car_num of that start.
     """
+    start = [F.struct("race_id", "car_num").alias("s")] if name_start else []
     info = F.struct(
-        F.col("race_date").alias("d"), F.col("place_code").alias("p"), F.col("_rank_code").alias("r")
+        F.col("race_date").alias("d"), F.col("place_code").alias("p"), F.col("_rank_code").alias("r"), *start
     )
     day = Window.partitionBy(rider_key, "race_date").orderBy("car_num", "race_id")
     in_day = riders.withColumn("_rank_code", C.rank_code("rank")).withColumn("_prev_in_day", F.lag(info).over(day))
@@ -68,10 +73,37 @@ def previous_start(riders: DataFrame, rider_key: str = "name", history: DataFram
             "days_since_last": F.coalesce(
                 F.datediff("race_date", F.col("_prev.d")), F.lit(C.FIRST_START_DAYS)
             ).cast("int"),
+            **({"prev_start": F.col("_prev.s")} if name_start else {}),
         }
     ).drop("_rank_code", "_prev_in_day", "_k", "_d", "_prev_day", "_prev")
 
 
+def namesake_audit(riders: DataFrame) -> DataFrame:
+    """Names that hide several people or spellings, with the starts whose previous start is somebody else's.
+
+    A person is a name without white space plus the term (``grad``). One row
+    per such name with more than one term or more than one stored spelling.
+    ``wrong_links`` counts the starts for which the lookup by stored name finds
+    another start than the lookup by person.
+    """
+    clean = F.regexp_replace("name", r"(?U)\s+", "")
+    people = riders.select(
+        "race_id", "race_date", "place_code", "car_num", "rank", "name", "grad", clean.alias("clean_name"),
+        F.struct(clean.alias("name"), "grad").alias("person"),
+    )
+    by_name = previous_start(people, "name", name_start=True).withColumnRenamed("prev_start", "_named")
+    by_name = by_name.drop("prev_date", "prev_place_code", "prev_rank", "days_since_last")
+    both = previous_start(by_name, "person", name_start=True)
+    return (
+        both.groupBy("clean_name")
+        .agg(
+            F.countDistinct("grad").alias("riders"), F.countDistinct("name").alias("spellings"), F.count(F.lit(1)).alias("starts"),
+            F.count(F.when(~F.col("_named").eqNullSafe(F.col("prev_start")), 1)).alias("wrong_links"),
+        )
+        .filter((F.col("riders") > 1) | (F.col("spellings") > 1))
+    )
+
+
 def series_form(with_previous: DataFrame, mask_same_day: bool = False) -> DataFrame:
     """Add series_prev_rank: the previous start's rank when it was at the same venue
     at most three days earlier, else 99.

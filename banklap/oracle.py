@@ -603,7 +603,17 @@ SELECT r.race_id, r.car_num, CAST(coalesce(c.distance, 2025) AS DOUBLE) AS dista
   CASE WHEN regexp_matches(trim(r.grad), '^[0-9]+$') THEN CAST(trim(r.grad) AS DOUBLE) ELSE 0.0 END AS grad_num
 FROM riders r JOIN cur c ON c.race_id = r.race_id"""
 
+NAMESAKE_AUDIT_SQL = f"""WITH {_CUR}, {_RIDERS},
+p AS (SELECT *, regexp_replace(name, '[\\s\u3000]+', '', 'g') AS clean_name FROM riders),
+l AS (SELECT *, lag(race_id || '#' || car_num) OVER (PARTITION BY name ORDER BY race_date, car_num, race_id) AS by_name,
+        lag(race_id || '#' || car_num) OVER (PARTITION BY clean_name, grad ORDER BY race_date, car_num, race_id) AS by_person
+      FROM p)
+SELECT clean_name, count(DISTINCT grad) AS riders, count(DISTINCT name) AS spellings, count(*) AS starts,
+  count(*) FILTER (WHERE by_name IS DISTINCT FROM by_person) AS wrong_links
+FROM l GROUP BY 1 HAVING count(DISTINCT grad) > 1 OR count(DISTINCT name) > 1"""
+
 ORACLE_SQL: dict[str, str] = {
+    "namesake_audit": NAMESAKE_AUDIT_SQL,
     "forecast_accuracy": FORECAST_ACCURACY_SQL,
     "rider_pair_history": RIDER_PAIR_HISTORY_SQL,
     "coerce_columns": COERCE_COLUMNS_SQL,
