@@ -116,8 +116,10 @@ def _links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: in
     """Links among the members (``doc_id``, ``n_bytes``) of every ``centre``.
 
     A centre with much text is split into blocks that all hold the centre.
-    The few documents far from such a centre then visit all of its blocks.
+    The documents far from such a centre then visit all of its blocks, in
+    portions of bounded size too.
     """
+
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         return _compare(key, table, shingle_words, percent)
 
@@ -126,19 +128,28 @@ def _links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: in
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     dealt = members.join(centres, "centre").select(
-        "doc_id", "centre", F.explode(F.when(F.col("doc_id") == F.col("centre"), everywhere).otherwise(own)).alias("block"), F.lit(False).alias("far")
+        "doc_id", "centre", F.explode(F.when(F.col("doc_id") == F.col("centre"), everywhere).otherwise(own)).alias("block"),
+        F.lit(0).alias("portion"), F.lit(False).alias("far"),
     )
 
     def compared(dealt: DataFrame) -> DataFrame:
-        grouped = texts.join(dealt, "doc_id").groupBy("centre", "block")
+        grouped = texts.join(dealt, "doc_id").groupBy("centre", "block", "portion")
         return written(grouped.applyInArrow(compare, "centre long, a long, b long"), "links")
 
     links = compared(dealt)
     split = centres.where("blocks > 1")
     if not split.isEmpty():
         far = links.where("b is null").select(F.col("a").alias("doc_id"), "centre").distinct().join(split, "centre")
-        visits = far.select("doc_id", "centre", F.explode(everywhere).alias("block"), F.lit(True).alias("far"))
-        links = links.unionByName(compared(dealt.join(split.select("centre"), "centre", "left_semi").unionByName(visits)))
+        far = far.join(members, ["doc_id", "centre"])
+        portions = far.groupBy("centre").agg(F.ceil(F.sum("n_bytes") / GROUP_BYTES).cast("int").alias("portions"))
+        visits = far.join(portions, "centre").select(
+            "doc_id", "centre", F.explode(everywhere).alias("block"),
+            F.pmod(F.xxhash64("doc_id"), "portions").cast("int").alias("portion"), F.lit(True).alias("far"),
+        )
+        hosts = dealt.drop("portion").join(portions, "centre").select(
+            "doc_id", "centre", "block", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("portion"), "far"
+        )
+        links = links.unionByName(compared(hosts.unionByName(visits)))
     return links.where("b is not null").select("a", "b")
 
 

@@ -78,7 +78,7 @@ def test_near_duplicate_classes(odd_docs, n):
 def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     base = prose(5, 150)
     texts = {i: edited(base, i, 0.004 * (i % 40)) for i in range(160)}
-    monkeypatch.setattr(near_duplicates, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(near_duplicates, "GROUP_BYTES", 9_000)
     monkeypatch.setattr(near_duplicates, "CROWDED", 20)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 2).collect()}
