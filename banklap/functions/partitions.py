@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def parallelism(df: DataFrame) -> int:
-    """At least one partition per core, and never fewer than the input has."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-
-
 def spread(df: DataFrame) -> DataFrame:
     """``df`` split over at least one partition per core before a CPU-bound Python stage.
 

@@ -24,13 +24,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this library wrote earlier in the same run (staging only)."""
     fs, p = _fs(spark, path)
