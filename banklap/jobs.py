@@ -101,6 +101,14 @@ def series_form(spark: SparkSession, tables_dir: str, mask_same_day: bool = Fals
     return RD.series_form(v.starts_with_previous, mask_same_day).select("race_id", "car_num", "series_prev_rank")
 
 
+def form_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each start's previous start as it was known on the race day: no same-day, late or corrected results."""
+    from banklap.operators.known_form import form_as_known as known
+
+    v = RaceViews.of(spark, tables_dir)
+    return known(v.t.race_log, v.t.rider_entries, v.riders)
+
+
 def namesake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rider names that hide several people or spellings, and their starts linked to the wrong previous start."""
     return RD.namesake_audit(RaceViews.of(spark, tables_dir).riders)
@@ -451,6 +459,21 @@ def extract_recent_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return times(cards, entrants(cards))
 
 
+def extract_odds_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exacta and quinella market odds of each race card, one row per combination."""
+    from banklap.operators.extract import extract_odds_tables as odds
+
+    return odds(_pages(spark, tables_dir, ("card",)).cards)
+
+
+def market_odds_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets chosen by the market odds of archived cards, settled on the archived results."""
+    from banklap.plans.market import market_tickets
+
+    pages = _pages(spark, tables_dir, ("card", "result"))
+    return market_tickets(pages.cards, pages.results, RaceViews.of(spark, tables_dir).t.bet_rules)
+
+
 def extract_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed weather and wind speed of each result page."""
     from banklap.operators.extract import extract_conditions as conditions
@@ -673,6 +696,16 @@ def append_tickets_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def replay_daily_ledger(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Replay the ledger over all days into one lasting table; returns each day's accounts."""
+    from banklap.plans.ledger_replay import daily_accounts, ledger_changes, record_changes
+    from banklap.session import work_path
+
+    t = RaceViews.of(spark, tables_dir).t
+    path = ledger_path or work_path(spark, "ledger-replay")
+    return daily_accounts(record_changes(spark, ledger_changes(t.ledger, t.race_log), path))
+
+
 # --- streaming ---------------------------------------------------------------------------------------
 
 def ingest_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

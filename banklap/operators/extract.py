@@ -242,6 +242,26 @@ def extract_recent_times(reduced_cards: DataFrame, entrants: DataFrame) -> DataF
     )
 
 
+def extract_odds_tables(reduced_cards: DataFrame) -> DataFrame:
+    """Market odds per card and two-rider combination (lower car first for quinellas); null when not a number.
+
+    The last of repeated combinations wins. Cards arrive one per race, so the
+    window over a race's combinations needs no shuffle of its own.
+    """
+    cells = reduced_cards.select("race_code", F.posexplode("pair_odds").alias("at", "cell")).select("race_code", "at", "cell.*")
+    sep = F.when(F.col("bet_type") == "2T", "-").otherwise("=")
+    a, b = F.substring("combo", 1, 1).try_cast("int"), F.substring("combo", 3, 1).try_cast("int")
+    pairs = cells.filter(F.col("combo").rlike("^[1-9][-=][1-9]$") & (F.substring("combo", 2, 1) == sep) & (a != b))
+    quinella = F.col("bet_type") == "2F"
+    odds = F.replace("odds", F.lit(","), F.lit(""))
+    typed = pairs.select(
+        "race_code", "at", "bet_type",
+        F.when(quinella, F.least(a, b)).otherwise(a).alias("car_a"), F.when(quinella, F.greatest(a, b)).otherwise(b).alias("car_b"),
+        F.when(odds.rlike(r"^[0-9]+(\.[0-9]+)?$"), odds.cast("double")).alias("market_odds"),
+    )
+    return keep_latest(typed, ["race_code", "bet_type", "car_a", "car_b"], [F.col("at").desc()]).drop("at")
+
+
 # --- result pages ------------------------------------------------------------------
 
 def extract_conditions(reduced_results: DataFrame) -> DataFrame:

@@ -14,28 +14,34 @@ MONEY = "decimal(18,2)"
 TICKET_KEY = ["race_id", "rule_id", "combo"]
 SETTLEMENT_COLUMNS = ["actual_stake", "confirmed_odds", "is_hit", "payout", "net_profit"]
 
+RESULT_COLUMNS = ["win_combo_2tan", "win_combo_2fuku", "payout_2tan_yen", "payout_2fuku_yen"]
+
 
 def money(c) -> F.Column:
     return F.col(c).cast(MONEY) if isinstance(c, str) else c.cast(MONEY)
 
 
 def settle(tickets: DataFrame, races: DataFrame) -> DataFrame:
-    """Fill the five settlement columns of each ticket from its race's result.
+    """Fill the five settlement columns of each ticket from its race's result (see :func:`settle_rows`).
 
-    ``tickets`` carries race_id, bet_type, combo and stake; ``races`` is
-    current history. is_hit compares the combination text exactly;
-    confirmed_odds is payout / 100 on a hit, else 0; payout = stake x odds;
-    net_profit = payout - stake; a blank stake counts as 0.
+    ``tickets`` carries race_id, bet_type, combo and stake; ``races`` is current history.
     """
-    r = races.select(
-        F.col("race_id").alias("_race"), "win_combo_2tan", "win_combo_2fuku", "payout_2tan_yen", "payout_2fuku_yen"
-    )
+    r = races.select(F.col("race_id").alias("_race"), *RESULT_COLUMNS)
     t = tickets.drop(*[c for c in SETTLEMENT_COLUMNS if c in tickets.columns])
-    joined = t.join(r, F.col("race_id") == F.col("_race"), "left")
+    return settle_rows(t.join(r, F.col("race_id") == F.col("_race"), "left").drop("_race"))
+
+
+def settle_rows(joined: DataFrame) -> DataFrame:
+    """Replace the result columns beside each ticket by its settlement.
+
+    is_hit compares the combination text exactly; confirmed_odds is payout /
+    100 on a hit, else 0; payout = stake x odds; net_profit = payout - stake; a
+    blank stake counts as 0. Without a winning combination all five are null.
+    """
     is_2t = F.col("bet_type") == "2T"
     win = F.when(is_2t, F.col("win_combo_2tan")).otherwise(F.col("win_combo_2fuku"))
     pay = F.when(is_2t, F.col("payout_2tan_yen")).otherwise(F.col("payout_2fuku_yen"))
-    settled = F.col("_race").isNotNull() & win.isNotNull() & (win != "-")
+    settled = win.isNotNull() & (win != "-")
     hit = F.col("combo") == win
     stake = money(F.coalesce(F.col("stake"), F.lit(0)))
     odds = F.when(hit, money(pay.cast("decimal(20,2)") / F.lit(100))).otherwise(F.lit(0).cast(MONEY))
@@ -49,7 +55,7 @@ def settle(tickets: DataFrame, races: DataFrame) -> DataFrame:
             "net_profit": F.when(settled, money(payout - stake)),
         }
     )
-    return out.drop("_race", "win_combo_2tan", "win_combo_2fuku", "payout_2tan_yen", "payout_2fuku_yen")
+    return out.drop(*RESULT_COLUMNS)
 
 
 def distinct_tickets(ledger: DataFrame, key=TICKET_KEY) -> DataFrame:

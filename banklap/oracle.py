@@ -603,6 +603,55 @@ SELECT r.race_id, r.car_num, CAST(coalesce(c.distance, 2025) AS DOUBLE) AS dista
   CASE WHEN regexp_matches(trim(r.grad), '^[0-9]+$') THEN CAST(trim(r.grad) AS DOUBLE) ELSE 0.0 END AS grad_num
 FROM riders r JOIN cur c ON c.race_id = r.race_id"""
 
+FORM_AS_KNOWN_SQL = f"""WITH {_CUR}, {_RIDERS},
+ingests AS (
+  SELECT race_id, ingest_seq, min(CAST(timezone('UTC', ingested_at) AS DATE)) AS arrived FROM race_log GROUP BY ALL
+),
+days AS (SELECT DISTINCT race_date AS day FROM riders),
+newest AS (
+  SELECT d.day, i.race_id, max(i.ingest_seq) AS ingest_seq FROM days d JOIN ingests i ON i.arrived <= d.day GROUP BY ALL
+),
+known AS (
+  SELECT DISTINCT n.day, e.name, e.race_date, e.car_num, e.race_id, e.place_code, {_RANK_CODE} AS code
+  FROM newest n JOIN rider_entries e USING (race_id, ingest_seq) WHERE e.existence = 1 AND e.race_date < n.day
+  UNION ALL SELECT race_date, name, race_date, car_num, race_id, place_code, 0 FROM riders
+),
+before AS (
+  SELECT r.race_id, r.car_num, r.race_date, r.place_code, k.race_date AS pd, k.place_code AS pp, k.code
+  FROM riders r LEFT JOIN known k ON k.day = r.race_date AND k.name = r.name
+   AND (k.race_date, k.car_num, k.race_id) < (r.race_date, r.car_num, r.race_id)
+  QUALIFY row_number() OVER (PARTITION BY r.race_id, r.car_num ORDER BY k.race_date DESC NULLS LAST, k.car_num DESC, k.race_id DESC) = 1
+)
+SELECT race_id, car_num, pd AS prev_date, pp AS prev_place_code, CAST(coalesce(code, 99) AS INT) AS prev_rank,
+  CAST(coalesce(race_date - pd, 30) AS INT) AS days_since_last,
+  CAST(CASE WHEN pp = place_code AND race_date - pd <= 3 THEN code ELSE 99 END AS INT) AS series_prev_rank
+FROM before"""
+
+REPLAY_DAILY_LEDGER_SQL = f"""WITH {_LEDGER_TICKETS},
+entered AS (SELECT *, CAST(timezone('UTC', logged_at) AS DATE) AS day FROM lt),
+arrived AS (SELECT DISTINCT * EXCLUDE ingested_at, CAST(timezone('UTC', ingested_at) AS DATE) AS day FROM race_log),
+days AS (SELECT day FROM entered UNION SELECT day FROM arrived),
+cur AS (
+  SELECT d.day || a.race_id AS race_id, a.* EXCLUDE (race_id, day) FROM days d JOIN arrived a ON a.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, a.race_id ORDER BY a.ingest_seq DESC) = 1
+),
+held AS (
+  SELECT d.day AS run_date, d.day || e.race_id AS race_id, e.race_id || '/' || e.rule_id || '/' || e.combo AS ticket, e.day AS entry,
+    e.bet_type, e.combo, e.stake FROM days d JOIN entered e ON e.day <= d.day
+),
+{_settle("held")},
+steps AS (
+  SELECT *, row(actual_stake, confirmed_odds, is_hit, payout, net_profit)::VARCHAR AS state, lag(state) OVER w AS old, lag(is_hit) OVER w AS old_hit
+  FROM settled WINDOW w AS (PARTITION BY ticket ORDER BY run_date)
+),
+accounts AS (
+  SELECT run_date, count(*) FILTER (run_date = entry) AS appended, count(*) FILTER (is_hit IS NOT NULL AND old_hit IS NULL) AS settled,
+    count(*) FILTER (old_hit IS NOT NULL AND state <> old) AS resettled, count(*) FILTER (is_hit IS NULL) AS open_tickets,
+    CAST(coalesce(sum(net_profit), 0) AS DECIMAL(18, 2)) AS balance
+  FROM steps GROUP BY run_date
+)
+SELECT * FROM accounts WHERE appended + settled + resettled > 0"""
+
 NAMESAKE_AUDIT_SQL = f"""WITH {_CUR}, {_RIDERS},
 p AS (SELECT *, regexp_replace(name, '[\\s\u3000]+', '', 'g') AS clean_name FROM riders),
 l AS (SELECT *, lag(race_id || '#' || car_num) OVER (PARTITION BY name ORDER BY race_date, car_num, race_id) AS by_name,
@@ -614,6 +663,8 @@ FROM l GROUP BY 1 HAVING count(DISTINCT grad) > 1 OR count(DISTINCT name) > 1"""
 
 ORACLE_SQL: dict[str, str] = {
     "namesake_audit": NAMESAKE_AUDIT_SQL,
+    "replay_daily_ledger": REPLAY_DAILY_LEDGER_SQL,
+    "form_as_known": FORM_AS_KNOWN_SQL,
     "forecast_accuracy": FORECAST_ACCURACY_SQL,
     "rider_pair_history": RIDER_PAIR_HISTORY_SQL,
     "coerce_columns": COERCE_COLUMNS_SQL,

@@ -3,8 +3,8 @@
 Parsing HTML is the one step that needs Python: each page is parsed once by
 :func:`parse_html` inside ``mapInArrow`` (Arrow batches),
 and reduced to plain columns: cleaned title and visible text, link targets,
-tables as rows of cell texts, the formation spans, the weather line and the
-refund items. The extraction rules then run as native Spark expressions.
+tables as rows of cell texts, the formation spans, the market odds of
+two-rider tickets, the weather line and the refund items. The extraction rules then run as native Spark expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _WS = re.compile(r"\s+")
+# Captions of the exacta and quinella odds tables, with the bet type of each.
+PAIR_ODDS_CAPTIONS = {"2車単": "2T", "2車複": "2F"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -177,6 +179,27 @@ def _table(t: _Node) -> dict:
     return {"cls": " ".join(t.classes()), "text": clean_text(t.text()), "rows": rows}
 
 
+def _pair_odds(tables: list[_Node]) -> list[dict]:
+    """Market odds of two-rider tickets as on the page: a header cell and the text of the next data cell in its row."""
+    out = []
+    for t in tables:
+        caption = next(iter(t.iter("caption")), None)
+        bet_type = PAIR_ODDS_CAPTIONS.get(clean_text(caption.text())) if caption is not None else None
+        if bet_type is None or "odds_table" not in " ".join(t.classes()):
+            continue
+        for tr in t.iter("tr"):
+            cells = [c for c in tr.iter() if c.tag in ("th", "td")]
+            odds = None
+            found = []
+            for c in reversed(cells):
+                if c.tag == "td":
+                    odds = _WS.sub("", c.text())
+                else:
+                    found.append({"bet_type": bet_type, "combo": _WS.sub("", c.text()), "odds": odds})
+            out += reversed(found)
+    return out
+
+
 def _formation(dts: list[_Node]):
     for dt in dts:
         if "並び予想" in dt.text():
@@ -220,6 +243,7 @@ def reduce_page(html: str | None) -> dict:
         "hrefs": [a.attrs.get("href", "") for a in by_tag.get("a", []) if "href" in a.attrs],
         "formation": _formation(by_tag.get("dt", [])),
         "tables": [_table(t) for t in tables],
+        "pair_odds": _pair_odds(tables),
         "weather_text": clean_text(weather.text()) if weather is not None else None,
         "refunds": refunds,
     }
@@ -246,6 +270,9 @@ REDUCED_FIELDS = [
         T.ArrayType(T.StructType([T.StructField("space", T.BooleanType()), T.StructField("text", T.StringType())])),
     ),
     T.StructField("tables", T.ArrayType(_TABLE)),
+    T.StructField(
+        "pair_odds", T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in ("bet_type", "combo", "odds")]))
+    ),
     T.StructField("weather_text", T.StringType()),
     T.StructField(
         "refunds", T.ArrayType(T.StructType([T.StructField("dt", T.StringType()), T.StructField("dd", T.StringType())]))

@@ -84,3 +84,16 @@ def test_daily_run_on_stored_tables_matches(spark, scratch):
     want = want.join(spark.read.parquet(hist).select("race_id"), "race_id", "left_semi")
     got = spark.read.parquet(riders).select(*want.columns)
     assert not diff(got.collect(), want.collect())
+
+
+def test_replaying_days_again_leaves_the_ledger_as_it_is(spark, scratch):
+    from banklap import jobs
+
+    sf, path = str(data_dir() / "sf0.01"), str(scratch / "replayed")
+    first = jobs.replay_daily_ledger(spark, sf, path).collect()
+    stored = spark.read.parquet(path).count()
+    assert jobs.replay_daily_ledger(spark, sf, path).collect() == first
+    assert spark.read.parquet(path).count() == stored
+    entries = spark.read.parquet(path).filter("is_entry")
+    assert entries.filter("is_hit is not null or net_profit is not null").count() == 0
+    assert entries.count() == entries.dropDuplicates(["race_id", "rule_id", "combo"]).count()

@@ -227,3 +227,44 @@ def test_refetch_list(spark):
     assert [tuple(r) for r in got] == [(CODE, DAY, False, True, 2)]
     stored = races.selectExpr("url", "'1-2' as win_combo_2tan")
     assert X.refetch_list(X.discover_races(found.index), found.cards, found.results, stored, pages).count() == 0
+
+
+def _odds_page():
+    row = "<tr><th>{}</th><td>{}</td></tr>".format
+    tables = [
+        ("2車単", row("1-2", "4.5") + row("2 - 1", "1,020.5") + row("1-1", "3.0") + row("1=2", "3.0") + row("1-3", "欠場")
+         + row("1-2", "5.5") + "<tr><th>3-1</th><th>3-2</th><td>7.0</td><td>8.0</td></tr>" + "<tr><th>2-3</th></tr>"),
+        ("2車複", row("2=1", "2.5")), ("ワイド", row("1=2", "1.1")), ("3連単", row("1-2-3", "99.9")),
+    ]
+    odds = "".join(f"<table class='odds_table wide'><caption> {c}　</caption>{rows}</table>" for c, rows in tables)
+    return CARD.replace("</body>", odds + "<table><caption>2車単</caption>" + row("4-5", "6.0") + "</table></body>")
+
+
+def test_odds_tables(spark):
+    pages = PageSet.from_web_pages(_pages(spark, [(CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 9), _odds_page())]))
+    got = {tuple(r)[1:] for r in X.extract_odds_tables(pages.cards).collect()}
+    assert got == {
+        ("2T", 1, 2, 5.5), ("2T", 2, 1, 1020.5), ("2T", 1, 3, None), ("2T", 3, 1, 7.0), ("2T", 3, 2, 7.0), ("2T", 2, 3, None),
+        ("2F", 1, 2, 2.5),
+    }
+    plain = PageSet.from_web_pages(_pages(spark, [(CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 9), CARD)]))
+    assert X.extract_odds_tables(plain.cards).count() == 0
+
+
+def test_market_tickets(spark):
+    from banklap.plans.market import market_tickets
+
+    # The card's title and start time give segment P1; the scores 95.5, 101.2, 95.5 and 95.5 its probabilities.
+    pages = PageSet.from_web_pages(_pages(spark, [
+        (CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 9), _odds_page()),
+        (RESULT_URL, "result", DAY, 200, dt.datetime(2024, 3, 2, 21), RESULT),
+    ]))
+    rules = spark.createDataFrame(
+        [(1, "P1", "2T", 5.5, 2000.0, 0.0, 200), (2, "P1", "2F", 0.0, 2000.0, 0.0, 200), (3, "P1", "2T", 5.5, 5.5, 9.0, 200)],
+        "rule_id int, segment string, bet_type string, odds_min double, odds_max double, ev_min double, stake long",
+    )
+    got = {(r.car_a, r.car_b): r for r in market_tickets(pages.cards, pages.results, rules).collect()}
+    assert set(got) == {(1, 2), (2, 1), (3, 1), (3, 2)} and {r.rule_id for r in got.values()} == {1}
+    first, second = 95.5 / 387.7, 101.2 / 387.7
+    assert got[1, 2].ev == pytest.approx(5.5 * first * second / (1 - first))
+    assert market_tickets(pages.cards, pages.results.limit(0), rules).filter("is_hit is null and payout is null").count() == 4
