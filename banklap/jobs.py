@@ -26,6 +26,7 @@ from banklap.plans.views import RaceViews
 DEFAULT_FROM_DATE = dt.date(2020, 1, 1)
 DEFAULT_RUN_DATE = dt.date(2026, 6, 30)
 DEFAULT_PENDING_RUN_DATE = dt.date(2026, 7, 3)
+DEFAULT_CUTOFF = dt.date(2025, 1, 1)
 V13_RULES = (1, 2, 3)
 
 
@@ -671,6 +672,41 @@ def recommend_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.ledger
 
 
+def train_placing_models(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
+    """Chances of the first and second place for races from ``cutoff`` on, by models trained on earlier races.
+
+    The models and their quality per segment are stored under ``root`` (default: a new folder).
+    """
+    from banklap.plans import training as L
+    from banklap.session import work_path
+
+    v = RaceViews.of(spark, tables_dir)
+    races = v.races.select("race_id", (F.col("win_combo_2tan") != "-").alias("has_result"))
+    features = L.placing_features(v.riders_with_lines.join(races, "race_id"))
+    earlier = F.col("race_date") < F.lit(cutoff)
+    scored = L.train_and_score(
+        features, earlier & F.col("has_result"), ~earlier, L.train_placing, L.score_placing,
+        lambda rows: L.placing_quality(rows.filter("has_result")), root or work_path(spark, "placing-models"),
+    )
+    return scored.select("race_id", "car_num", "p_first", "p_second")
+
+
+def train_odds_models(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
+    """Odds of every combination on cards from ``cutoff`` on, by regressors trained on the market odds of earlier cards.
+
+    The models and their quality are stored under ``root`` (default: a new folder).
+    """
+    from banklap.plans import training as L
+    from banklap.session import work_path
+
+    earlier = F.col("race_date") < F.lit(cutoff)
+    scored = L.train_and_score(
+        L.odds_features(_pages(spark, tables_dir, ("card",)).cards), earlier, ~earlier, L.train_odds, L.score_odds,
+        L.odds_quality, root or work_path(spark, "odds-models"),
+    )
+    return scored.select(F.col("race_id").alias("race_code"), "bet_type", "car_a", "car_b", "pred_odds")
+
+
 def daily_race_run(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """The whole daily run; returns the per-day report (tickets, highest EV, message)."""
     from banklap.plans.daily import daily_run
