@@ -184,9 +184,10 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     links reach, and that document is kept. Null texts and texts without
     words have no shingles and are linked with nothing; shorter texts have
     their whole word sequence as one shingle. Repeated rows stay repeated and
-    share a class. Other columns of ``docs`` are not read.
+    share a class; rows without an id are left out. Other columns of ``docs``
+    are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     signed = _signed(docs, shingle_words)
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = signed.where("n_shingles > 0").groupBy(*same_set)
@@ -205,6 +206,6 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that are the first of their near-duplicate class, with all their columns."""
+    """The documents that are the first of their near-duplicate class, with all their columns; rows without an id are left out."""
     kept = near_duplicate_classes(docs, shingle_words, percent).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -134,8 +134,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by kind
     and start; spans found through contexts have the kind ``context`` and come
     last. ``base_sha256`` is the digest of the list without them. Null and
-    empty texts have no spans, repeated rows give repeated results, and other
-    columns of ``docs`` are not read.
+    empty texts have no spans, repeated rows give repeated results, rows without
+    an id get the base spans alone, and other columns of ``docs`` are not read.
     """
     mentions = written(_mentions(docs), "mentions")
     overlaps = lambda m: F.exists("seeds", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
