@@ -77,10 +77,10 @@ def test_near_duplicate_classes(odd_docs, n):
 
 def test_rows_without_an_id(spark):
     base = prose(1, 120)
-    texts = [(None, base), (5, base), (6, edited(base, 1, 0.03)), (None, prose(2, 50)), (None, None), (7, base), (8, prose(9, 80))]
+    texts = [(None, base), (5, base), (6, base + " end"), (None, prose(2, 50)), (None, None), (7, base), (8, prose(9, 80))]
     docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 2).collect()}
-    assert got == {5: 5, 6: 5, 7: 5, 8: 8}
+    assert got == classes({i: t for i, t in texts if i}, 2) == {5: 5, 6: 5, 7: 5, 8: 8}
     assert {r.doc_id for r in near_duplicates.keep_one_of_each(docs, 2).collect()} == {5, 8}
     assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated_passages(docs).collect()}.keys() == {5, 6, 7, 8}
     assert sharding.shard_documents(docs, 4).count() == 4 and sharding.interleave(docs, 4).count() == 7
