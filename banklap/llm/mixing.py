@@ -34,49 +34,74 @@ def text_form(text: Column) -> Column:
     )
 
 
-def calibrate(cells: DataFrame, power: float = 0.7, rounds: int = 12) -> DataFrame:
+def _listed(axis: str, shares: dict[str | None, float]) -> Column:
+    """The wanted share of a row's value of ``axis``, 0 for a value that is not listed."""
+    named = [F.struct(F.lit(v), F.lit(float(share))) for v, share in shares.items() if v is not None]
+    known = F.coalesce(F.map_from_entries(F.array(*named))[F.col(axis)], F.lit(0.0)) if named else F.lit(0.0)
+    return F.when(F.col(axis).isNull(), F.lit(float(shares.get(None, 0)))).otherwise(known)
+
+
+def _ratio(a: Column, b: Column) -> Column:
+    return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+
+def calibrate(
+    cells: DataFrame, power: float = 0.7, rounds: int = 12, targets: dict[str, dict[str | None, float]] | None = None
+) -> DataFrame:
     """``cells`` (one row per combination, with ``tokens``) with ``share``, the raked share of each cell.
 
-    The wanted marginals flatten the natural token shares by ``power`` (1 keeps
-    them, 0 makes all values of a column equal). The table has one row per
-    combination of column values, not per document, so it is fitted in one
-    partition and its windows need no exchange.
+    ``targets`` gives the wanted shares of a column by value, such as
+    ``{"source": {"web": 3, "books": 1}}``; they are scaled to sum to 1 over the
+    values present, and values not listed get nothing. The marginals of a column
+    without targets flatten its natural token shares by ``power`` (1 keeps them,
+    0 makes all values equal). The table has one row per combination of column
+    values, not per document, so it is fitted in one partition and its windows
+    need no exchange.
     """
+    targets = targets or {}
+    if unknown := set(targets) - set(AXES):
+        raise ValueError(f"targets for unknown columns: {sorted(unknown)}")
     fitted = cells.coalesce(1)
     everything = W.partitionBy()
     for axis in AXES:
         own = W.partitionBy(axis)
         flat = F.pow(F.sum("tokens").over(own) / F.sum("tokens").over(everything), F.lit(power))
-        fitted = fitted.withColumn("__flat", flat).withColumn("__cells", F.count("*").over(own))
+        wanted = _listed(axis, targets[axis]) if axis in targets else flat
+        fitted = fitted.withColumn("__flat", wanted).withColumn("__cells", F.count("*").over(own))
         one_each = F.sum(F.col("__flat") / F.col("__cells")).over(everything)
-        fitted = fitted.withColumn(f"__{axis}", F.col("__flat") / one_each).drop("__flat", "__cells")
+        fitted = fitted.withColumn(f"__{axis}", _ratio(F.col("__flat"), one_each)).drop("__flat", "__cells")
     fitted = fitted.withColumn("share", F.col("tokens") / F.sum("tokens").over(everything))
     for _ in range(rounds):
         for axis in AXES:
-            scale = F.col(f"__{axis}") / F.sum("share").over(W.partitionBy(axis))
+            scale = _ratio(F.col(f"__{axis}"), F.sum("share").over(W.partitionBy(axis)))
             fitted = fitted.withColumn("share", F.col("share") * scale)
     return fitted.drop(*[f"__{axis}" for axis in AXES])
 
 
-def sample_mixture(docs: DataFrame, topic: Column | None = None, power: float = 0.7, headroom: float = 1.5, seed: int = 23) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame, topic: Column | None = None, power: float = 0.7, seed: int = 23,
+    targets: dict[str, dict[str | None, float]] | None = None,
+) -> DataFrame:
     """``docs`` with ``topic``, ``tokens``, ``probability`` and ``sampled``.
 
-    A cell's probability is its raked share over its natural share, scaled so
-    that a cell that should grow by ``headroom`` or more is kept whole; no
-    probability passes 1. Null sources, languages and texts are values like
-    any other. Columns of ``docs`` with these four names are replaced. Equal
-    ids draw alike, so repeated rows stay or go together.
+    The sample's token shares are those of ``calibrate``. A cell's probability
+    is its raked share over its natural share, divided by the largest such
+    growth: the cell that should grow most is kept whole and all others give
+    way to it, so the further the targets are from the natural shares, the
+    smaller the sample. Null sources, languages and texts are values like any
+    other. Columns of ``docs`` with these four names are replaced. Equal ids
+    draw alike, so repeated rows stay or go together.
     """
     rows = docs.withColumns({
         "topic": text_form(docs["text"]) if topic is None else topic,
         "tokens": token_estimate(docs["text"]),
     })
-    cells = calibrate(rows.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), power)
+    cells = calibrate(rows.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), power, targets=targets)
     total = F.sum("tokens").over(W.partitionBy())
     growth = F.col("share") * total / F.col("tokens")
-    top = F.least(F.max("growth").over(W.partitionBy()), F.lit(headroom))
+    top = F.max("growth").over(W.partitionBy())
     rates = written(cells.withColumn("growth", growth).select(
-        *[F.col(a).alias(f"__{a}") for a in AXES], F.least(F.col("growth") / top, F.lit(1.0)).alias("probability")
+        *[F.col(a).alias(f"__{a}") for a in AXES], _ratio(F.col("growth"), top).alias("probability")
     ), "mixture")
     same = F.lit(True)
     for a in AXES:

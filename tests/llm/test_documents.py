@@ -196,6 +196,23 @@ def test_mixture_meets_the_wanted_shares(spark):
     assert got["b"].p == 1 and all(r.rate == pytest.approx(r.p, abs=0.02) for r in got.values())
 
 
+def test_sample_has_the_wanted_token_shares(spark):
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.when(F.col("id") % 4 > 0, "en").alias("lang"),
+        F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"),
+    )
+
+    def shares(axis, **options):
+        kept = mixing.sample_mixture(docs, **options).where("sampled").groupBy(axis).agg(F.sum("tokens").alias("n")).collect()
+        return {r[axis]: pytest.approx(r.n / sum(x.n for x in kept), abs=0.02) for r in kept}
+
+    assert shares("source", power=0.5) == {"a": 0.75, "b": 0.25}
+    targets = {"source": {"a": 2, "b": 3, "absent": 5}, "lang": {None: 0.7, "en": 0.3}}
+    assert shares("source", targets=targets) == {"a": 0.4, "b": 0.6}
+    assert shares("lang", targets=targets) == {None: 0.7, "en": 0.3}
+    assert shares("source", targets={"source": {"b": 1}}) == {"b": 1}
+
+
 def cut(texts: dict) -> dict:
     first, out = {}, {}
     for i in sorted(texts):
