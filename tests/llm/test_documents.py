@@ -181,6 +181,22 @@ def test_licenses(spark):
     assert got == {0: "Apache-2.0", 1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_licenses_inside_long_texts(spark):
+    mit = next(text for name, text, notice in license_scan.license_templates() if name == "MIT" and not notice)
+    gpl = "This work is licensed under the GNU {}General Public License, version {}."
+    wanted = {
+        f"{prose(1, 300)} {mit.replace('<year> <copyright holders>', '2020 Some Made-up Company')} {prose(2, 300)}": ("MIT", 1),
+        f"{prose(3, 60)}. Licensed under\nthe Apache License,\nVersion 2.0. {prose(4, 60)}": ("Apache-2.0", 1),
+        "Copyright 2020 Acme Inc. All rights reserved.": ("all rights reserved", 1), "Licensed under the MIT License.": ("MIT", 1),
+        gpl.format("", 2): ("GPL-2.0", 1), gpl.format("", 3): ("GPL-3.0", 1), gpl.format("Lesser ", 3): ("LGPL-3.0", 1),
+        gpl.format("Affero ", 3): ("AGPL-3.0", 1), "Licensed under the Apache License, Version 7.0.": (None, 0),
+        f"Licensed under CC BY-SA 3.0. {prose(5, 50)} All rights reserved.": ("CC-BY-SA-3.0", 2),
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: (r.license, r.n_notices) for r in license_scan.scan_licenses(docs).collect()}
+    assert got == dict(enumerate(wanted.values()))
+
+
 def test_mixture_meets_the_wanted_shares(spark):
     cells = [(s, lang, t, n * m * k) for s, n in (("a", 900), ("b", 100)) for lang, m in (("en", 8), ("de", 2)) for t, k in (("x", 3), (None, 1))]
     fitted = mixing.calibrate(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), power=0.5).collect()
