@@ -1,10 +1,10 @@
 """Personal data: base patterns, and identifiers found through contexts that the base ones share.
 
 Four patterns find e-mail addresses, IP addresses, card and phone numbers.
-Their contexts then serve as seeds: a context (the word before) that mostly
-introduces known personal data is trusted, values that it introduces become
-known in turn, and after a few rounds the trusted contexts mark identifiers
-that no base pattern describes. All steps are native expressions and joins.
+Their contexts then serve as seeds: a context (the word before, the two words
+before, or the word after) that mostly goes with known personal data is
+trusted, values that it goes with become known in turn, and after a few rounds
+the trusted contexts mark identifiers that no base pattern describes. All steps are native expressions and joins.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banklap.llm.stored import written
-from banklap.llm.text import let, running_starts, total
+from banklap.llm.text import let, running_starts, total, words
 
 # Possessive repeats keep matching linear and iterative on very long texts. An
 # e-mail or IP address starts where its run of characters starts, or right
@@ -28,6 +28,8 @@ PATTERNS = {
 #: Identifier-like words: ten or more letters, digits and signs with at least six digits.
 CANDIDATE = r"(?<![A-Za-z0-9])(?=(?:[A-Za-z_.-]*+[0-9]){6})[A-Za-z0-9][A-Za-z0-9_.-]{8,}+"
 FOUND = "context"
+#: Characters before and after a value in which its contexts are sought.
+REACH = 40
 
 
 def _luhn(digits: Column) -> Column:
@@ -89,33 +91,31 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     columns = {kind: F.when(needs.get(kind, digit), valid(kind)).otherwise(none) for kind in PATTERNS}
 
-    def with_context(found: Column) -> Column:
-        def before(m: Column) -> Column:
-            reach = F.least(m["start"], F.lit(40)).cast("int")
-            return F.substring(text, m["start"].cast("int") - reach + 1, reach)
+    def contexts(m: Column) -> Column:
+        reach = F.least(m["start"], F.lit(REACH)).cast("int")
+        around = F.struct(
+            F.substring(text, m["start"].cast("int") - reach + 1, reach).alias("before"),
+            F.substring(text, m["end"].cast("int") + 1, F.lit(REACH)).alias("after"),
+        )
+        return let(around, lambda near: F.filter(F.array(*[
+            F.when(word != "", F.concat(F.lit(place), F.lower(F.regexp_replace(word, r"\s+", " "))))
+            for place, word in (
+                ("<1 ", F.regexp_extract(near["before"], r"(?<!\S)(\S*\p{L}\S*)\s*$", 1)),
+                ("<2 ", F.regexp_extract(near["before"], r"(?<!\S)(\S+\s+\S+)\s*$", 1)),
+                (">1 ", F.regexp_extract(near["after"], r"^\S*\s+(\S*\p{L}\S*)", 1)),
+            )
+        ]), lambda c: c.isNotNull()))
 
-        return F.transform(found, lambda m: F.struct(
-            m["start"], m["end"], m["value"], F.lower(F.regexp_extract(before(m), r"(\S+\s+\S+|\S+)\s*$", 1)).alias("context")
-        ))
+    def with_context(found: Column) -> Column:
+        return F.transform(found, lambda m: F.struct(m["start"], m["end"], m["value"], contexts(m).alias("contexts")))
 
     columns["other"] = with_context(F.when(digit, matches(text, CANDIDATE)).otherwise(none))
     columns["seeds"] = with_context(F.flatten(F.array(*[columns[k] for k in PATTERNS])))
     return docs.select("doc_id", *[c.alias(n) for n, c in columns.items()])
 
 
-def trusted_contexts(mentions: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.8) -> DataFrame:
-    """Contexts that introduce personal data, scored over the graph of contexts and values.
-
-    A value found by a base pattern scores 1, any other starts at 0. In each
-    round a context scores the mean of its values, counted as one value more
-    than it has, and a value scores as its best context. Contexts need
-    ``support`` distinct values and a score of ``confidence``.
-    """
-    pairs = [
-        mentions.select(F.explode(column).alias("m")).select("m.context", "m.value", F.lit(known).alias("known"))
-        for column, known in (("seeds", 1.0), ("other", 0.0))
-    ]
-    graph = pairs[0].unionByName(pairs[1]).where("context <> ''").groupBy("context", "value").agg(F.max("known").alias("known"))
+def _scored_contexts(graph: DataFrame, rounds: int, support: int, confidence: float) -> DataFrame:
+    """Contexts with enough values and a high score, with their ``mentions``."""
     scored = graph.withColumn("score", F.col("known"))
     mean = F.sum("score") / (F.count("*") + 1)
     for _ in range(rounds - 1):
@@ -124,8 +124,39 @@ def trusted_contexts(mentions: DataFrame, rounds: int = 3, support: int = 5, con
             F.when(F.max("known") == 1.0, 1.0).otherwise(F.max("trust")).alias("score")
         )
         scored = graph.join(values, "value")
-    final = scored.groupBy("context").agg(mean.alias("trust"), F.count("*").alias("n"))
-    return final.where((F.col("n") >= support) & (F.col("trust") >= confidence)).select("context")
+    final = scored.groupBy("context").agg(mean.alias("trust"), F.count("*").alias("n"), F.sum("mentions").alias("mentions"))
+    return final.where((F.col("n") >= support) & (F.col("trust") >= confidence)).select("context", "mentions")
+
+
+def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """How often each of the given ``phrase`` values, words or pairs of words, occurs in the texts."""
+    pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
+    phrase = let(words(F.lower(F.coalesce("text", F.lit("")))), lambda w: F.concat(w, pairs(w)))
+    return docs.select(F.explode(phrase).alias("phrase")).join(F.broadcast(phrases), "phrase").groupBy("phrase").agg(F.count("*").alias("all"))
+
+
+def trusted_contexts(mentions: DataFrame, docs: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.8) -> DataFrame:
+    """Contexts that go with personal data, scored over the graph of contexts and values.
+
+    A value found by a base pattern scores 1, any other starts at 0. In each
+    round a context scores the mean of its values, counted as one value more
+    than it has, and a value scores as its best context. Contexts need
+    ``support`` distinct values and a score of ``confidence``, and that share of
+    all places where their words occur must be next to identifiers: this leaves
+    out common words. Leaving contexts out only lowers scores, so the words
+    are counted for the contexts alone that pass without this rule.
+    """
+    pairs = [
+        mentions.select(F.explode(column).alias("m")).select(F.explode("m.contexts").alias("context"), "m.value", F.lit(known).alias("known"))
+        for column, known in (("seeds", 1.0), ("other", 0.0))
+    ]
+    graph = written(pairs[0].unionByName(pairs[1]).groupBy("context", "value").agg(
+        F.max("known").alias("known"), F.count("*").alias("mentions")
+    ), "contexts")
+    likely = written(_scored_contexts(graph, rounds, support, confidence).withColumn("phrase", F.expr("substring(context, 4)")), "likely-contexts")
+    counted = likely.join(_occurrences(docs, likely.select("phrase").distinct()), "phrase", "left")
+    telling = counted.where(F.col("mentions") >= confidence * F.coalesce("all", F.lit(0))).select("context")
+    return _scored_contexts(graph.join(F.broadcast(written(telling, "telling-contexts")), "context", "left_semi"), rounds, support, confidence).select("context")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -140,8 +171,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     mentions = written(_mentions(docs), "mentions")
     overlaps = lambda m: F.exists("seeds", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
     mentions = mentions.withColumn("other", F.filter("other", lambda m: ~overlaps(m)))
-    in_context = mentions.select("doc_id", F.explode("other").alias("m")).select("doc_id", "m.start", "m.end", "m.context")
-    found = in_context.join(trusted_contexts(mentions), "context", "left_semi").groupBy("doc_id").agg(
+    in_context = mentions.select("doc_id", F.explode("other").alias("m")).select("doc_id", "m.start", "m.end", F.explode("m.contexts").alias("context"))
+    found = in_context.join(trusted_contexts(mentions, docs), "context", "left_semi").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")
     )
     base = F.concat_ws(",", F.flatten(F.array(*[_spans(kind, F.col(kind)) for kind in PATTERNS])))

@@ -174,6 +174,17 @@ def test_contexts_reveal_identifiers_of_unknown_form(spark):
     assert spans[50] == "context:22:35" and spans[51] == ""
 
 
+def test_one_word_reveals_identifiers_after_varying_words(spark):
+    # Made-up identifiers for this test only.
+    known = [(i, f"{prose(i, 9)}\npassport: user{i}@mail.example {prose(i + 100, 9)} the user{i}@mail.example") for i in range(30)]
+    common = [(i, "the cat and the dog and the bird") for i in range(30, 60)]
+    unknown = [(60, "lee\nPassport:  AB-12345678-X now"), (61, "build the AB-12345678-Y")]
+    after = [(i, f"{prose(i, 3)} user{i}@mail.example (mailbox) {prose(i + 100, 3)}") for i in range(70, 90)] + [(90, "see AB-12345678-Z (mailbox)")]
+    docs = spark.createDataFrame(known + common + unknown + after, "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
+    assert spans[60] == "context:15:28" and spans[61] == "" and spans[90] == "context:4:17"
+
+
 def test_licenses(spark):
     texts = ["x\nLicensed under the  APACHE license version 2.0\ny", "Released under the MIT License.", "We license pumps.", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
