@@ -24,6 +24,8 @@ STOP_WORDS = (
     "le la les de des et en un une du est que qui dans pour au sur par ou ne "
     "el los las y del se con por su para al lo como más no una"
 ).split()
+#: Codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "eng", "de", "deu", "ger", "fr", "fra", "fre", "es", "spa")
 
 
 @dataclass(frozen=True)
@@ -102,12 +104,26 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def passes(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All rules of the threshold table as one condition on the measures."""
+def stop_words_known(docs: DataFrame, m: Column) -> Column:
+    """Whether stop words can judge a text: by its ``lang``, or without one unless most of it is in another script than Latin."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    other_script = F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}&&[^\p{IsLatin}]]", ""))
+    by_script = 2 * other_script <= m["word_chars"]
+    if "lang" not in docs.columns:
+        return by_script
+    code = F.regexp_extract(F.lower("lang"), "^[a-z]*", 0)
+    return F.when(F.coalesce(code, F.lit("")) != "", code.isin(*STOP_WORD_LANGUAGES)).otherwise(by_script)
+
+
+def passes(m: Column, rules: tuple[Rule, ...] = RULES, stop_words: Column | None = None) -> Column:
+    """All rules of the threshold table as one condition on the measures; those on stop words only where ``stop_words`` holds."""
     verdict = F.lit(True)
     for r in rules:
         ratio = m[r.top] / F.greatest(m[r.bottom], F.lit(1))
-        verdict = verdict & ((m["n_words"] < r.min_words) | ratio.between(r.low, r.high))
+        holds = (m["n_words"] < r.min_words) | ratio.between(r.low, r.high)
+        if r.top == "n_stop_words" and stop_words is not None:
+            holds = holds | ~stop_words
+        verdict = verdict & holds
     return verdict
 
 
@@ -115,13 +131,13 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     """One row per document: its counts, ``base_failed`` and ``kept``.
 
     Null and empty texts have no words and fail; repeated rows are judged
-    alike; other columns of ``docs`` are not read.
+    alike; of the other columns of ``docs`` only ``lang`` is read, if there is one.
     """
-    measured = docs.select("doc_id", measures(F.col("text")).alias("m"))
     m = F.col("m")
+    measured = docs.withColumn("m", measures(F.col("text")))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words")
     return measured.select(
-        "doc_id", *[m[n].alias(n) for n in names], base_failed(m).alias("base_failed"), (~base_failed(m) & passes(m, rules)).alias("kept")
+        "doc_id", *[m[n].alias(n) for n in names], base_failed(m).alias("base_failed"), (~base_failed(m) & passes(m, rules, stop_words_known(docs, m))).alias("kept")
     )
 
 
@@ -129,4 +145,4 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass, with all their columns."""
     m = "__measures"
     measured = docs.withColumn(m, measures(docs["text"]))
-    return measured.where(~base_failed(F.col(m)) & passes(F.col(m), rules)).drop(m)
+    return measured.where(~base_failed(F.col(m)) & passes(F.col(m), rules, stop_words_known(docs, F.col(m)))).drop(m)

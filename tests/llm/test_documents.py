@@ -49,6 +49,15 @@ def test_quality_rules_judge_ratios(spark):
     assert [r.doc_id for r in quality.keep_good(docs).collect()] == [0]
 
 
+def test_stop_words_judge_their_languages_only(spark):
+    greek = "".join(chr(c) for c in range(0x3B1, 0x3C9))
+    in_greek = prose(1, 80).translate(str.maketrans("abcdefghijklmnoprstuvz", greek[:22]))
+    rows = [(0, in_greek, "el"), (1, in_greek, None), (2, prose(1, 80), "fi"), (3, prose(1, 80), "en-GB"), (4, prose(1, 80), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {0, 1, 2}
+    assert {r.doc_id for r in quality.judge_documents(docs).where("kept").collect()} == {0, 1, 2}
+
+
 def classes(texts: dict, n: int) -> dict:
     sets = {i: shingles(t, n) for i, t in texts.items()}
     parent = {i: i for i in texts}
