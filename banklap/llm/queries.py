@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklap.llm import decontamination, license_scan, mixing, near_duplicates, pii, quality, repeated_passages, sharding, token_counts
+from banklap.llm import (
+    decontamination, lexical_search, license_scan, mixing, near_duplicates, pii, quality, repeated_passages, sharding, token_counts,
+    vector_search,
+)
 from banklap.session import work_path
 from banklap.sources.tables import read_table
 
@@ -68,3 +71,16 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the passages that earlier documents hold, as a digest."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    lexical_search.build_index(read_table(spark, tables_dir, "documents"), index := work_path(spark, "word-index"))
+    return lexical_search.search(spark, index, read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth embedding, in steps of a 256th."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.whole_components(rows["embedding"], 256).alias("vector"))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
