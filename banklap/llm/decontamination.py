@@ -5,7 +5,8 @@ find it. Items are therefore partitioned by size, and documents are cut into
 windows of about the size of each partition's items: an item that a document
 contains makes up a good part of one window, and the two then share one of
 many MinHashes. Shared MinHashes only propose pairs; a pair counts when the
-document holds enough of the item's word shingles.
+document holds enough of the item's word shingles. Items of few shingles are
+looked up by each of them, and items shorter than a shingle by all their words.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from banklap.session import ship_package
 HASHES = 64
 #: Shingles of the smallest window block; blocks double from partition to partition.
 SMALLEST_BLOCK = 8
+#: Items with so many shingles at most are looked up by every one of them.
+FEW = 8
 #: Test items sent to the tasks at a time; documents are read once for each such block of items.
 ITEMS_PER_PASS = 20_000
 
@@ -37,9 +40,19 @@ class ItemIndex:
     def __init__(self, ids: list[int], texts: list[str | None], shingle_words: int, percent: int):
         self.size, self.percent = shingle_words, percent
         sets = list(shingle_sets(pa.array(texts, pa.string()), shingle_words))
-        self.items = [(i, s) for i, s in zip(ids, sets) if len(s)]
+        lengths = [len(w) for _, data, starts in text_slices(pa.array(texts, pa.string())) for w in _by_row(*word_hashes(data, starts))]
+        self.items = [(i, s) for i, s, n in zip(ids, sets, lengths) if n >= shingle_words]
+        # By number of words: the hashes of items shorter than a shingle, with their ids.
+        self.short: dict[int, list[tuple[np.uint64, int]]] = {}
+        for i, s, n in zip(ids, sets, lengths):
+            if 0 < n < shingle_words:
+                self.short.setdefault(n, []).append((s[0], i))
+        few = [(h, n) for n, (_, s) in enumerate(self.items) if len(s) <= FEW for h in s]
+        self.few = tuple(np.array(x, t) for x, t in zip(zip(*sorted(few)), (np.uint64, np.int64))) if few else None
         levels: dict[int, list[int]] = {}
         for n, (_, s) in enumerate(self.items):
+            if len(s) <= FEW:
+                continue
             level = max(0, int(np.ceil(np.log2(1.25 * len(s) / SMALLEST_BLOCK))))
             levels.setdefault(level, []).append(n)
         self.levels = {}
@@ -49,7 +62,12 @@ class ItemIndex:
             self.levels[level] = np.take_along_axis(least, order, 1), np.array(members)[order]
 
     def proposals(self, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Windows as (first shingle, end) with the items that share a MinHash with them."""
+        """Windows as (first shingle, end) with the items that share a MinHash, or one of few shingles, with them."""
+        if self.few:
+            known, members = self.few
+            for at in np.flatnonzero(np.isin(hashes, known)):
+                first, last = np.searchsorted(known, hashes[at]), np.searchsorted(known, hashes[at], "right")
+                yield int(at), int(at) + 1, members[first:last]
         top = max(self.levels, default=-1)
         unit = SMALLEST_BLOCK << max(top, 0)
         padded = np.full(-(-len(hashes) // unit) * unit + unit, 2**32 - 1, np.uint32)
@@ -73,8 +91,12 @@ class ItemIndex:
     def found(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(row, item id, shared shingles) for every item that a text contains."""
         for row, data, starts in text_slices(texts):
-            words, ends = word_hashes(data, starts)
-            parts = [shingles(words[a:b], self.size) for a, b in zip(ends[:-1], ends[1:])]
+            texts_words = list(_by_row(*word_hashes(data, starts)))
+            for n, short in self.short.items():
+                for r, words in enumerate(texts_words):
+                    runs = shingles(words, n) if len(words) >= n else words[:0]
+                    yield from ((row + r, item, 1) for h, item in short if h in runs)
+            parts = [shingles(words, self.size) for words in texts_words]
             edges = np.cumsum([0, *map(len, parts)])
             hashes = np.concatenate(parts)
             pairs = set()
@@ -88,6 +110,11 @@ class ItemIndex:
                     yield row + r, item, shared
 
 
+def _by_row(words: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The word hashes of each row of a slice."""
+    return (words[a:b] for a, b in zip(ends[:-1], ends[1:]))
+
+
 def low(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
@@ -105,9 +132,9 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, p
     """One row for every document and test item that it contains: ``doc_id``, ``item_id``, ``n_shared``.
 
     A document contains an item when it holds ``percent`` of the item's
-    distinct word shingles. Null and empty texts contain nothing and are
-    contained in nothing; an item shorter than a shingle is only found in
-    documents that consist of its words. Repeated rows give repeated results.
+    distinct word shingles; an item shorter than a shingle, when it holds the
+    item's words in a row. Null and empty texts contain nothing and are
+    contained in nothing. Repeated rows give repeated results.
     """
     ship_package(docs.sparkSession)
     result = None
@@ -127,7 +154,10 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, p
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that contain no test item, with all their columns; nothing is shuffled."""
+    """The documents that contain no test item, with all their columns; nothing is shuffled.
+
+    Rows without a text or an id stay, and repeated rows stay or go together.
+    """
     ship_package(docs.sparkSession)
     for index in _indexes(items, shingle_words, percent):
 

@@ -2,8 +2,9 @@
 
 Token counts are summed per cell (source, language, topic). The cell weights
 are scaled in turn until their sums over each of the three columns meet the
-wanted shares; every document is then kept with its cell's calibrated
-probability, drawn from a seeded hash of its id.
+wanted shares. A budget of tokens is then spent by these weights: each document
+is expected to appear a calibrated number of times, and a seeded draw rounds
+that number to whole copies.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from banklap.llm.stored import written
 
 AXES = ("source", "lang", "topic")
 BYTES_PER_TOKEN = 4
+#: Cells that are fitted in one task, without an exchange between the steps.
+CELLS_PER_TASK = 200_000
 
 
 def token_estimate(text: Column) -> Column:
@@ -54,23 +57,20 @@ def calibrate(
     ``{"source": {"web": 3, "books": 1}}``; they are scaled to sum to 1 over the
     values present, and values not listed get nothing. The marginals of a column
     without targets flatten its natural token shares by ``power`` (1 keeps them,
-    0 makes all values equal). The table has one row per combination of column
-    values, not per document, so it is fitted in one partition and its windows
-    need no exchange.
+    0 makes all values equal).
     """
     targets = targets or {}
     if unknown := set(targets) - set(AXES):
         raise ValueError(f"targets for unknown columns: {sorted(unknown)}")
-    fitted = cells.coalesce(1)
-    everything = W.partitionBy()
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    fitted = cells.coalesce(1) if n_cells <= CELLS_PER_TASK else cells
+    fitted = fitted.withColumn("share", _ratio(F.col("tokens"), F.lit(total)))
     for axis in AXES:
-        own = W.partitionBy(axis)
-        flat = F.pow(F.sum("tokens").over(own) / F.sum("tokens").over(everything), F.lit(power))
-        wanted = _listed(axis, targets[axis]) if axis in targets else flat
-        fitted = fitted.withColumn("__flat", wanted).withColumn("__cells", F.count("*").over(own))
-        one_each = F.sum(F.col("__flat") / F.col("__cells")).over(everything)
-        fitted = fitted.withColumn(f"__{axis}", _ratio(F.col("__flat"), one_each)).drop("__flat", "__cells")
-    fitted = fitted.withColumn("share", F.col("tokens") / F.sum("tokens").over(everything))
+        wanted = lambda tokens: _listed(axis, targets[axis]) if axis in targets else F.pow(tokens / F.lit(total), F.lit(power))
+        by_value = cells.groupBy(axis).agg(F.sum("tokens").alias("tokens"))
+        scale = by_value.agg(F.sum(wanted(F.col("tokens")))).first()[0]
+        own = F.sum("tokens").over(W.partitionBy(axis))
+        fitted = fitted.withColumn(f"__{axis}", _ratio(wanted(own), F.lit(scale)))
     for _ in range(rounds):
         for axis in AXES:
             scale = _ratio(F.col(f"__{axis}"), F.sum("share").over(W.partitionBy(axis)))
@@ -80,32 +80,31 @@ def calibrate(
 
 def sample_mixture(
     docs: DataFrame, topic: Column | None = None, power: float = 0.7, seed: int = 23,
-    targets: dict[str, dict[str | None, float]] | None = None,
+    targets: dict[str, dict[str | None, float]] | None = None, budget: int | None = None,
 ) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``probability`` and ``sampled``.
-
-    The sample's token shares are those of ``calibrate``. A cell's probability
-    is its raked share over its natural share, divided by the largest such
-    growth: the cell that should grow most is kept whole and all others give
-    way to it, so the further the targets are from the natural shares, the
-    smaller the sample. Null sources, languages and texts are values like any
-    other. Columns of ``docs`` with these four names are replaced. Equal ids
-    draw alike, so repeated rows stay or go together.
+    """``docs`` with ``topic``, ``tokens``, ``expected_copies`` and ``copies``.
+
+    The sample holds ``budget`` tokens (by default as many as ``docs``), with
+    each document counted ``copies`` times, and its token shares are those of
+    ``calibrate``. A document of a combination that should grow appears once or
+    more, one of a combination that should shrink once or not at all. Null
+    sources, languages and texts are values like any other. Columns of ``docs``
+    with these four names are replaced. Repeated rows draw alike, so they stay
+    or go together.
     """
     rows = docs.withColumns({
         "topic": text_form(docs["text"]) if topic is None else topic,
         "tokens": token_estimate(docs["text"]),
     })
-    cells = calibrate(rows.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), power, targets=targets)
-    total = F.sum("tokens").over(W.partitionBy())
-    growth = F.col("share") * total / F.col("tokens")
-    top = F.max("growth").over(W.partitionBy())
-    rates = written(cells.withColumn("growth", growth).select(
-        *[F.col(a).alias(f"__{a}") for a in AXES], _ratio(F.col("growth"), top).alias("probability")
+    cells = written(rows.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), "cells")
+    spent = F.lit(budget if budget is not None else cells.agg(F.sum("tokens")).first()[0])
+    rates = written(calibrate(cells, power, targets=targets).select(
+        *[F.col(a).alias(f"__{a}") for a in AXES], _ratio(F.col("share") * spent, F.col("tokens")).alias("expected_copies")
     ), "mixture")
     same = F.lit(True)
     for a in AXES:
         same = same & rows[a].eqNullSafe(rates[f"__{a}"])
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id")) / F.lit(2.0**64) + 0.5
-    columns = [c for c in rows.columns if c not in ("probability", "sampled")]
-    return rows.select(columns).join(rates, same).select(*columns, "probability", (draw < F.col("probability")).alias("sampled"))
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")) / F.lit(2.0**64) + 0.5
+    columns = [c for c in rows.columns if c not in ("expected_copies", "copies")]
+    mixed = rows.select(columns).join(rates, same).select(*columns, "expected_copies")
+    return mixed.withColumn("copies", F.floor(F.col("expected_copies") + draw))

@@ -206,6 +206,11 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that are the first of their near-duplicate class, with all their columns; rows without an id are left out."""
+    """The documents that are the first of their near-duplicate class, with all their columns.
+
+    Rows that repeat an id and its text count once; different texts with one id
+    stay or go together. Rows without an id can't be linked, and all stay.
+    """
     kept = near_duplicate_classes(docs, shingle_words, percent).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = docs.join(kept, "doc_id", "left_semi").withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
+    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -34,9 +34,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampling probability and draw of every document after raking to the flattened mixture."""
+    """How often the flattened mixture holds every document, on average and as drawn."""
     mixed = mixing.sample_mixture(read_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", *mixing.AXES, "tokens", "probability", "sampled")
+    return mixed.select("doc_id", *mixing.AXES, "tokens", "expected_copies", "copies")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

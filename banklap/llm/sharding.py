@@ -77,7 +77,12 @@ def interleave(docs: DataFrame, shards: int = 16, seed: int = 17, stratum: str =
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 17, stratum: str = "source") -> DataFrame:
-    """``docs`` with ``shard`` and ``slot``, one row per id; rows without an id are left out."""
-    docs = docs.where("doc_id is not null").drop("shard", "slot")
-    plan = _placed(_measured(docs, seed, stratum).dropDuplicates(["doc_id"]), shards)
-    return docs.dropDuplicates(["doc_id"]).join(plan.select("doc_id", "shard", "slot"), "doc_id")
+    """``docs`` with ``shard`` and ``slot``; rows that repeat an id (or have none) and its text count once."""
+    docs = docs.drop("shard", "slot")
+    text = F.coalesce("text", F.lit(""))
+    keys = {"__size": (F.octet_length(text) + 1).cast("long"), "__crc32": F.crc32(text.cast("binary"))}
+    plan = _placed(_measured(docs, seed, stratum).dropDuplicates(["doc_id", "size", "text_crc32"]), shards)
+    plan = plan.select(F.col("doc_id").alias("__id"), "size", "text_crc32", "shard", "slot")
+    rows = docs.withColumns(keys).dropDuplicates(["doc_id", *keys])
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__size") == F.col("size")) & (F.col("__crc32") == F.col("text_crc32"))
+    return rows.join(plan, same).select(*[rows[c] for c in docs.columns], "shard", "slot")

@@ -90,9 +90,13 @@ def test_rows_without_an_id(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 2).collect()}
     assert got == classes({i: t for i, t in texts if i}, 2) == {5: 5, 6: 5, 7: 5, 8: 8}
-    assert {r.doc_id for r in near_duplicates.keep_one_of_each(docs, 2).collect()} == {5, 8}
+    stay = near_duplicates.keep_one_of_each(docs.unionAll(docs.where("doc_id > 0")), 2)
+    assert sorted((r.doc_id or 0, r.text or "") for r in stay.collect()) == sorted((i or 0, t or "") for i, t in texts if i not in (6, 7))
     assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated_passages(docs).collect()}.keys() == {5, 6, 7, 8}
-    assert sharding.shard_documents(docs, 4).count() == 4 and sharding.interleave(docs, 4).count() == 7
+    assert sharding.interleave(docs, 4).count() == 7
+    again = docs.unionAll(docs).unionAll(spark.createDataFrame([(8, "another text", "s")], docs.schema))
+    dealt = [(r.doc_id or 0, r.text or "") for r in sharding.shard_documents(again, 4).collect()]
+    assert sorted(dealt) == sorted([*((i or 0, t or "") for i, t in texts), (8, "another text")])
     assert quality.judge_documents(docs).count() == 7 and pii.find_personal_data(docs).count() == 7
 
 
@@ -223,13 +227,44 @@ def test_mixture_meets_the_wanted_shares(spark):
     share = sum(r.share for r in fitted if r.source == "a")
     assert share == pytest.approx(0.9**0.5 / (0.9**0.5 + 0.1**0.5), abs=1e-6)
     assert sum(r.share for r in fitted) == pytest.approx(1)
-    docs = spark.range(20_000).select(
-        F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang"),
-        F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"),
-    )
-    got = {r.source: r for r in mixing.sample_mixture(docs, power=0.5).groupBy("source").agg(
-        F.avg(F.col("sampled").cast("int")).alias("rate"), F.first("probability").alias("p")).collect()}
-    assert got["b"].p == 1 and all(r.rate == pytest.approx(r.p, abs=0.02) for r in got.values())
+
+
+def fitted_in_a_loop(cells: dict[tuple, int], power: float) -> dict[tuple, float]:
+    """Raked shares by scaling a table of cells in plain loops."""
+    total = sum(cells.values())
+    share = {c: n / total for c, n in cells.items()}
+    for _ in range(12):
+        for axis in range(3):
+            tokens, now = Counter(), Counter()
+            for c in cells:
+                tokens[c[axis]] += cells[c]
+                now[c[axis]] += share[c]
+            flat = {v: (n / total) ** power for v, n in tokens.items()}
+            share = {c: x * flat[c[axis]] / sum(flat.values()) / now[c[axis]] for c, x in share.items()}
+    return share
+
+
+@pytest.mark.parametrize("cells_per_task", [0, 200_000])
+def test_sample_grows_with_its_input(spark, monkeypatch, cells_per_task):
+    """One rare combination that should grow much takes nothing from the others; five times the rows give five times the sample."""
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+
+    def corpus(n):
+        return spark.range(n).selectExpr(
+            "id as doc_id", "repeat('word ', 10 + id % 50) as text", "if(id % 1000 = 7, 'fr', if(id % 3 = 0, 'de', 'en')) as lang",
+            "if(id % 1000 = 7, 'rare', if(id % 10 = 0, null, 'web')) as source",
+        )
+
+    sizes = []
+    for n in (10_000, 50_000):
+        mixed = mixing.sample_mixture(corpus(n), power=0.5)
+        rows = mixed.groupBy(*mixing.AXES).agg(F.sum("tokens").alias("had"), F.sum(F.col("tokens") * F.col("copies")).alias("has")).collect()
+        sizes.append(mixed.where("copies > 0").count())
+        had, has = ({tuple(r[:3]): r[i] for r in rows} for i in (3, 4))
+        assert sum(has.values()) == pytest.approx(sum(had.values()), rel=0.02)
+        for cell, share in fitted_in_a_loop(had, 0.5).items():
+            assert has[cell] / sum(has.values()) == pytest.approx(share, abs=0.01)
+    assert sizes[0] > 5_000 and sizes[1] == pytest.approx(5 * sizes[0], rel=0.03)
 
 
 def test_sample_has_the_wanted_token_shares(spark):
@@ -239,7 +274,7 @@ def test_sample_has_the_wanted_token_shares(spark):
     )
 
     def shares(axis, **options):
-        kept = mixing.sample_mixture(docs, **options).where("sampled").groupBy(axis).agg(F.sum("tokens").alias("n")).collect()
+        kept = mixing.sample_mixture(docs, **options).where("copies > 0").groupBy(axis).agg(F.sum(F.col("tokens") * F.col("copies")).alias("n")).collect()
         return {r[axis]: pytest.approx(r.n / sum(x.n for x in kept), abs=0.02) for r in kept}
 
     assert shares("source", power=0.5) == {"a": 0.75, "b": 0.25}
@@ -297,6 +332,22 @@ def test_benchmark_items_in_long_documents(spark, odd_docs):
     assert decontamination.drop_contaminated(odd_docs, table).count() == len(odd_texts())
 
 
+def test_short_benchmark_items(spark):
+    """Items of one word to fifteen, each within three long documents."""
+    items = {n: prose(500 + n, n).upper() for n in range(2, 16)} | {1: "zyx"}
+    texts = {10 * n + k: f"{prose(n + 40 * k, 2500)} {x} {prose(k + 90 * n, 700)}" for n, x in items.items() for k in range(3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    wanted = set()
+    for d, t in texts.items():
+        for i, x in items.items():
+            size = min(5, len(word_list(x)))
+            of = shingles(x, size)
+            wanted |= {(d, i)} if 100 * len(of & shingles(t, size)) >= 80 * len(of) else set()
+    assert {(10 * n + k, n) for n in items for k in range(3)} <= wanted
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, table).collect()} == wanted
+
+
 def test_empty_tables(spark, no_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     tokenizer = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
