@@ -30,8 +30,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample whose sources, languages and text forms meet the flattened mixture."""
-    return mixing.sample_mixture(docs).where("sampled").select(docs.columns)
+    """The documents that the flattened mixture of sources, languages and text forms holds, each once."""
+    return mixing.sample_mixture(docs).where("copies > 0").select(docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
