@@ -102,6 +102,13 @@ def series_form(spark: SparkSession, tables_dir: str, mask_same_day: bool = Fals
     return RD.series_form(v.starts_with_previous, mask_same_day).select("race_id", "car_num", "series_prev_rank")
 
 
+def rider_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of every rider name by whom it beat over the whole history."""
+    from banklap.operators.ratings import strength_ratings
+
+    return strength_ratings(RaceViews.of(spark, tables_dir).riders)
+
+
 def form_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each start's previous start as it was known on the race day: no same-day, late or corrected results."""
     from banklap.operators.known_form import form_as_known as known
@@ -324,6 +331,26 @@ def backtest_rule_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.backtest_rule_returns(_backtest_tickets(RaceViews.of(spark, tables_dir)))
 
 
+def calibrated_chances(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
+    """Ticket chances from ``cutoff`` on, corrected by how often tickets of earlier races won.
+
+    The curves and the squared errors before and after are stored under ``root`` (default: a new folder).
+    """
+    from banklap.operators import calibration as B
+    from banklap.session import materialize, work_path
+
+    v, root = RaceViews.of(spark, tables_dir), root or work_path(spark, "calibration")
+    candidates = v.candidates(gate=False).withColumns({"combo": C.combo_text("bet_type", "car_a", "car_b"), "stake": F.lit(0)})
+    tickets = materialize(S.settle(candidates, v.races).select(
+        "race_id", "race_date", "segment", "bet_type", "car_a", "car_b", "probability", F.col("is_hit").alias("won")
+    ))
+    earlier = F.col("race_date") < F.lit(cutoff)
+    B.fit_curves(tickets.filter(earlier & F.col("won").isNotNull())).write.parquet(f"{root}/curves")
+    later = materialize(B.calibrate(tickets.filter(~earlier), spark.read.parquet(f"{root}/curves")))
+    B.squared_errors(later).write.parquet(f"{root}/errors")
+    return later.select("race_id", "bet_type", "car_a", "car_b", "probability", "calibrated")
+
+
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected tickets and the highest expected value over all candidates per race day."""
     v = RaceViews.of(spark, tables_dir)
@@ -475,6 +502,20 @@ def market_odds_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_tickets(pages.cards, pages.results, RaceViews.of(spark, tables_dir).t.bet_rules)
 
 
+def market_implied_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fair chances behind the market odds of archived cards, beside the stand-in chance of each combination."""
+    from banklap.plans.market import market_chances
+
+    return market_chances(_pages(spark, tables_dir, ("card",)).cards)
+
+
+def growth_optimal_stakes(spark: SparkSession, tables_dir: str, budget: float = 100_000) -> DataFrame:
+    """Each day's budget (yen) split over the exacta tickets of archived cards for the fastest growth of the bankroll."""
+    from banklap.plans.market import market_stakes
+
+    return market_stakes(_pages(spark, tables_dir, ("card",)).cards, budget)
+
+
 def extract_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed weather and wind speed of each result page."""
     from banklap.operators.extract import extract_conditions as conditions
