@@ -3,8 +3,8 @@
 The ledger table keeps a row for every change of a ticket: its entry, with
 empty settlement columns, and each later settlement, correction or reopening
 with the day it became known. Days are computed together in one plan rather
-than one after the other, and rows that are stored already are not stored
-again, so a repeated day leaves the table as it is.
+than one after the other, and only tickets whose history differs from the
+stored one are written, so a repeated day leaves the table as it is.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from banklap.operators.known_form import known_periods, utc_date
 from banklap.operators.settle import MONEY, RESULT_COLUMNS, SETTLEMENT_COLUMNS, TICKET_KEY, distinct_tickets, settle_rows
-from banklap.sources.state import read_state
+from banklap.session import materialize
+from banklap.sources.state import read_state, replace_groups
 
 
 def ledger_changes(ledger: DataFrame, race_log: DataFrame) -> DataFrame:
@@ -36,13 +37,25 @@ def ledger_changes(ledger: DataFrame, race_log: DataFrame) -> DataFrame:
 
 
 def record_changes(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
-    """Add the changes that the ledger table at ``path`` lacks; returns a read of the table."""
-    stored = read_state(spark, path)
+    """Make the ledger table at ``path`` hold exactly ``changes`` for their tickets; returns a read of the table.
+
+    A ticket's changes are replaced as a whole where they differ from the
+    stored ones, so a second correction on one day takes the place of the
+    first. Only the months of such tickets are rewritten.
+    """
+    changes = materialize(changes.withColumn("ticket", F.concat_ws("|", *TICKET_KEY)))
+    columns, stored = sorted(changes.columns), read_state(spark, path)
+
+    def summaries(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ticket", "race_date").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*columns)).alias("digest"))
+
+    differing = summaries(changes)
     if stored is not None:
-        changes = changes.join(stored.select(*TICKET_KEY, "run_date", "is_entry"), [*TICKET_KEY, "run_date", "is_entry"], "left_anti")
-        changes = changes.select(*stored.columns)
-    changes.write.mode("append").parquet(path)
-    return spark.read.schema(changes.schema).parquet(path)
+        differing = differing.join(summaries(stored), ["ticket", "n", "digest"], "left_anti")
+    differing = materialize(differing.select("ticket", "race_date"))
+    month = F.coalesce(F.date_format("race_date", "yyyy-MM"), F.lit("undated"))
+    table = replace_groups(spark, path, changes.join(differing.select("ticket"), "ticket", "left_semi"), differing, "ticket", month)
+    return changes if table is None else table
 
 
 def daily_accounts(changes: DataFrame) -> DataFrame:

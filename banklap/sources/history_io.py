@@ -21,10 +21,10 @@ from banklap.sources.state import merge_latest, read_state, replace_groups
 def upsert_history_table(spark: SparkSession, batch: DataFrame, path: str, run_date=None) -> DataFrame:
     """Merge ``batch`` into the history table at ``path``; newest ingest per race wins.
 
-    Races on or after ``run_date`` are held back. Rows already stored (same
-    race_id and ingest_seq) are dropped first, by a join against the stored
-    keys only; the months of the remaining rows are rewritten and no other
-    month is read or written. A rerun with the same batch writes nothing.
+    Races on or after ``run_date`` are held back. Rows that are no newer than
+    the stored ingest of their race are dropped first, by a join against the
+    stored keys only; the months of the remaining rows are rewritten and no
+    other month is read or written. A rerun with the same batch writes nothing.
     Returns a read of the stored table.
     """
     rows = batch.select(*RACE_COLUMNS)
@@ -32,7 +32,9 @@ def upsert_history_table(spark: SparkSession, batch: DataFrame, path: str, run_d
         rows = rows.filter(F.col("race_date") < F.lit(run_date).cast("date"))
     stored = read_state(spark, path)
     if stored is not None:
-        rows = rows.join(stored.select("race_id", "ingest_seq").distinct(), ["race_id", "ingest_seq"], "left_anti")
+        known = stored.select("race_id", F.col("ingest_seq").alias("_stored_seq"))
+        newer = F.col("_stored_seq").isNull() | (F.col("ingest_seq") > F.col("_stored_seq"))
+        rows = rows.join(known, "race_id", "left").filter(newer).drop("_stored_seq")
     out = merge_latest(
         spark, path, rows, ["race_id"], [F.col("ingest_seq").desc(), F.col("ingested_at").desc()],
         partition=F.date_format("race_date", "yyyy-MM"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from banklap.operators import history as H
 from banklap.operators import settle as S
 from banklap.plans.daily import daily_run
+from banklap.plans.ledger_replay import daily_accounts, ledger_changes, record_changes
 from banklap.sources.tables import Tables
 from conftest import data_dir
 from compare import diff
@@ -97,3 +100,20 @@ def test_replaying_days_again_leaves_the_ledger_as_it_is(spark, scratch):
     entries = spark.read.parquet(path).filter("is_entry")
     assert entries.filter("is_hit is not null or net_profit is not null").count() == 0
     assert entries.count() == entries.dropDuplicates(["race_id", "rule_id", "combo"]).count()
+
+
+def test_a_second_correction_on_one_day_reaches_the_stored_ledger(spark, scratch):
+    """A made-up ticket hits in a result of 3:00, and loses in the correction of 9:00 on the same day."""
+    ledger = spark.createDataFrame(
+        [("r1", 1, "1-2", dt.date(2024, 5, 1), "2T", 1000, dt.datetime(2024, 5, 1, 1))],
+        "race_id string, rule_id int, combo string, race_date date, bet_type string, stake long, logged_at timestamp",
+    )
+    results = [("r1", 1, "1-2", "1=2", 1500, 700, dt.datetime(2024, 5, 2, 3)), ("r1", 2, "2-1", "1=2", 1500, 700, dt.datetime(2024, 5, 2, 9))]
+    log = spark.createDataFrame(
+        results, "race_id string, ingest_seq long, win_combo_2tan string, win_combo_2fuku string, payout_2tan_yen long, payout_2fuku_yen long, ingested_at timestamp"
+    )
+    path, balances = str(scratch / "corrected-ledger"), []
+    for known in (log.filter("ingest_seq = 1"), log, log):
+        accounts = daily_accounts(record_changes(spark, ledger_changes(ledger, known), path))
+        balances.append(accounts.orderBy("run_date").collect()[-1].balance)
+    assert balances == [14_000, -1_000, -1_000]

@@ -168,6 +168,18 @@ def test_upsert_is_idempotent(spark, scratch):
     assert not diff(out.collect(), first)
 
 
+def test_upsert_again_rewrites_no_month(spark, scratch):
+    """The batch holds superseded ingests too; they are no news."""
+    from banklap.sources.history_io import upsert_history_table
+
+    log = spark.read.parquet(str(data_dir() / "sf0.01" / "race_log.parquet"))
+    assert log.count() > log.select("race_id").distinct().count()
+    path = scratch / "history-again"
+    first = upsert_history_table(spark, log, str(path)).count()
+    files = sorted(path.rglob("*.parquet"))
+    assert upsert_history_table(spark, log, str(path)).count() == first and sorted(path.rglob("*.parquet")) == files
+
+
 def test_append_tickets_once(spark, scratch):
     from banklap.sources.ledger_io import append_tickets_once
 
