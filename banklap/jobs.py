@@ -409,6 +409,12 @@ def ledger_returns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.ledger_returns_by_month(S.settle_ledger(v.t.ledger, v.races))
 
 
+def rule_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each rule's balance in the settled ledger has fallen, and how long it went without a hit."""
+    v = RaceViews.of(spark, tables_dir)
+    return P.rule_drawdowns(S.settle_ledger(v.t.ledger, v.races))
+
+
 def read_ledger_dates(
     spark: SparkSession, tables_dir: str, from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -757,6 +763,37 @@ def daily_race_run(spark: SparkSession, tables_dir: str, run_date=None) -> DataF
     return daily_run(spark, v.t, work_path(spark, "daily"), run_date).report
 
 
+def recommend_with_trained_models(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
+    """Ledger rows for the archived cards from ``cutoff`` on, priced by models trained on earlier races and market odds.
+
+    The models are stored under ``root`` (default: a new folder), ready for ``recommend`` and ``daily_run``.
+    """
+    from banklap.operators.extract import extract_odds_tables as odds
+    from banklap.plans.features import build_features as build
+    from banklap.plans.recommend import recommend, train_ticket_models
+    from banklap.session import materialize, work_path
+
+    t, root = RaceViews.of(spark, tables_dir).t, root or work_path(spark, "ticket-models")
+    cards, riders, _ = RaceViews.of(spark, tables_dir).ingested
+    features = build(t.race_log, t.rider_entries, t.forecasts, t.venues, t.banks, cards=(cards, riders))
+    known = odds(_pages(spark, tables_dir, ("card",)).cards).filter("market_odds is not null")
+    known = materialize(known.join(cards.select("race_id", C.race_code_from_url("url").alias("race_code")), "race_code"))
+    earlier = F.col("race_date") < F.lit(cutoff)
+    train_ticket_models(features.riders.filter(earlier), known, root)
+    later = [rows.filter(~earlier).join(cards.select("race_id"), "race_id", "left_semi") for rows in (features.riders, features.races)]
+    return recommend(later[0], t.bet_rules, races=later[1], models=root).ledger.drop("logged_at")
+
+
+# --- text corpus ---------------------------------------------------------------------
+
+def corpus_mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per source, language and topic before and after mixing, beside the wanted shares."""
+    from banklap.operators.mixture_report import mixture_report
+    from banklap.sources.tables import read_table
+
+    return mixture_report(*[read_table(spark, tables_dir, name) for name in ("corpus_docs", "corpus_sample", "mix_targets")])
+
+
 # --- ledger storage ---------------------------------------------------------------------------------
 
 def append_tickets_once(spark: SparkSession, tables_dir: str) -> DataFrame:

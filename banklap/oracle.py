@@ -661,7 +661,40 @@ SELECT clean_name, count(DISTINCT grad) AS riders, count(DISTINCT name) AS spell
   count(*) FILTER (WHERE by_name IS DISTINCT FROM by_person) AS wrong_links
 FROM l GROUP BY 1 HAVING count(DISTINCT grad) > 1 OR count(DISTINCT name) > 1"""
 
+RULE_DRAWDOWNS_SQL = f"""WITH {_CUR}, {_LEDGER_TICKETS}, {_settle('lt')},
+d AS (SELECT rule_id, race_date, sum(net_profit) AS gain, max(is_hit) AS hit FROM settled WHERE is_hit IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT a.rule_id, a.race_date, a.hit, (SELECT sum(gain) FROM d x WHERE x.rule_id = a.rule_id AND x.race_date <= a.race_date) AS balance FROM d a),
+f AS (SELECT b.*, greatest(0, coalesce((SELECT max(balance) FROM b x WHERE x.rule_id = b.rule_id AND x.race_date < b.race_date), 0)) AS peak FROM b),
+m AS (SELECT rule_id, greatest(0, max(peak - balance)) AS deepest FROM f GROUP BY 1),
+t AS (SELECT m.rule_id, m.deepest, min(f.race_date) AS trough, any_value(f.peak) AS peak
+      FROM m LEFT JOIN f ON f.rule_id = m.rule_id AND m.deepest > 0 AND f.peak - f.balance = m.deepest
+      GROUP BY 1, 2),
+p AS (SELECT t.rule_id, max(f.race_date) AS peak_date FROM t JOIN f ON f.rule_id = t.rule_id AND f.race_date < t.trough
+      WHERE f.balance = (SELECT greatest(0, max(x.balance)) FROM b x WHERE x.rule_id = t.rule_id AND x.race_date < t.trough)
+      GROUP BY 1),
+r AS (SELECT a.rule_id, (SELECT count(*) FROM d x WHERE x.rule_id = a.rule_id AND x.race_date <= a.race_date
+          AND x.race_date > coalesce((SELECT max(h.race_date) FROM d h WHERE h.rule_id = a.rule_id AND h.hit = 1 AND h.race_date <= a.race_date), DATE '0001-01-01')) AS dry
+      FROM d a)
+SELECT t.rule_id, CAST((SELECT sum(gain) FROM d WHERE d.rule_id = t.rule_id) AS DECIMAL(18, 2)) AS profit,
+  CAST(t.deepest AS DECIMAL(18, 2)) AS max_drawdown, p.peak_date, t.trough AS trough_date,
+  (SELECT max(dry) FROM r WHERE r.rule_id = t.rule_id) AS dry_days
+FROM t LEFT JOIN p USING (rule_id)"""
+
+CORPUS_MIXTURE_REPORT_SQL = """WITH s AS (SELECT DISTINCT doc_id, copies FROM corpus_sample),
+d AS (SELECT c.*, coalesce(n_tokens, 0) AS n, coalesce(n_tokens, 0) * coalesce(copies, 0) AS m FROM corpus_docs c LEFT JOIN s USING (doc_id)),
+v AS (SELECT 'source' AS dimension, coalesce(source, '') AS value, n, m FROM d
+      UNION ALL SELECT 'lang', coalesce(lang, ''), n, m FROM d UNION ALL SELECT 'topic', coalesce(topic, ''), n, m FROM d
+      UNION ALL SELECT dimension, value, 0, 0 FROM mix_targets),
+g AS (SELECT dimension, value, CAST(sum(n) AS BIGINT) AS tokens_before, CAST(sum(m) AS BIGINT) AS tokens_after FROM v GROUP BY 1, 2),
+a AS (SELECT nullif(sum(n), 0) AS n, nullif(sum(m), 0) AS m FROM d),
+t AS (SELECT DISTINCT dimension, value, share FROM mix_targets)
+SELECT dimension, value, tokens_before, tokens_after, tokens_before / a.n AS share_before, tokens_after / a.m AS share_after,
+  t.share AS target_share, tokens_after / a.m - t.share AS gap
+FROM g CROSS JOIN a LEFT JOIN t USING (dimension, value)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "rule_drawdowns": RULE_DRAWDOWNS_SQL,
+    "corpus_mixture_report": CORPUS_MIXTURE_REPORT_SQL,
     "namesake_audit": NAMESAKE_AUDIT_SQL,
     "replay_daily_ledger": REPLAY_DAILY_LEDGER_SQL,
     "form_as_known": FORM_AS_KNOWN_SQL,

@@ -59,9 +59,13 @@ def daily_run(
     slot_models: dict | None = None,
     odds_models: dict | None = None,
     ledger_path: str | None = None,
+    models: str | None = None,
 ) -> DailyRun:
     """Run one day end to end; tables written go under ``out_root``.
 
+    ``models`` names a folder of trained models that price the tickets (see
+    :func:`banklap.plans.recommend.recommend`).
+
     ``ledger_path`` names the lasting ledger that all runs share (default: a
     new one under ``out_root``): stored tickets are settled first, then this
     run's tickets are added, each once, so repeating a run changes nothing.
@@ -118,7 +122,9 @@ def daily_run(
     ledger_path = ledger_path or f"{out_root}/ledger"
     append_tickets_once(spark, tables.ledger, ledger_path)
     settled = materialize(settle_stored_ledger(spark, ledger_path, settled_against))
-    rec = recommend(features.riders, tables.bet_rules, slot_models, odds_models, races=features.races, days=scoring_dates)
+    rec = recommend(
+        features.riders, tables.bet_rules, slot_models, odds_models, races=features.races, days=scoring_dates, models=models
+    )
     ledger = append_tickets_once(
         spark, rec.ledger.drop("car_a", "car_b", "date_text", "bet_label", "prob_text", "odds_text", "ev_text"),
         ledger_path,

@@ -24,6 +24,7 @@ from banklap.functions.joins import bounded_broadcast
 from banklap.operators import reports as P
 from banklap.operators import scoring as M
 from banklap.operators import tickets as T
+from banklap.plans import training as L
 from banklap.session import materialize
 
 PAIR_RIDER_COLUMNS = [
@@ -131,6 +132,38 @@ def pair_features(riders_scored: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def rate_riders(features: DataFrame, eligible: DataFrame, models: str) -> DataFrame:
+    """Per-rider placing probabilities of eligible races from the placing model stored under ``models``."""
+    riders = L.rider_inputs(features.join(eligible.select("race_id"), "race_id", "left_semi"))
+    return L.score_placing(riders, f"{models}/placing").select("race_id", "car_num", "p_first", "p_second")
+
+
+def _rated_pairs(features: DataFrame, races: DataFrame, scored: DataFrame) -> DataFrame:
+    riders = features.select("race_id", "car_num", *[c for c in PAIR_RIDER_COLUMNS if c not in ("p_first", "p_second")])
+    return pair_features(riders.join(scored, ["race_id", "car_num"]), races)
+
+
+def train_ticket_models(features: DataFrame, market_odds: DataFrame, models: str) -> None:
+    """Store the models that :func:`recommend` prices tickets with in the new folder ``models``.
+
+    ``features`` are feature-table rows of races to learn from, with the riders'
+    ranks; ``market_odds`` has the odds of two-rider tickets (``race_id``,
+    ``bet_type``, ``car_a``, ``car_b``, ``market_odds``) for some of them. The odds
+    models learn from the chances that the placing model gives.
+    """
+    L.train_placing(L.rider_inputs(features), f"{models}/placing", L.RIDER_INPUTS, penalty=0.001)
+    races = materialize(eligible_feature_races(features.join(market_odds, "race_id", "left_semi"), gate=False))
+    pairs = _rated_pairs(features, races, rate_riders(features, races, models))
+    known = pairs.join(market_odds, ["race_id", "bet_type", "car_a", "car_b"])
+    L.train_odds(materialize(known.withColumn("label", F.log1p("market_odds"))), f"{models}/odds", M.V15_PAIR_FEATURES)
+
+
+def price_pairs(pairs: DataFrame, models: str) -> DataFrame:
+    """Ticket candidates with log_odds from the odds models stored under ``models``; odds are never below 0."""
+    standin = T.standin_log_odds(F.col("probability"), F.col("c1_c_score"), F.col("c2_c_score"))
+    return L.predict_log_odds(pairs, f"{models}/odds", standin).withColumn("log_odds", F.greatest("log_odds", F.lit(0.0)))
+
+
 def expected_value(scored_pairs: DataFrame) -> DataFrame:
     """pred_odds = exp(log_odds) - 1 and ev = probability x pred_odds; non-finite rows dropped."""
     return T.expected_value(scored_pairs, F.col("log_odds"))
@@ -160,6 +193,7 @@ def recommend(
     gate: bool = True,
     races: DataFrame | None = None,
     days: DataFrame | None = None,
+    models: str | None = None,
 ) -> Recommendation:
     """Score, select and report tickets for every day in ``features``.
 
@@ -167,7 +201,9 @@ def recommend(
     and ``days`` (``race_date``) all days that get a message; both default to
     those in ``features``.
 
-    Missing models default to the closed-form stand-ins of
+    ``models`` names a folder of models stored by :func:`train_ticket_models`;
+    they score natively. Without it, ``slot_models`` and ``odds_models`` are
+    used, and missing ones default to the closed-form stand-ins of
     :mod:`banklap.operators.scoring`.
     """
     slot_models = slot_models or M.standin_slot_models()
@@ -177,11 +213,9 @@ def recommend(
     )
     days = (days if days is not None else all_races).select("race_date").distinct()
     races = materialize(eligible_feature_races(features, gate))
-    scored = materialize(score_riders(features, races, slot_models))
-    riders = features.select("race_id", "car_num", *[c for c in PAIR_RIDER_COLUMNS if c not in ("p_first", "p_second")])
-    riders_scored = riders.join(scored, ["race_id", "car_num"])
-    pairs = pair_features(riders_scored, races)
-    candidates = materialize(expected_value(M.score_odds(pairs, odds_models)))
+    scored = materialize(rate_riders(features, races, models) if models else score_riders(features, races, slot_models))
+    pairs = _rated_pairs(features, races, scored)
+    candidates = materialize(expected_value(price_pairs(pairs, models) if models else M.score_odds(pairs, odds_models)))
     tickets = T.select_tickets(candidates, bounded_broadcast(rules))
     ledger = to_ledger(tickets)
 

@@ -12,7 +12,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ("race_log", "rider_entries", "web_pages", "forecasts", "ledger", "venues", "banks", "bet_rules")
+TABLES = ("race_log", "rider_entries", "web_pages", "forecasts", "ledger", "venues", "banks", "bet_rules", "corpus_docs", "corpus_sample", "mix_targets")
 
 
 def data_dir() -> Path:
