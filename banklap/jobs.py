@@ -109,6 +109,23 @@ def rider_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strength_ratings(RaceViews.of(spark, tables_dir).riders)
 
 
+def feature_drift(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Quantiles of every model input per month, and how far each month departs from all earlier ones.
+
+    The monthly summaries are stored at ``path`` (default: a new folder).
+    """
+    from banklap.operators import drift as D
+    from banklap.session import work_path
+
+    v = RaceViews.of(spark, tables_dir)
+    numbers = coerce_columns(spark, tables_dir)
+    derived = ["avg_3furlong", "score_z", "line_score_mean", "days_since_last"]
+    starts = RD.previous_start(RD.score_zscore(RD.mean_recent_time(RD.line_strength(v.riders_with_lines))))
+    values = starts.select("race_id", "car_num", "race_date", *derived).join(numbers, ["race_id", "car_num"])
+    features = [c for c, kind in numbers.dtypes if kind == "double"] + derived
+    return D.monthly_drift(D.store_summaries(spark, D.month_summaries(values, features), path or work_path(spark, "drift")))
+
+
 def form_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each start's previous start as it was known on the race day: no same-day, late or corrected results."""
     from banklap.operators.known_form import form_as_known as known
@@ -331,6 +348,13 @@ def backtest_rule_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.backtest_rule_returns(_backtest_tickets(RaceViews.of(spark, tables_dir)))
 
 
+def rule_return_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rule's backtested return over all history, with an interval from redrawn race days."""
+    from banklap.operators.intervals import return_intervals
+
+    return return_intervals(_backtest_tickets(RaceViews.of(spark, tables_dir)))
+
+
 def calibrated_chances(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
     """Ticket chances from ``cutoff`` on, corrected by how often tickets of earlier races won.
 
@@ -877,6 +901,15 @@ def race_discovery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discover_races_stream(spark, table_path(tables_dir, "web_pages"), f"{root}/index", f"{root}/checkpoint")
 
 
+def overdue_results_stream(spark: SparkSession, tables_dir: str, hours: int = 48) -> DataFrame:
+    """Discovered races whose result was still missing ``hours`` after the start, as archived pages stream in."""
+    from banklap.session import work_path
+    from banklap.sources.tables import table_path
+    from banklap.streaming.overdue import overdue_results
+
+    return overdue_results(spark, table_path(tables_dir, "web_pages"), work_path(spark, "overdue-stream"), hours)
+
+
 def forecast_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest forecast per venue and day as fetches stream in, flattened by hour."""
     from banklap.session import work_path

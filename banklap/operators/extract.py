@@ -25,6 +25,9 @@ PREFECTURES = (
     "佐賀", "長崎", "熊本", "大分", "宮崎", "鹿児島", "沖縄",
 )
 
+# An exacta in a payout table: first and second car.
+EXACTA = r"^[0-9]+-[0-9]+$"
+
 # Card cell offsets after the car cell, by output field.
 CARD_OFFSETS = {
     "identity": 1, "class": 2, "leg": 3, "gear": 4, "score": 5, "s": 6, "b": 7,
@@ -108,11 +111,16 @@ def discover_races(reduced_index: DataFrame) -> DataFrame:
 
 # --- card pages -------------------------------------------------------------------
 
+def start_time_text(text) -> Column:
+    """The first start time (H:MM) in a card's text, or '-'."""
+    start = F.regexp_extract(C.col_or(text), r"(?:^|\s|発走)([0-9]{1,2}:[0-9]{2})(?=$|\s|発走)", 1)
+    return F.when(start != "", start).otherwise(F.lit("-"))
+
+
 def extract_headers(reduced_cards: DataFrame) -> DataFrame:
     """Title, venue, venue code, race number, first distance and first start time of each card."""
     title = F.coalesce(F.col("title"), F.lit(""))
     dist = F.regexp_extract("text", r"([0-9]{1,2},?[0-9]{3}) *m", 1)
-    start = F.regexp_extract("text", r"(?:^|\s|発走)([0-9]{1,2}:[0-9]{2})(?=$|\s|発走)", 1)
     return reduced_cards.select(
         "race_code", "url", "race_date",
         title.alias("race_title_full"),
@@ -120,7 +128,7 @@ def extract_headers(reduced_cards: DataFrame) -> DataFrame:
         F.substring("race_code", 1, 2).cast("int").alias("place_code"),
         F.substring("race_code", 15, 2).cast("int").alias("race_num"),
         F.when(dist != "", F.regexp_replace(dist, ",", "").cast("int")).alias("distance"),
-        F.when(start != "", start).otherwise(F.lit("-")).alias("start_time"),
+        start_time_text("text").alias("start_time"),
     )
 
 
@@ -276,6 +284,11 @@ def extract_conditions(reduced_results: DataFrame) -> DataFrame:
     )
 
 
+def has_exacta_result(refunds) -> Column:
+    """Whether a result page's payouts name a winning exacta."""
+    return F.coalesce(F.exists(C.col_or(refunds), lambda r: r["dt"].rlike(EXACTA)), F.lit(False))
+
+
 def extract_payouts(reduced_results: DataFrame) -> DataFrame:
     """Exacta, quinella and trifecta payouts, trifecta popularity and winning combinations.
 
@@ -312,7 +325,7 @@ def extract_payouts(reduced_results: DataFrame) -> DataFrame:
     df = reduced_results.select(
         "race_code",
         last(r"^[0-9]+-[0-9]+-[0-9]+$").alias("_t3"),
-        last(r"^[0-9]+-[0-9]+$").alias("_t2"),
+        last(EXACTA).alias("_t2"),
         F.when(box_at.isNull(), last(r"^[0-9]+=[0-9]+$"))
         .otherwise(F.try_element_at(F.filter(items, lambda x: x["ticket"].rlike(r"^[0-9]+=[0-9]+$") & (x["i"] < box_at)), F.lit(-1)))
         .alias("_f2"),

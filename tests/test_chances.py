@@ -8,11 +8,13 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from banklap import jobs
 from banklap.operators import calibration as B
+from banklap.operators.intervals import return_intervals
 from banklap.operators import staking as K
 from conftest import data_dir
 
@@ -119,3 +121,28 @@ def test_calibration_lowers_the_error_on_later_races(spark, scratch):
     errors = spark.read.parquet(f"{root}/errors").collect()
     total = lambda c: sum(r[c] * r.tickets for r in errors)
     assert total("error_after") < 1.01 * total("error_before")
+
+
+def test_return_intervals_agree_with_plain_redraws(spark):
+    """Rules of 40 and 300 race days; one whose stakes are all blank; one with an open ticket only."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for rule, n in ((1, 40), (2, 300)):
+        for day in range(n):
+            for _ in range(rng.integers(1, 4)):
+                hit = int(rng.random() < 0.2)
+                rows.append((rule, dt.date(2024, 1, 1) + dt.timedelta(day), hit, 1000.0 * rule, 1000.0 * rule * hit * float(rng.integers(2, 9))))
+    rows += [(3, dt.date(2024, 1, 1), 0, 0.0, 0.0), (4, dt.date(2024, 1, 1), None, None, None)]
+    frame = spark.createDataFrame(rows, "rule_id int, race_date date, is_hit int, actual_stake double, payout double")
+    got = {r.rule_id: r for r in return_intervals(frame).collect()}
+    assert set(got) == {1, 2, 3} and got[3].roi is None and got[3].roi_low is None
+    for rule in (1, 2):
+        days = defaultdict(lambda: np.zeros(2))
+        for _, day, _, stake, payout in (r for r in rows if r[0] == rule):
+            days[day] += (stake, payout)
+        sums = np.array(list(days.values()))
+        drawn = sums[rng.integers(0, len(sums), (20_000, len(sums)))].sum(axis=1)
+        low, high = np.quantile(drawn[:, 1] / drawn[:, 0], (0.05, 0.95))
+        r = got[rule]
+        assert (r.race_days, r.tickets) == (len(sums), sum(x[0] == rule for x in rows)) and r.roi == pytest.approx(sums[:, 1].sum() / sums[:, 0].sum())
+        assert abs(r.roi_low - low) < 0.1 * (high - low) and abs(r.roi_high - high) < 0.1 * (high - low)
