@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from banklap.session import materialize
+
 REDRAWS = 2_000
 #: Chances that a day is drawn at most 0, 1, 2, ... times when as many days are drawn as there are.
 _AT_MOST = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
@@ -21,9 +23,9 @@ def return_intervals(tickets: DataFrame, redraws: int = REDRAWS) -> DataFrame:
     redraw, so all redraws come from one pass over the days' sums, and the same
     tickets always give the same interval.
     """
-    days = tickets.filter(F.col("is_hit").isNotNull()).groupBy("rule_id", "race_date").agg(
+    days = materialize(tickets.filter(F.col("is_hit").isNotNull()).groupBy("rule_id", "race_date").agg(
         F.count(F.lit(1)).alias("tickets"), F.sum("actual_stake").cast("double").alias("stake"), F.sum("payout").cast("double").alias("payout")
-    )
+    ))
     rules = days.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("race_days"), F.sum("tickets").alias("tickets"), F.try_divide(F.sum("payout"), F.sum("stake")).alias("roi")
     )
