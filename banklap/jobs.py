@@ -139,6 +139,13 @@ def namesake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.namesake_audit(RaceViews.of(spark, tables_dir).riders)
 
 
+def rider_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A lasting person id for every start: namesakes apart, spellings of one rider together."""
+    from banklap.operators.identities import rider_identities
+
+    return rider_identities(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "person_id")
+
+
 def score_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score standardised within each race by the population deviation; equal scores give 0."""
     return RD.score_zscore(RaceViews.of(spark, tables_dir).riders).select("race_id", "car_num", "score_z")
@@ -355,6 +362,19 @@ def rule_return_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_intervals(_backtest_tickets(RaceViews.of(spark, tables_dir)))
 
 
+def tuned_ticket_rules(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """The odds and expected-value band that gained most before ``cutoff``, per segment and bet type, and its later gain.
+
+    Every priced candidate of a race with a result counts as a ticket of 100 yen.
+    """
+    from banklap.operators.tuning import best_bands
+
+    v = RaceViews.of(spark, tables_dir)
+    candidates = v.candidates(False, DEFAULT_FROM_DATE).withColumns({"combo": C.combo_text("bet_type", "car_a", "car_b"), "stake": F.lit(100)})
+    settled = S.settle(candidates, v.races).filter(F.col("is_hit").isNotNull())
+    return best_bands(settled.withColumn("gain", F.coalesce("net_profit", F.lit(-100)).cast("long")), cutoff)
+
+
 def calibrated_chances(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None) -> DataFrame:
     """Ticket chances from ``cutoff`` on, corrected by how often tickets of earlier races won.
 
