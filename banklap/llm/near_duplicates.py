@@ -66,48 +66,93 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         )
 
 
-def _overlaps(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, object]:
-    """Ids and set sizes of the documents, and a function that counts what each shares with the i-th."""
-    ids, rows = np.unique(table.column("doc_id").to_numpy(), return_index=True)
-    sets = list(shingle_sets(table.column("text").combine_chunks().take(pa.array(rows)), size))
-    sizes = np.array([len(s) for s in sets], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+class _Sets:
+    """Shingle sets of the documents in one task, as runs of small numbers."""
+
+    def __init__(self, table: pa.Table, size: int):
+        self.ids, rows = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+        sets = list(shingle_sets(table.column("text").combine_chunks().take(pa.array(rows)), size))
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        known, self.numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.mark = np.zeros(len(known), np.int64)
+
+    def similar(self, i: int, among: np.ndarray, percent: int) -> np.ndarray:
+        """Those documents of ``among`` that are linked with the i-th."""
+        if not len(among):
+            return among
+        sizes = self.sizes[among]
+        first = np.cumsum(sizes) - sizes
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[among] - first, sizes)
+        own = self.numbers[self.starts[i] : self.starts[i] + self.sizes[i]]
+        self.mark[own] = 1
+        both = np.add.reduceat(self.mark[self.numbers[places]], first)
+        self.mark[own] = 0
+        return among[100 * both >= percent * (sizes + self.sizes[i] - both)]
+
+
+class _RareShingles:
+    """Documents by their rarest shingles.
+
+    A document shares at least ``percent`` of its shingles with any that it is
+    linked with, so two linked documents have one in common among those that
+    are left of each when all but one of that many are taken away. Taking the
+    most frequent ones away keeps texts apart that share a template only.
+    """
 
-    def shared(i: int) -> np.ndarray:
-        mark = np.zeros(len(known), np.int64)
-        mark[numbers[starts[i] : starts[i] + sizes[i]]] = 1
-        return np.add.reduceat(mark[numbers], starts)
+    def __init__(self, sets: _Sets, percent: int):
+        counts = np.bincount(sets.numbers)
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owner = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
+        ordered = np.sort(owner << 32 | rank[sets.numbers])
+        left = sets.sizes + 1 + -percent * sets.sizes // 100
+        rare = ordered[np.arange(len(ordered)) - np.repeat(sets.starts, sets.sizes) < np.repeat(left, sets.sizes)]
+        self.shingles, self.ends = rare & 0xFFFFFFFF, np.cumsum([0, *left])
+        self.places = np.sort(self.shingles << 32 | rare >> 32)
 
-    return ids, sizes, shared
+    def sharing(self, i: int) -> np.ndarray:
+        """Documents that share a rare shingle with the i-th."""
+        own = self.shingles[self.ends[i] : self.ends[i + 1]]
+        first, last = np.searchsorted(self.places, own << 32), np.searchsorted(self.places, own + 1 << 32)
+        return np.unique(np.concatenate([self.places[a:b] for a, b in zip(first, last)]) & 0xFFFFFFFF)
 
 
 def _compare(key: tuple, table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links among the documents around one centre, as few as join all that are linked.
 
     Documents that match the centre are linked with it. Each document that
-    does not is compared with all documents at hand, and reported in a row
-    without ``b``. Where documents are marked ``far``, only these are compared.
+    does not is compared with the documents at hand that share a rare shingle
+    with it and are not joined with it yet, and reported in a row without
+    ``b``. Where documents are marked ``far``, only these are compared.
     """
     centre = key[0].as_py()
-    ids, sizes, shared = _overlaps(table, size)
-    root = np.arange(len(ids))
+    sets = _Sets(table, size)
+    ids, everyone = sets.ids, np.arange(len(sets.ids))
+    root, joined = everyone.copy(), {}
     links: list[tuple[int, int | None]] = []
 
-    def link(i: int) -> np.ndarray:
-        both = shared(i)
-        linked = np.flatnonzero(100 * both >= percent * (sizes + sizes[i] - both))
+    def link(i: int, among: np.ndarray) -> np.ndarray:
+        linked = sets.similar(i, among, percent)
         roots, firsts = np.unique(root[linked], return_index=True)
-        links.extend((int(ids[i]), int(ids[j])) for j in linked[firsts[roots != root[i]]])
-        root[np.isin(root, roots)] = root[i]
+        for r, j in zip(roots.tolist(), linked[firsts].tolist()):
+            if r != root[i]:
+                links.append((int(ids[i]), int(ids[j])))
+                small, large = sorted((r, int(root[i])), key=lambda g: len(joined.get(g, (g,))))
+                moved = joined.pop(small, [small])
+                root[moved] = large
+                joined.setdefault(large, [large]).extend(moved)
         return linked
 
     far = np.flatnonzero(np.isin(ids, table.column("doc_id").filter(table.column("far")).to_numpy()))
     if not len(far):
-        far = np.setdiff1d(np.arange(len(ids)), link(int(np.searchsorted(ids, centre))))
+        far = np.setdiff1d(everyone, link(int(np.searchsorted(ids, centre)), everyone))
         links.extend((int(ids[i]), None) for i in far)
-    for i in far:
-        link(i)
+    if len(far):
+        rare = _RareShingles(sets, percent)
+        for i in far.tolist():
+            near = rare.sharing(i)
+            link(i, near[root[near] != root[i]])
     a, b = zip(*links) if links else ((), ())
     return pa.table({"centre": pa.array([centre] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
