@@ -28,6 +28,11 @@ CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+#: Licenses that share most of their text: a full text is named after the title that it gives first.
+TITLES = {
+    "GPL-3.0": {"GPL-3.0": "GNU General Public License", "AGPL-3.0": "GNU Affero General Public License"},
+    "CC-BY-SA-4.0": {f"CC-{short}-4.0": f"{name} 4.0 International" for short, name in CREATIVE_COMMONS.items()},
+}
 #: Names of the other licenses as notices give them.
 NAMES = {
     "Apache-1.1": ["the Apache License, Version 1.1", "the Apache Software License, Version 1.1"],
@@ -47,7 +52,9 @@ NAMES = {
     "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "OFL-1.1": ["the SIL Open Font License, Version 1.1"],
+    "PSF-2.0": ["the Python Software Foundation License, Version 2"],
     "Unlicense": ["the Unlicense"],
+    "Zlib": ["the zlib License"],
 }
 #: Words that notices of many licenses share; all other words of a notice must be there.
 COMMON = frozenset(
@@ -61,12 +68,13 @@ PORTION = 4_000_000
 def license_templates() -> list[tuple[str, str, bool]]:
     """License, text, and whether the text is a notice rather than a full license text.
 
-    The texts serve comparison only: those of AGPL-3.0 and of the Creative
-    Commons licenses other than CC-BY-SA-4.0 are composed from their sister
-    licenses and differ in places from the published wording.
+    The texts of AGPL-3.0 and of the Creative Commons licenses other than
+    CC-BY-SA-4.0 are known by that of a sister license and their ``TITLES``.
     """
     named = {name: list(names) for name, names in NAMES.items()}
-    notices = [("all rights reserved", "All rights reserved."), ("MIT", "Released under the MIT License.")]
+    notices = [("all rights reserved", "All rights reserved."), ("MIT", "Released under the MIT License."), (
+        "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    )]
     for short, (name, versions) in GNU.items():
         for v in versions:
             key = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
@@ -95,7 +103,7 @@ class LicenseIndex:
     """Templates by their word pairs."""
 
     def __init__(self, templates: list[tuple[str, str, bool]], dice: float):
-        self.dice, self.names = dice, [name for name, _, _ in templates]
+        self.dice, self.names, self.notice = dice, *([t[i] for t in templates] for i in (0, 2))
         texts = [_plain(text).split() for _, text, _ in templates]
         self.lengths = [len(t) - 1 for t in texts]
         self.pairs = [frozenset(zip(t, t[1:])) for t in texts]
@@ -176,9 +184,16 @@ class LicenseIndex:
             a, b, t = start[i], start[i] + length[i], template[i]
             if not taken[a] and not taken[b - 1] and self.keys[t] <= set(words[a : b + 1]) and not taken[a:b].any():
                 taken[a:b] = True
-                kept.append((int(weight[i]), float(score[i]), self.names[t]))
+                kept.append((int(weight[i]), float(score[i]), self._title(words[max(0, a - 10) : b + 1], t)))
         return kept
 
+    def _title(self, words: list[bytes], t: int) -> str:
+        """The license that a match of template ``t`` names, with some words before it."""
+        sisters = {} if self.notice[t] else TITLES.get(self.names[t], {})
+        text = b" ".join(words) + b" " if sisters else b""
+        found = {name: text.find(b" ".join(_plain(title).split()) + b" ") for name, title in sisters.items()}
+        return min((name for name in found if found[name] >= 0), key=found.get, default=self.names[t])
+
     def scan(self, texts: list[str | None]) -> Iterator[tuple[str | None, float | None, int]]:
         """License, score and number of notices of every text."""
         plain = [_plain(t or "") for t in texts]
@@ -207,7 +222,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str, bool]] | None
     several templates match, the one that shares most pairs counts. ``license``
     and ``score`` belong to the largest notice (the first by name among
     equals) and are null if there is none; ``n_notices`` counts all. Null and
-    empty texts have no license.
+    empty texts have no license. Repeated rows give repeated results, and other
+    columns of ``docs`` are not read.
     """
     ship_package(docs.sparkSession)
     templates = license_templates() if templates is None else sorted(templates)
