@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from banklap.functions.joins import bounded_broadcast
 from banklap.llm.stored import written
 from banklap.llm.text import let, running_starts, total, words
 
@@ -92,17 +93,20 @@ def _mentions(docs: DataFrame) -> DataFrame:
     columns = {kind: F.when(needs.get(kind, digit), valid(kind)).otherwise(none) for kind in PATTERNS}
 
     def contexts(m: Column) -> Column:
+        # A word counts if it is whole: between spaces, or at an end of the text.
         reach = F.least(m["start"], F.lit(REACH)).cast("int")
+        before = F.substring(text, m["start"].cast("int") - reach + 1, reach)
+        after = F.substring(text, m["end"].cast("int") + 1, F.lit(REACH))
         around = F.struct(
-            F.substring(text, m["start"].cast("int") - reach + 1, reach).alias("before"),
-            F.substring(text, m["end"].cast("int") + 1, F.lit(REACH)).alias("after"),
+            F.when(m["start"] <= REACH, F.concat(F.lit(" "), before)).otherwise(before).alias("before"),
+            F.when(F.length(after) < REACH, F.concat(after, F.lit(" "))).otherwise(after).alias("after"),
         )
         return let(around, lambda near: F.filter(F.array(*[
             F.when(word != "", F.concat(F.lit(place), F.lower(F.regexp_replace(word, r"\s+", " "))))
             for place, word in (
-                ("<1 ", F.regexp_extract(near["before"], r"(?<!\S)(\S*\p{L}\S*)\s*$", 1)),
-                ("<2 ", F.regexp_extract(near["before"], r"(?<!\S)(\S+\s+\S+)\s*$", 1)),
-                (">1 ", F.regexp_extract(near["after"], r"^\S*\s+(\S*\p{L}\S*)", 1)),
+                ("<1 ", F.regexp_extract(near["before"], r"\s(\S*\p{L}\S*)\s*$", 1)),
+                ("<2 ", F.regexp_extract(near["before"], r"\s(\S+\s+\S+)\s*$", 1)),
+                (">1 ", F.regexp_extract(near["after"], r"^\S*\s+(\S*\p{L}\S*)\s", 1)),
             )
         ]), lambda c: c.isNotNull()))
 
@@ -132,7 +136,7 @@ def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each of the given ``phrase`` values, words or pairs of words, occurs in the texts."""
     pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
     phrase = let(words(F.lower(F.coalesce("text", F.lit("")))), lambda w: F.concat(w, pairs(w)))
-    return docs.select(F.explode(phrase).alias("phrase")).join(F.broadcast(phrases), "phrase").groupBy("phrase").agg(F.count("*").alias("all"))
+    return docs.select(F.explode(phrase).alias("phrase")).join(bounded_broadcast(phrases), "phrase").groupBy("phrase").agg(F.count("*").alias("all"))
 
 
 def trusted_contexts(mentions: DataFrame, docs: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.8) -> DataFrame:
@@ -154,17 +158,19 @@ def trusted_contexts(mentions: DataFrame, docs: DataFrame, rounds: int = 3, supp
         F.max("known").alias("known"), F.count("*").alias("mentions")
     ), "contexts")
     likely = written(_scored_contexts(graph, rounds, support, confidence).withColumn("phrase", F.expr("substring(context, 4)")), "likely-contexts")
-    counted = likely.join(_occurrences(docs, likely.select("phrase").distinct()), "phrase", "left")
-    telling = counted.where(F.col("mentions") >= confidence * F.coalesce("all", F.lit(0))).select("context")
-    return _scored_contexts(graph.join(F.broadcast(written(telling, "telling-contexts")), "context", "left_semi"), rounds, support, confidence).select("context")
+    if likely.isEmpty():
+        return likely.select("context")
+    counted = likely.join(_occurrences(docs, likely.select("phrase").distinct()), "phrase")
+    telling = written(counted.where(F.col("mentions") >= confidence * F.col("all")).select("context"), "telling-contexts")
+    return _scored_contexts(graph.join(bounded_broadcast(telling), "context", "left_semi"), rounds, support, confidence).select("context")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """One row per document: counts per kind, ``base_sha256`` and ``spans``.
+    """One row per document: counts per kind, ``base_sha256``, ``spans`` and ``n_context``.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by kind
     and start; spans found through contexts have the kind ``context`` and come
-    last. ``base_sha256`` is the digest of the list without them. Null and
+    last, and ``n_context`` counts them. ``base_sha256`` is the digest of the list without them. Null and
     empty texts have no spans, repeated rows give repeated results, rows without
     an id get the base spans alone, and other columns of ``docs`` are not read.
     """
@@ -184,4 +190,5 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
         F.sha2("base", 256).alias("base_sha256"),
         F.concat_ws(",", empty("base"), empty("more")).alias("spans"),
+        F.greatest(F.size("found"), F.lit(0)).cast("long").alias("n_context"),
     )

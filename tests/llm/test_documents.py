@@ -209,8 +209,15 @@ def test_contexts_reveal_identifiers_of_unknown_form(spark):
     # Made-up identifiers for this test only.
     known = [(i, f"Please write to customer contact: user{i}@mail.example today") for i in range(30)]
     docs = spark.createDataFrame([*known, (50, "see customer contact: AB-12345678-X now"), (51, "build no AB-12345678-Y")], "doc_id long, text string")
-    spans = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
-    assert spans[50] == "context:22:35" and spans[51] == ""
+    found = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
+    assert found[50].spans == "context:22:35" and found[51].spans == "" and [found[i].n_context for i in (0, 50, 51)] == [0, 1, 0]
+
+
+def test_words_cut_by_the_reach_are_no_contexts(spark):
+    # Made-up identifiers for this test only: a word of 60 letters is longer than the part of the text that is searched.
+    word = "customer" * 8
+    docs = spark.createDataFrame([*[(i, f"{word} user{i}@mail.example {word}") for i in range(30)], (50, f"{word} AB-12345678-X {word}")], "doc_id long, text string")
+    assert {r.n_context for r in pii.find_personal_data(docs).collect()} == {0}
 
 
 def test_one_word_reveals_identifiers_after_varying_words(spark):
@@ -240,6 +247,8 @@ def test_licenses_inside_long_texts(spark):
         "Copyright 2020 Acme Inc. All rights reserved.": ("all rights reserved", 1), "Licensed under the MIT License.": ("MIT", 1),
         gpl.format("", 2): ("GPL-2.0", 1), gpl.format("", 3): ("GPL-3.0", 1), gpl.format("Lesser ", 3): ("LGPL-3.0", 1),
         gpl.format("Affero ", 3): ("AGPL-3.0", 1), "Licensed under the Apache License, Version 7.0.": (None, 0),
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */": ("MPL-2.0", 1),
         f"Licensed under CC BY-SA 3.0. {prose(5, 50)} All rights reserved.": ("CC-BY-SA-3.0", 2),
     }
     docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
@@ -247,6 +256,20 @@ def test_licenses_inside_long_texts(spark):
     assert got == dict(enumerate(wanted.values()))
 
 
+def test_full_license_texts(spark):
+    """Every license text is known as itself; sister licenses by their titles (the sister texts are made up by replacing names)."""
+    full = {name: text for name, text, notice in license_scan.license_templates() if not notice}
+    sisters = {
+        "AGPL-3.0": full["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL"),
+        "CC-BY-4.0": full["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", "Attribution"),
+        "CC-BY-NC-SA-4.0": full["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike"),
+    }
+    wanted = [*full.items(), *sisters.items()]
+    docs = spark.createDataFrame([(i, f"{prose(i, 40)}\n{text}") for i, (_, text) in enumerate(wanted)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(wanted)}
+
+
 def test_mixture_meets_the_wanted_shares(spark):
     cells = [(s, lang, t, n * m * k) for s, n in (("a", 900), ("b", 100)) for lang, m in (("en", 8), ("de", 2)) for t, k in (("x", 3), (None, 1))]
     fitted = mixing.calibrate(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), power=0.5).collect()
