@@ -5,8 +5,8 @@ several parts of it: documents that share a prefix of one such order form a
 region, and the region's smallest id is its centre. Regions with very many
 documents are also cut at a greater depth, which gives their documents closer
 centres. Documents are compared with their centres on full shingle sets, and
-those that differ from a centre are compared with its other documents too, so
-that no link is lost however large a group is. Linked documents form a class.
+those that differ from a centre are compared with its other documents that
+share a rare shingle, so that no link is lost however large a group is. Linked documents form a class.
 """
 
 from __future__ import annotations
