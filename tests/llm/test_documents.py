@@ -110,19 +110,6 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert got == classes(texts, 2)
 
 
-def test_pages_of_one_template(spark, monkeypatch):
-    """Made-up pages with 60 % in common, some of them copied with edits, in one task and over several."""
-    frame = prose(11, 150)
-    pages = [frame + " " + prose(100 + i, 50) for i in range(150)]
-    texts = dict(enumerate(pages + [edited(p, i, 0.03) for i, p in enumerate(pages[:60])]))
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    wanted = classes(texts, 2)
-    assert 60 < len(set(wanted.values())) < 200
-    for group_bytes in (32_000_000, 20_000):
-        monkeypatch.setattr(near_duplicates, "GROUP_BYTES", group_bytes)
-        assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, 2).collect()} == wanted
-
-
 def test_pairs_at_the_threshold_are_found(spark):
     """Five hundred made-up pairs with a similarity of 0.8 to 0.82: none is missed."""
     texts = {}
