@@ -268,3 +268,30 @@ def test_market_tickets(spark):
     first, second = 95.5 / 387.7, 101.2 / 387.7
     assert got[1, 2].ev == pytest.approx(5.5 * first * second / (1 - first))
     assert market_tickets(pages.cards, pages.results.limit(0), rules).filter("is_hit is null and payout is null").count() == 4
+
+
+def test_pages_are_passed_on_in_small_parts():
+    """A large batch of made-up pages leaves in parts of bounded size, with every row in its place."""
+    import pyarrow as pa
+
+    from banklap.sources.html_reduce import PART_BYTES, reduce_batch
+
+    page = f"<title>made up</title><p>{'x' * (PART_BYTES // 4)}</p>"
+    batch = pa.record_batch({"url": [str(i) for i in range(10)], "html": [None, *[page] * 8, ""]})
+    schema = pa.schema([("url", pa.string()), ("title", pa.string()), ("text", pa.string())])
+    parts = list(reduce_batch(batch, ["url"], schema))
+    assert [p.num_rows for p in parts] == [5, 4, 1]
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["url"] for r in rows] == [str(i) for i in range(10)]
+    assert [r["title"] for r in rows] == [None, *["made up"] * 8, None]
+
+
+@pytest.mark.parametrize(("rule", "columns"), [
+    (X.extract_formations, ["formation"]),
+])
+def test_rules_read_only_their_columns(spark, pageset, rule, columns):
+    """Pages reduced to the columns of one rule give that rule's rows, and hold nothing else."""
+    t = dt.datetime(2024, 3, 2, 12, 0)
+    few = PageSet.from_web_pages(_pages(spark, [(CARD_URL, "card", DAY, 200, t, CARD)]), ("card",), columns)
+    assert set(few.reduced.columns) == {"url", "race_date", "fetched_at", "kind_from_url", "parsed", *columns}
+    assert sorted(rule(few.cards).collect()) == sorted(rule(pageset.cards).collect())
