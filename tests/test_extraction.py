@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from banklap.operators import extract as X
+from banklap.plans import market, training
 from banklap.plans.ingest import PageSet, assemble_races
 
 SCHEMA = T.StructType([
@@ -288,10 +289,12 @@ def test_pages_are_passed_on_in_small_parts():
 
 @pytest.mark.parametrize(("rule", "columns"), [
     (X.extract_formations, ["formation"]),
+    (X.extract_headers, ["title", "text"]),
 ])
-def test_rules_read_only_their_columns(spark, pageset, rule, columns):
+def test_rules_read_only_their_columns(spark, rule, columns):
     """Pages reduced to the columns of one rule give that rule's rows, and hold nothing else."""
-    t = dt.datetime(2024, 3, 2, 12, 0)
-    few = PageSet.from_web_pages(_pages(spark, [(CARD_URL, "card", DAY, 200, t, CARD)]), ("card",), columns)
+    rows = [(CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 12, 0), _odds_page())]
+    few = PageSet.from_web_pages(_pages(spark, rows), ("card",), columns)
     assert set(few.reduced.columns) == {"url", "race_date", "fetched_at", "kind_from_url", "parsed", *columns}
-    assert sorted(rule(few.cards).collect()) == sorted(rule(pageset.cards).collect())
+    got, expected = [sorted(map(str, rule(pages.cards).collect())) for pages in (few, PageSet.from_web_pages(_pages(spark, rows)))]
+    assert got and got == expected
