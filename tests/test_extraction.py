@@ -290,6 +290,7 @@ def test_pages_are_passed_on_in_small_parts():
 @pytest.mark.parametrize(("rule", "columns"), [
     (X.extract_formations, ["formation"]),
     (X.extract_headers, ["title", "text"]),
+    (lambda cards: X.extract_recent_times(cards, X.extract_entrants(cards)), ["tables"]),
 ])
 def test_rules_read_only_their_columns(spark, rule, columns):
     """Pages reduced to the columns of one rule give that rule's rows, and hold nothing else."""
