@@ -27,7 +27,8 @@ def _sightings(pages: DataFrame) -> DataFrame:
     """What a batch of pages shows about races; one more row, without a race, holds the time of its newest page."""
     usable = pages.filter(F.col("status") == 200).withColumn("kind_from_url", X.kind_from_url("url"))
     usable = usable.filter(F.col("kind_from_url").isin("index", "card", "result"))
-    reduced = reduce_pages(spread(usable), ["url", "race_date", "fetched_at", "kind_from_url"]).persist()
+    kept = ["url", "race_date", "fetched_at", "kind_from_url"]
+    reduced = reduce_pages(spread(usable), kept, ["parsed", "text", "hrefs", "refunds"]).persist()
     of_kind = lambda kind: reduced.filter(F.col("kind_from_url") == kind).withColumn("race_code", C.race_code_from_url("url"))
     card = F.struct(F.col("fetched_at").alias("at"), X.start_time_text("text").alias("start_time"))
     parts = [
