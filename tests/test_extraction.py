@@ -293,6 +293,7 @@ def test_pages_are_passed_on_in_small_parts():
     (lambda cards: X.extract_recent_times(cards, X.extract_entrants(cards)), ["tables"]),
     (X.extract_odds_tables, ["pair_odds"]),
     (X.extract_entrants, ["tables"]),
+    (lambda cards: market.market_chances(cards), market.CARD_COLUMNS),
 ])
 def test_rules_read_only_their_columns(spark, rule, columns):
     """Pages reduced to the columns of one rule give that rule's rows, and hold nothing else."""
