@@ -295,6 +295,7 @@ def test_pages_are_passed_on_in_small_parts():
     (X.extract_entrants, ["tables"]),
     (lambda cards: market.market_chances(cards), market.CARD_COLUMNS),
     (lambda cards: market.market_stakes(cards, 1000.0), market.CARD_COLUMNS),
+    (training.odds_features, training.CARD_COLUMNS),
 ])
 def test_rules_read_only_their_columns(spark, rule, columns):
     """Pages reduced to the columns of one rule give that rule's rows, and hold nothing else."""
