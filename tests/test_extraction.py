@@ -293,7 +293,7 @@ def test_pages_are_passed_on_in_small_parts():
     (lambda cards: X.extract_recent_times(cards, X.extract_entrants(cards)), ["tables"]),
     (X.extract_odds_tables, ["pair_odds"]),
     (X.extract_entrants, ["tables"]),
-    (lambda cards: market.market_chances(cards), market.CARD_COLUMNS),
+    (market.market_chances, market.CARD_COLUMNS),
     (lambda cards: market.market_stakes(cards, 1000.0), market.CARD_COLUMNS),
     (training.odds_features, training.CARD_COLUMNS),
 ])
