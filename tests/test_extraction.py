@@ -287,6 +287,34 @@ def test_pages_are_passed_on_in_small_parts():
     assert [r["title"] for r in rows] == [None, *["made up"] * 8, None]
 
 
+def test_pages_reach_python_in_small_batches(spark, monkeypatch):
+    """However many pages a task has, it passes few of them to Python at a time, and the session keeps its own limit."""
+    from pyspark.sql import functions as F
+
+    from banklap.plans import ingest
+
+    def sized(pages, keep, columns):
+        def run(batches):
+            import pyarrow as pa
+
+            for b in batches:
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array([b.num_rows] * b.num_rows, pa.int64())], [*keep, "together"])
+
+        rows = pages.select(*keep)
+        return rows.mapInArrow(run, rows.withColumn("together", F.lit(0).cast("long")).schema)
+
+    monkeypatch.setattr(ingest, "reduce_pages", sized)
+    monkeypatch.setattr(ingest, "spread", lambda pages: pages.coalesce(1))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    n = 2 * ingest.PAGES_PER_BATCH + 50
+    rows = [(f"{CARD_URL}?made-up={i}", "card", DAY, 200, dt.datetime(2024, 3, 2, 12, 0), "") for i in range(n)]
+    found = PageSet.from_web_pages(_pages(spark, rows)).reduced
+    assert found.count() == n
+    assert found.agg(F.max("together")).first()[0] == ingest.PAGES_PER_BATCH
+    assert spark.conf.get(key) == before
+
+
 @pytest.mark.parametrize(("rule", "columns"), [
     (X.extract_formations, ["formation"]),
     (X.extract_headers, ["title", "text"]),
