extract_entrants: leave odds tables out of the reduced pages

Symptom: extract_entrants shuffled 482 MB for 0.05 GB of stored pages, and wrote and read as much again.
Evidence: Two exchanges, by URL and by race code, moved 241 MB each. They carried every table of a card, and most cells of a card are in odds tables, which the rules for riders, past times and results never read.
Fix: The page parser keeps only the first table and the tables of riders, past races and results. Market odds have a reduced column of their own, as before. The marks of these tables are now named once, for the parser and the rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3387 -> 2348 s, shuffle 4.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.56 GB, longest task 246 -> 196 s, peak JVM execution memory of a task 705 -> 103 MB; at 6 GB of input CPU 18786 -> 11544 s, shuffle 27.34 -> 2.51 GB, spill 14.60 -> 0.00 GB, read 8.64 -> 3.50 GB, longest task 470 -> 317 s, peak JVM execution memory of a task 1208 -> 278 MB; with hot keys, at 1 GB of input CPU 3064 -> 1897 s, shuffle 4.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.56 GB, longest task 228 -> 137 s, peak JVM execution memory of a task 705 -> 103 MB.

@@ -8,12 +8,16 @@ number of pages and never groups pages of one day or venue together.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banklap.functions import columns as C
 from banklap.functions.columns import STATUS_MARKS
 from banklap.operators.history import keep_latest
+from banklap.sources.html_reduce import RESULT_TABLE, RIDER_TABLE_WORDS, TIMES_TABLE
 
 # The 47 prefectures in their standard order, without the suffixes 都, 府 and
 # 県; an identity cell's prefecture is the first of these its text ends with.
@@ -187,10 +191,7 @@ def split_identity(identity: Column):
 
 def extract_entrants(reduced_cards: DataFrame) -> DataFrame:
     """Rider rows from the first table whose text holds 競走得点, S and B; the last row per car wins."""
-    table = _first_table(
-        F.col("tables"),
-        lambda t: t["text"].contains("競走得点") & t["text"].contains("S") & t["text"].contains("B"),
-    )
+    table = _first_table(F.col("tables"), lambda t: reduce(and_, [t["text"].contains(word) for word in RIDER_TABLE_WORDS]))
     rows = reduced_cards.select("race_code", F.posexplode(table["rows"]).alias("row_pos", "row"))
     # Header cells count as cells of a row here: a row may start with a th.
     cells = F.transform(
@@ -226,7 +227,7 @@ def extract_entrants(reduced_cards: DataFrame) -> DataFrame:
 
 def extract_recent_times(reduced_cards: DataFrame, entrants: DataFrame) -> DataFrame:
     """Recent times per car from the past-results table, as '(11.5) (12.0)'; '' when none."""
-    table = _first_table(F.col("tables"), lambda t: t["cls"].contains("past_racecard_table"))
+    table = _first_table(F.col("tables"), lambda t: t["cls"].contains(TIMES_TABLE))
     rows = reduced_cards.select("race_code", F.posexplode(table["rows"]).alias("row_pos", "row"))
     times = F.transform(
         F.filter(
@@ -344,7 +345,7 @@ def extract_payouts(reduced_results: DataFrame) -> DataFrame:
 def extract_finish_order(reduced_results: DataFrame) -> DataFrame:
     """Rank or status mark per car from the result table (else the first table); last row per car wins."""
     table = F.coalesce(
-        _first_table(F.col("tables"), lambda t: t["cls"].contains("result_table")), F.try_element_at("tables", F.lit(1))
+        _first_table(F.col("tables"), lambda t: t["cls"].contains(RESULT_TABLE)), F.try_element_at("tables", F.lit(1))
     )
     rows = reduced_results.select("race_code", F.posexplode(table["rows"]).alias("row_pos", "row"))
     cells = F.col("row.cells")

@@ -3,7 +3,7 @@
 Parsing HTML is the one step that needs Python: each page is parsed once by
 :func:`parse_html` inside ``mapInArrow`` (Arrow batches),
 and reduced to plain columns: cleaned title and visible text, link targets,
-tables as rows of cell texts, the formation spans, the market odds of
+the tables that rules read as rows of cell texts, the formation spans, the market odds of
 two-rider tickets, the weather line and the refund items. The extraction rules then run as native Spark expressions.
 """
 
@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 _WS = re.compile(r"\s+")
 # Captions of the exacta and quinella odds tables, with the bet type of each.
 PAIR_ODDS_CAPTIONS = {"2車単": "2T", "2車複": "2F"}
+# Words that together mark the table of a card's riders.
+RIDER_TABLE_WORDS = ("競走得点", "S", "B")
+# Class names of the tables of past races and of a race's result.
+TIMES_TABLE, RESULT_TABLE = "past_racecard_table", "result_table"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -181,6 +185,21 @@ def _table(t: _Node) -> dict:
     return {"cls": " ".join(t.classes()), "text": clean_text(t.text()), "rows": rows}
 
 
+def _tables(tables: list[_Node]) -> list[dict]:
+    """The page's first table and those of riders, past races and results, in document order.
+
+    Odds tables hold most cells of a card; :func:`_pair_odds` reads what is needed of them.
+    """
+    def is_read(t: _Node) -> bool:
+        cls = " ".join(t.classes())
+        if TIMES_TABLE in cls or RESULT_TABLE in cls:
+            return True
+        text = t.text()
+        return all(word in text for word in RIDER_TABLE_WORDS)
+
+    return [_table(t) for i, t in enumerate(tables) if i == 0 or is_read(t)]
+
+
 def _pair_odds(tables: list[_Node]) -> list[dict]:
     """Market odds of two-rider tickets as on the page: a header cell and the text of the next data cell in its row."""
     out = []
@@ -248,7 +267,7 @@ def reduce_page(html: str | None, names: list[str]) -> dict:
         "text": lambda: page_text,
         "hrefs": lambda: [a.attrs.get("href", "") for a in by_tag.get("a", []) if "href" in a.attrs],
         "formation": lambda: _formation(by_tag.get("dt", [])),
-        "tables": lambda: [_table(t) for t in tables],
+        "tables": lambda: _tables(tables),
         "pair_odds": lambda: _pair_odds(tables),
         "weather_text": lambda: clean_text(weather.text()) if weather is not None else None,
         "refunds": lambda: _refunds(tables),

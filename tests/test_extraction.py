@@ -271,6 +271,19 @@ def test_market_tickets(spark):
     assert market_tickets(pages.cards, pages.results.limit(0), rules).filter("is_hit is null and payout is null").count() == 4
 
 
+def test_only_tables_that_rules_read_are_kept():
+    """Odds tables are left out; the first table stays whatever it holds, for a result without a marked table is read from it."""
+    from banklap.sources.html_reduce import reduce_page
+
+    kept = lambda html: [t["cls"] for t in reduce_page(html, ["tables"])["tables"]]
+    plain, odds = "<table class='plain'><tr><td>1</td><td>3</td></tr></table>", "<table class='odds_table'><tr><td>4.5</td></tr></table>"
+    assert kept(_odds_page()) == ["racecard_table", "past_racecard_table"]
+    assert kept(_odds_page().replace("<body>", "<body>" + plain + odds)) == ["plain", "racecard_table", "past_racecard_table"]
+    assert kept(odds + plain + RESULT) == ["odds_table", "result_table"]
+    assert kept(plain + odds) == ["plain"]
+    assert kept(None) == kept("") == []
+
+
 def test_pages_are_passed_on_in_small_parts():
     """A large batch of made-up pages leaves in parts of bounded size, with every row in its place."""
     import pyarrow as pa
