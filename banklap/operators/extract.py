extract_recent_times: reduce tables of past races to their times

Symptom: extract_recent_times wrote 112 MB of shuffle data and read 167 MB for 0.05 GB of stored pages.
Evidence: Two exchanges of whole cards made 110 MB of what was written. Most of a card was its table of past races: the text of the table, all cells and every part of each past race, of which the job reads the car and the time.
Fix: The page parser keeps only car and times of such a table. Its text and cells stay where they are read, that is in the first table of a page and in a table that also lists riders or a result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3010 -> 2078 s, shuffle 4.55 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.56 GB, longest task 215 -> 152 s, peak JVM execution memory of a task 705 -> 103 MB; at 6 GB of input CPU 15707 -> 11307 s, shuffle 27.55 -> 2.69 GB, spill 15.82 -> 0.00 GB, read 8.64 -> 3.50 GB, longest task 402 -> 289 s, peak JVM execution memory of a task 1208 -> 244 MB; with hot keys, at 1 GB of input CPU 3147 -> 1989 s, shuffle 4.55 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.56 GB, longest task 307 -> 142 s, peak JVM execution memory of a task 705 -> 103 MB.

@@ -230,13 +230,7 @@ def extract_recent_times(reduced_cards: DataFrame, entrants: DataFrame) -> DataF
     table = _first_table(F.col("tables"), lambda t: t["cls"].contains(TIMES_TABLE))
     rows = reduced_cards.select("race_code", F.posexplode(table["rows"]).alias("row_pos", "row"))
     times = F.transform(
-        F.filter(
-            F.transform(
-                F.filter(F.col("row.items"), lambda li: F.size(li) >= 4), lambda li: F.get(li, 3)
-            ),
-            lambda t: t.rlike(r"^[0-9]+\.[0-9]+$"),
-        ),
-        lambda t: F.concat(F.lit("("), t, F.lit(")")),
+        F.filter("row.times", lambda t: t.rlike(r"^[0-9]+\.[0-9]+$")), lambda t: F.concat(F.lit("("), t, F.lit(")"))
     )
     per_row = rows.select(
         "race_code", "row_pos", F.col("row.num").alias("_num"), F.array_join(times, " ").alias("_t")

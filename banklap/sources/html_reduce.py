@@ -162,12 +162,15 @@ def _index(root: _Node) -> tuple[dict[str, list[_Node]], str]:
     return by_tag, clean_text("".join(text))
 
 
-def _table(t: _Node) -> dict:
-    """A table as rows of cell texts: every ``tr`` inside it in document order.
+def _table(t: _Node, with_cells: bool) -> dict:
+    """A table as rows: every ``tr`` inside it in document order.
 
     ``cells`` holds the row's ``td`` texts; ``hcells`` holds ``td`` and ``th``
-    texts in document order, and is null when the row has no ``th``.
+    texts in document order, and is null when the row has no ``th``. ``times``
+    holds the fourth span of each list item that has as many. The table's text
+    and cells are null without ``with_cells``.
     """
+    texts = lambda cells: [clean_text(c.text()) for c in cells] if with_cells else None
     rows = []
     for tr in t.iter("tr"):
         cells, lis = [], []
@@ -177,27 +180,28 @@ def _table(t: _Node) -> dict:
             elif node.tag == "li":
                 lis.append(node)
         tds = [c for c in cells if c.tag == "td"]
-        td_text = [clean_text(td.text()) for td in tds]
-        num = next((txt for td, txt in zip(tds, td_text) if "num" in td.classes()), None)
-        items = [[clean_text(sp.text()) for sp in li.iter("span")] for li in lis]
-        hcells = [clean_text(c.text()) for c in cells] if len(cells) != len(tds) else None
-        rows.append({"cells": td_text, "hcells": hcells, "num": num, "items": items})
-    return {"cls": " ".join(t.classes()), "text": clean_text(t.text()), "rows": rows}
+        num = next((clean_text(td.text()) for td in tds if "num" in td.classes()), None)
+        spans = [[*li.iter("span")] for li in lis]
+        times = [clean_text(s[3].text()) for s in spans if len(s) >= 4]
+        hcells = texts(cells) if len(cells) != len(tds) else None
+        rows.append({"cells": texts(tds), "hcells": hcells, "num": num, "times": times})
+    return {"cls": " ".join(t.classes()), "text": clean_text(t.text()) if with_cells else None, "rows": rows}
 
 
 def _tables(tables: list[_Node]) -> list[dict]:
     """The page's first table and those of riders, past races and results, in document order.
 
-    Odds tables hold most cells of a card; :func:`_pair_odds` reads what is needed of them.
+    Of a table of past races only the times are read, unless it is one of the
+    others too. Odds tables hold most cells of a card; :func:`_pair_odds`
+    reads what is needed of them.
     """
-    def is_read(t: _Node) -> bool:
-        cls = " ".join(t.classes())
-        if TIMES_TABLE in cls or RESULT_TABLE in cls:
-            return True
-        text = t.text()
-        return all(word in text for word in RIDER_TABLE_WORDS)
-
-    return [_table(t) for i, t in enumerate(tables) if i == 0 or is_read(t)]
+    out = []
+    for i, t in enumerate(tables):
+        cls, text = " ".join(t.classes()), t.text()
+        with_cells = i == 0 or RESULT_TABLE in cls or all(word in text for word in RIDER_TABLE_WORDS)
+        if with_cells or TIMES_TABLE in cls:
+            out.append(_table(t, with_cells))
+    return out
 
 
 def _pair_odds(tables: list[_Node]) -> list[dict]:
@@ -279,7 +283,7 @@ _ROW = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
     T.StructField("hcells", T.ArrayType(T.StringType())),
     T.StructField("num", T.StringType()),
-    T.StructField("items", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("times", T.ArrayType(T.StringType())),
 ])
 _TABLE = T.StructType([
     T.StructField("cls", T.StringType()),

@@ -284,6 +284,32 @@ def test_only_tables_that_rules_read_are_kept():
     assert kept(None) == kept("") == []
 
 
+def test_past_races_are_reduced_to_times():
+    """Past races leave only car and times, yet keep their cells where these are read: in a page's first table or one with the riders."""
+    from banklap.sources.html_reduce import reduce_page
+
+    tables = lambda html: reduce_page(html, ["tables"])["tables"]
+    riders, past = tables(CARD)
+    assert riders["rows"][1]["cells"][1] == "1" and past["text"] is None
+    assert past["rows"] == [
+        {"cells": None, "hcells": None, "num": "1", "times": ["12.0", "-", "11.9秒", "11.5"]}, {"cells": None, "hcells": None, "num": "3", "times": []},
+    ]
+    alone = CARD[CARD.index('<table class="past_racecard_table">'):]
+    assert tables(alone)[0]["rows"][1]["cells"] == ["3", "123"]
+    assert tables("<table></table>" + alone.replace("<li>", "<li>競走得点SB", 1))[1]["rows"][1]["cells"] == ["3", "123"]
+
+
+def test_times_of_odd_past_races(spark):
+    """Riders and past races in one table, a car in two rows, items without spans and rows without a car."""
+    times = lambda car, *found: f"<tr><td class='num'>{car}</td><td><ul>" + "".join(
+        f"<li><span>1/5</span><span></span><span>2</span><span>{t}</span><span>9.9</span></li><li></li>" for t in found) + "</ul></td></tr>"
+    table = "<table class='past_racecard_table'><tr><th>競走得点</th><th>S</th><th>B</th></tr>" + _row(1, "中尾 優 岐阜/27/126") + _row(2, "浜 陽向")
+    html = table + times(1, "11.5", "") + times(8, "12.5") + times("", "10.1") + times(1, " 12.0 ") + "<tr><td>2</td></tr></table>"
+    cards = PageSet.from_web_pages(_pages(spark, [(CARD_URL, "card", DAY, 200, dt.datetime(2024, 3, 2, 9), html)]), ("card",), ["tables"]).cards
+    rows = X.extract_recent_times(cards, X.extract_entrants(cards)).collect()
+    assert {r.car_num: r.prev_results for r in rows} == {1: "(11.5) (12.0)", 2: "", 8: "(12.5)"}
+
+
 def test_pages_are_passed_on_in_small_parts():
     """A large batch of made-up pages leaves in parts of bounded size, with every row in its place."""
     import pyarrow as pa
