@@ -24,23 +24,30 @@ USUAL_START = "15:00"
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
-    """What a batch of pages shows about races; one more row, without a race, holds the time of its newest page."""
+    """What a batch of pages shows, one row per race; one more row, without a race, holds the time of its newest page.
+
+    Index pages and race pages are parsed apart, so each page is parsed once
+    and no parsed pages have to be kept for a second reader.
+    """
     usable = pages.filter(F.col("status") == 200).withColumn("kind_from_url", X.kind_from_url("url"))
-    usable = usable.filter(F.col("kind_from_url").isin("index", "card", "result"))
-    kept = ["url", "race_date", "fetched_at", "kind_from_url"]
-    reduced = reduce_pages(spread(usable), kept, ["parsed", "text", "hrefs", "refunds"]).persist()
-    of_kind = lambda kind: reduced.filter(F.col("kind_from_url") == kind).withColumn("race_code", C.race_code_from_url("url"))
+
+    def reduced(kinds: tuple[str, ...], columns: list[str]) -> DataFrame:
+        of_kinds = usable.filter(F.col("kind_from_url").isin(*kinds))
+        return reduce_pages(spread(of_kinds), ["url", "race_date", "fetched_at", "kind_from_url"], columns)
+
+    linked = X.discover_races(reduced(("index",), ["hrefs"])).select("race_code", "race_date")
     card = F.struct(F.col("fetched_at").alias("at"), X.start_time_text("text").alias("start_time"))
-    parts = [
-        pages.agg(F.max("fetched_at").alias("newest_page")),
-        X.discover_races(reduced.filter("kind_from_url = 'index'")).select("race_code", "race_date"),
-        of_kind("card").withColumn("card", card).filter("card.start_time <> '-'").groupBy("race_code").agg(F.min("card").alias("card")),
-        of_kind("result").filter(F.col("parsed") & X.has_exacta_result("refunds")).groupBy("race_code").agg(F.min("fetched_at").alias("result_at")),
-    ]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    return rows
+    has_start = (F.col("kind_from_url") == "card") & (card["start_time"] != "-")
+    has_result = (F.col("kind_from_url") == "result") & F.col("parsed") & X.has_exacta_result("refunds")
+    # Page texts end here: only times are grouped.
+    shown = reduced(("card", "result"), ["parsed", "text", "refunds"]).select(
+        C.race_code_from_url("url").alias("race_code"),
+        F.when(has_start, card).alias("card"), F.when(has_result, F.col("fetched_at")).alias("result_at"),
+    )
+    fetched = shown.groupBy("race_code").agg(F.min("card").alias("card"), F.min("result_at").alias("result_at"))
+    fetched = fetched.filter("card is not null or result_at is not null")
+    newest = pages.agg(F.max("fetched_at").alias("newest_page"))
+    return linked.join(fetched, "race_code", "full").unionByName(newest, allowMissingColumns=True)
 
 
 def _japan_time(day: Column, time_of_day: Column) -> Column:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from banklap.streaming.overdue import overdue_results
+from banklap.streaming.overdue import _sightings, overdue_results
 
 SITE = "https://races.example"
 DAY = dt.date(2024, 3, 5)
@@ -58,3 +58,18 @@ def test_each_overdue_race_comes_once(spark, scratch, batches):
     due = {2: japan(7, 10, 30), 4: japan(7, 15), 6: japan(7, 15), 8: japan(7, 15)}
     assert {r.race_code: (r.race_date, r.due_at) for r in found} == {race(n): (DAY, at) for n, at in due.items()}
     assert sorted(overdue_results(spark, source, root).collect()) == sorted(found)
+
+
+def test_a_batch_leaves_one_row_per_race(spark):
+    """Pages stored twice and pages without a race code change nothing, and no parsed pages are kept in a cache."""
+    nameless = [page("12", japan(5, 9), "<p>発走 10:30</p>"), page("12", japan(5, 9), "", "result")]
+    batch = spark.createDataFrame(pages() * 2 + nameless, "url string, kind string, race_date date, status int, fetched_at timestamp, html string")
+    found = _sightings(batch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" not in plan and plan.count("MapInArrow") == 2
+    rows = found.collect()
+    races = {r.race_code: r for r in rows if r.race_code}
+    assert sorted(races) == [race(n) for n in (1, 2, 3, 4, 5, 6, 8)] == sorted(r.race_code for r in rows if r.race_code)
+    seen = lambda n: (races[race(n)].race_date, races[race(n)].card and races[race(n)].card.start_time, races[race(n)].result_at)
+    assert [seen(n) for n in (1, 4, 6)] == [(DAY, "10:30", japan(7, 10, 30)), (DAY, "25:10", None), (DAY, None, None)]
+    assert [r.newest_page for r in rows if r.newest_page] == [japan(7, 23)]
